@@ -15,20 +15,30 @@ from factorfold.operators.portfolios import (
     screen_top_k,
     turnover,
 )
-from factorfold.operators.regression import factor_premium, market_beta
+from factorfold.operators.ranking import group_rank, ntile_bucket, ntile_bucket_size
+from factorfold.operators.regression import (
+    cross_sectional_slopes,
+    factor_premium,
+    market_beta,
+)
 from factorfold.operators.returns import momentum, period_returns, value_at_offset
 from factorfold.operators.rolling import rolling_stats
-from factorfold.operators.scores import factor_scores
+from factorfold.operators.scores import factor_scores, group_quantiles, winsorized_zscores
 
 __all__ = [
     "BAR_COLUMNS",
     "align_calendar",
+    "cross_sectional_slopes",
     "drawdown",
     "factor_premium",
     "factor_scores",
+    "group_quantiles",
+    "group_rank",
     "holding_returns",
     "market_beta",
     "momentum",
+    "ntile_bucket",
+    "ntile_bucket_size",
     "monthly_vwap",
     "performance_summary",
     "period_returns",
@@ -39,4 +49,5 @@ __all__ = [
     "screen_top_k",
     "turnover",
     "value_at_offset",
+    "winsorized_zscores",
 ]
