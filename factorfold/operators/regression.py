@@ -73,7 +73,8 @@ def factor_premium(panel: DataFrame, signal: str, ret: str = "fwd_ret",
     """Fama-MacBeth premium of `signal`: mean per-period slope and its t-statistic.
 
     Each period regresses `ret` (the next period's return) on `signal`
-    across assets; the slopes are then averaged.
+    across assets; the slopes are then averaged.  Groups with observations
+    but no slope still give a row, with ``n_periods = 0``.
     ``t_stat = mean * sqrt(n) / sd`` over the ``n`` periods with a slope,
     null if ``n < 2`` or the slopes do not vary.  `by` adds grouping
     columns, e.g. the signal name in a long table of signals.
@@ -82,7 +83,7 @@ def factor_premium(panel: DataFrame, signal: str, ret: str = "fwd_ret",
     """
     by = list(by)
     slopes = cross_sectional_slopes(panel, signal, ret, [*by, period])
-    stats = slopes.where(F.col("slope").isNotNull()).groupBy(*by).agg(
+    stats = slopes.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_periods"),
         F.avg("slope").alias("mean_slope"),
         F.stddev_samp("slope").alias("_sd"))
