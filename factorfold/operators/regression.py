@@ -84,7 +84,7 @@ def factor_premium(panel: DataFrame, signal: str, ret: str = "fwd_ret",
     by = list(by)
     slopes = cross_sectional_slopes(panel, signal, ret, [*by, period])
     stats = slopes.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_periods"),
+        F.count("slope").alias("n_periods"),
         F.avg("slope").alias("mean_slope"),
         F.stddev_samp("slope").alias("_sd"))
     n = F.col("n_periods")
