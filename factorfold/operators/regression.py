@@ -1,9 +1,11 @@
 """Time-series and cross-sectional regressions as aggregations.
 
-Least-squares slopes need only co-moments, which Spark's ``covar_samp``,
-``var_samp`` and ``corr`` aggregates maintain with numerically stable
-updates and merge across partial aggregates, so neither regression
-gathers a group's observations in one place.
+Least-squares slopes need only co-moments, which Spark's ``covar_samp``
+and ``var_samp`` aggregates maintain with numerically stable updates and
+merge across partial aggregates, so neither regression gathers a group's
+observations in one place.  R-squared is formed from the same moments
+behind a zero-variance guard (``corr`` raises on a constant series under
+ANSI mode).
 """
 
 from __future__ import annotations
@@ -39,15 +41,15 @@ def market_beta(returns: DataFrame, market: DataFrame, by: str = "asset_id",
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("_r").alias("_mean_r"), F.avg("_m").alias("_mean_m"),
         F.covar_samp("_r", "_m").alias("_cov"),
-        F.var_samp("_m").alias("_var_m"), F.var_samp("_r").alias("_var_r"),
-        F.corr("_r", "_m").alias("_corr"))
+        F.var_samp("_m").alias("_var_m"), F.var_samp("_r").alias("_var_r"))
     fit = (F.col("n_obs") >= 2) & (F.col("_var_m") > 0)
     beta = F.when(fit, F.col("_cov") / F.col("_var_m"))
     return stats.select(
         by, F.col("n_obs").cast("long").alias("n_obs"),
         F.when(fit, F.col("_mean_r") - beta * F.col("_mean_m")).alias("alpha"),
         beta.alias("beta"),
-        F.when(fit & (F.col("_var_r") > 0), F.col("_corr") * F.col("_corr")).alias("r2"))
+        F.when(fit & (F.col("_var_r") > 0),
+               F.col("_cov") * F.col("_cov") / (F.col("_var_m") * F.col("_var_r"))).alias("r2"))
 
 
 def cross_sectional_slopes(panel: DataFrame, x: str, y: str,
