@@ -7,6 +7,6 @@ functions, so Catalyst keeps filters at the Parquet scan and whole-stage
 code generation runs the arithmetic.
 """
 
-from factorfold.session import build_session, checkpoint_root
+from factorfold.session import build_session, checkpoint_root, materialize
 
-__all__ = ["build_session", "checkpoint_root"]
+__all__ = ["build_session", "checkpoint_root", "materialize"]

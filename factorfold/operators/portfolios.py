@@ -10,15 +10,18 @@ combine partially before each shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorfold.operators.ranking import group_rank, ntile_bucket, ntile_bucket_size
+from factorfold.session import materialize
 
 
 def quantile_portfolios(panel: DataFrame, signal: str, n: int = 5, by: str = "asset_id",
                         period: str = "period", decimals: int | None = 9,
-                        portfolio: str = "portfolio_id") -> DataFrame:
+                        portfolio: str = "portfolio_id", carry: Sequence[str] = ()) -> DataFrame:
     """Equal-weighted buckets of each period's assets sorted on `signal`.
 
     Rows with a null signal are left out.  Assets are sorted ascending by
@@ -28,16 +31,20 @@ def quantile_portfolios(panel: DataFrame, signal: str, n: int = 5, by: str = "as
     makes values that differ only by floating-point noise tie, so the
     id decides between them on every engine.
 
-    Output: ``period, by, portfolio, weight`` with weight = 1 / bucket size.
+    Output: ``period, by, portfolio, weight`` with weight = 1 / bucket size,
+    followed by the `carry` columns of the panel (for example the return
+    each holding earns next period, which then needs no join back).
     """
+    carry = list(carry)
     key = F.round(F.col(signal), decimals) if decimals is not None else F.col(signal)
     scored = (panel.where(F.col(signal).isNotNull())
-              .select(period, by, key.alias("_key")))
+              .select(period, by, key.alias("_key"), *carry))
     ranked = group_rank(scored, [period], ["_key", by], rank="_rank", size="_size")
-    placed = ranked.select(period, by, "_size",
+    placed = ranked.select(period, by, "_size", *carry,
                            ntile_bucket("_rank", "_size", n).alias(portfolio))
     bucket_n = ntile_bucket_size(portfolio, "_size", n)
-    return placed.select(period, by, portfolio, (F.lit(1.0) / bucket_n).alias("weight"))
+    return placed.select(period, by, portfolio, (F.lit(1.0) / bucket_n).alias("weight"),
+                         *carry)
 
 
 def screen_top_k(panel: DataFrame, signal: str, k: int = 10, by: str = "asset_id",
@@ -61,7 +68,8 @@ def screen_top_k(panel: DataFrame, signal: str, k: int = 10, by: str = "asset_id
                        (F.lit(1.0) / n_kept).alias("weight"))
 
 
-def holding_returns(holdings: DataFrame, returns: DataFrame, portfolio: str = "portfolio_id",
+def holding_returns(holdings: DataFrame, returns: DataFrame | None,
+                    portfolio: str = "portfolio_id",
                     by: str = "asset_id", period: str = "period", ret: str = "fwd_ret",
                     weight: str | None = "weight") -> DataFrame:
     """Return earned next period by each portfolio formed at `period`.
@@ -69,13 +77,17 @@ def holding_returns(holdings: DataFrame, returns: DataFrame, portfolio: str = "p
     `holdings` has ``portfolio, period, by`` (and `weight`); `returns` has
     ``by, period, ret`` where `ret` is the return from `period` to the
     next one.  The result is labelled with the period the return is
-    earned in (``period + 1``).  Over the holdings whose return is known
+    earned in (``period + 1``).  With `returns` None the holdings already
+    carry the `ret` column.  Over the holdings whose return is known
     ``ret = sum(weight * ret) / sum(weight)`` (null if that weight sum is
     0), or their plain mean when `weight` is None.  ``n_assets`` counts
     holdings and ``n_priced`` those with a return; periods without a
     priced holding give no row.
     """
-    joined = holdings.join(returns.select(by, period, ret), [by, period], "left")
+    if returns is None:
+        joined = holdings
+    else:
+        joined = holdings.join(returns.select(by, period, ret), [by, period], "left")
     priced = F.col(ret).isNotNull()
     if weight is None:
         value = F.avg(ret)
@@ -103,9 +115,12 @@ def turnover(holdings: DataFrame, portfolio: str = "portfolio_id", by: str = "as
     ``-w`` to the portfolio's next one; one aggregation per
     (portfolio, period, asset) then forms the differences.
 
-    `holdings` must be unique on ``(portfolio, period, by)``.
+    `holdings` must be unique on ``(portfolio, period, by)``.  They are
+    read twice (for the rebalance calendar and for the weights), so they
+    are materialized first.
     Output: ``portfolio, period, prev_period, turnover``.
     """
+    holdings = materialize(holdings.select(portfolio, period, by, weight))
     periods = holdings.select(portfolio, period).distinct()
     seq = Window.partitionBy(portfolio).orderBy(period)
     links = periods.select(portfolio, period,

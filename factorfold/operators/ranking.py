@@ -15,9 +15,11 @@ global range-partitioned sort instead:
    of the group lie in earlier partitions, and the group size;
 4. joining that table back turns local positions into ranks.
 
-The small table has at most ``partitions + groups`` rows.  The sort keys
-``group + order`` must be unique per row (end the order with an id), so
-the order, and hence every rank, is the same when a task is retried.
+The sorted, numbered rows are read twice (for the offsets and for the
+join), so they are materialized once in the checkpoint folder; the input
+lineage is never evaluated twice.  The small table has at most
+``partitions + groups`` rows.  The sort keys ``group + order`` must be
+unique per row (end the order with an id).
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorfold.session import materialize
+
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -56,7 +60,7 @@ def group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str
                .withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)
     pos = F.col("_row_id").bitwiseAND(F.lit(_POSITION_MASK))
-    ordered = ordered.select("*", part.alias("_part"), pos.alias("_pos"))
+    ordered = materialize(ordered.select("*", part.alias("_part"), pos.alias("_pos")))
 
     pieces = (ordered.groupBy("_part", *group)
               .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorfold.operators.ranking import group_rank
+from factorfold.session import materialize
 
 
 def _quantile_parts(q: float, size: Column) -> tuple[Column, Column, Column]:
@@ -68,9 +69,12 @@ def winsorized_zscores(df: DataFrame, value: str, group: Sequence[str], id_col:
 
     ``z = (clipped - mean) / sd`` with mean and sample deviation of the
     clipped values in the group; null for null values, groups of fewer
-    than two values and groups whose clipped values do not vary.
+    than two values and groups whose clipped values do not vary.  The
+    input is read three times (quantiles, clipping, moments), so it is
+    materialized first.
     """
     group = list(group)
+    df = materialize(df)
     bounds = group_quantiles(df, value, group, id_col, [lower, upper])
     with_bounds = df.join(bounds.select(*group, F.col("q_0").alias("_qlo"),
                                         F.col("q_1").alias("_qhi")), group, "left")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorfold.operators.performance import performance_summary
 from factorfold.operators.portfolios import holding_returns, quantile_portfolios, turnover
@@ -24,9 +23,8 @@ def momentum_quintile_returns(spark: SparkSession, root: str, n: int = 5) -> Dat
     left out of the mean and reported through ``n_priced``.
     """
     panel = panels.momentum_panel(spark, root)
-    holdings = quantile_portfolios(panel, "momentum", n)
-    fwd = panel.select("asset_id", "period", "fwd_ret")
-    return holding_returns(holdings, fwd, weight=None)
+    holdings = quantile_portfolios(panel, "momentum", n, carry=["fwd_ret"])
+    return holding_returns(holdings, None, weight=None)
 
 
 def momentum_quintile_performance(spark: SparkSession, root: str,

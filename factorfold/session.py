@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library relies on: UTC wall clock for any
 # displayed timestamp, adaptive execution to coalesce small shuffle
@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files once the DataFrame reading them is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -50,3 +52,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder; return a DataFrame reading it.
+
+    Used where a plan consumes the same intermediate result twice (for
+    example a join of rows with totals computed from those rows): without
+    it Spark would evaluate the whole lineage, down to the Parquet scans
+    and their shuffles, once per consumer.  The checkpoint also cuts the
+    lineage, so a lost executor costs a re-read rather than a recompute.
+    Intermediate results passed here are panel-sized, never raw prints.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
