@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Remove checkpoint files once the DataFrame reading them is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (de-duplication keys, open bars) in RocksDB off the
+    # JVM heap, with incremental changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
