@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
 from factorfold.plans.books import portfolio_returns, portfolio_turnover
-from factorfold.plans.funds import fund_drawdowns, fund_performance_summary
+from factorfold.plans.factors import book_to_market_quintile_returns, momentum_long_short
+from factorfold.plans.funds import fund_drawdowns, fund_market_betas, fund_performance_summary
 from factorfold.plans.market_data import (
     daily_bars,
     filled_monthly_closes,
@@ -26,14 +27,16 @@ from factorfold.plans.signals import (
 )
 
 __all__ = [
-    "composite_factor_scores",
+    "book_to_market_quintile_returns",    "composite_factor_scores",
     "daily_bars",
     "factor_premia",
     "filled_monthly_closes",
     "fund_drawdowns",
+    "fund_market_betas",
     "fund_performance_summary",
     "market_betas",
     "momentum_12_1",
+    "momentum_long_short",
     "momentum_quintile_performance",
     "momentum_quintile_returns",
     "momentum_quintile_turnover",

@@ -35,6 +35,9 @@ KEYS: dict[str, tuple[str, ...]] = {
     "portfolio_turnover": ("portfolio_id", "period"),
     "fund_drawdowns": ("fund_id", "month"),
     "fund_performance_summary": ("fund_id",),
+    "book_to_market_quintile_returns": ("portfolio_id", "period"),
+    "momentum_long_short": ("period",),
+    "fund_market_betas": ("fund_id",),
 }
 
 
