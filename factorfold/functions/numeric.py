@@ -5,28 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**63 shifts any long into [0, 2**64), which has at most 20 digits;
-# 10**20 then leaves room for it below the microseconds.
-_LONG_OFFSET = "9223372036854775808"
-_SEQ_SCALE = "100000000000000000000"
-
 
 def simple_return(later: Column, earlier: Column) -> Column:
     """``later / earlier - 1``; null when either side is null or earlier is 0."""
     return F.try_divide(later, earlier) - F.lit(1.0)
 
-
-def tick_order_key(ts: Column | str, seq: Column | str) -> Column:
-    """Exact decimal(38,0) key that sorts like the pair (ts, seq).
-
-    ``unix_micros(ts) * 10**20 + (seq + 2**63)``: the second term lies in
-    [0, 10**20), so the order of the pair is preserved for any long
-    sequence number and any instant within roughly three thousand years
-    of the epoch.  A fixed-width key keeps ``min_by``/``max_by`` on the
-    hash-aggregation path, where a struct ordering would force a sort.
-    """
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    seq = F.col(seq) if isinstance(seq, str) else seq
-    micros = F.unix_micros(ts).cast("decimal(38,0)")
-    shifted = seq.cast("decimal(20,0)") + F.lit(_LONG_OFFSET).cast("decimal(20,0)")
-    return (micros * F.lit(_SEQ_SCALE).cast("decimal(21,0)") + shifted).cast("decimal(38,0)")

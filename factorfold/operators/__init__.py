@@ -5,7 +5,13 @@ key and period, never one column per asset) and uses only built-in Spark
 expressions, aggregates and window functions.
 """
 
-from factorfold.operators.bars import BAR_COLUMNS, monthly_vwap, price_bars
+from factorfold.operators.bars import (
+    BAR_COLUMNS,
+    bar_aggregates,
+    last_prices,
+    monthly_vwap,
+    price_bars,
+)
 from factorfold.operators.calendar import align_calendar
 from factorfold.operators.performance import drawdown, performance_summary
 from factorfold.operators.pit import point_in_time_join
@@ -28,6 +34,7 @@ from factorfold.operators.scores import factor_scores, group_quantiles, winsoriz
 __all__ = [
     "BAR_COLUMNS",
     "align_calendar",
+    "bar_aggregates",
     "cross_sectional_slopes",
     "drawdown",
     "factor_premium",
@@ -35,6 +42,7 @@ __all__ = [
     "group_quantiles",
     "group_rank",
     "holding_returns",
+    "last_prices",
     "market_beta",
     "momentum",
     "ntile_bucket",

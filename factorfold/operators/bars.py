@@ -1,15 +1,19 @@
 """OHLC, volume and VWAP bars from tick prints.
 
-Bars are built in two hash aggregations.  The first collapses prints that
-share ``(asset_id, ts, seq)`` into one tick (lowest and highest price,
-summed quantity and notional); it runs in the stage right after the
-de-duplication shuffle of :func:`factorfold.sources.counted_prints`, so it
-costs no exchange.  The second groups ticks into buckets and picks open and
-close with ``min_by``/``max_by`` on an exact decimal key of ``(ts, seq)``.
-Because ticks are unique in that key, "first by (ts, seq, price)" is the
-lowest price of the first tick and "last" the highest price of the last.
-Partial aggregation shrinks the data before the bucket shuffle, and the
-busiest asset never lands in one task until it is one row per bucket.
+Bars are one aggregation per asset and bucket over counted prints (see
+:func:`factorfold.sources.counted_prints`).  Open and close are the prices
+of the least and greatest ``(ts, seq, price)``: comparing the whole struct
+settles ties on time and sequence number by price, exactly as ordering
+the prints would, without sorting any bucket.  The aggregation runs
+partially in every task before its shuffle, so only one row per asset
+and bucket per task moves, however busy the asset.
+
+Struct extremes keep Spark on its sort-based aggregation, which sorts
+each task's rows locally.  That is cheaper than the alternative of a
+second full shuffle to roll prints up to ticks first.
+
+Closing prices alone need no de-duplication: a copy of the last print
+is the last print.  :func:`last_prices` therefore skips the copy shuffle.
 """
 
 from __future__ import annotations
@@ -17,24 +21,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorfold.functions.numeric import tick_order_key
 from factorfold.functions.time import instant_month_period, utc_date
 
 BAR_COLUMNS = ("open", "high", "low", "close", "volume", "notional", "vwap", "n_trades")
 
 _BUCKETS = {
-    "day": ("day", lambda ts: utc_date(ts)),
-    "month": ("period", lambda ts: instant_month_period(ts)),
+    "day": ("day", utc_date),
+    "month": ("period", instant_month_period),
 }
 
 
-def _ticks(prints: DataFrame) -> DataFrame:
-    return (prints.groupBy("asset_id", "ts", "seq")
-            .agg(F.min("price").alias("lo"),
-                 F.max("price").alias("hi"),
-                 F.sum("qty").alias("volume"),
-                 F.sum(F.col("price") * F.col("qty")).alias("notional"),
-                 F.count(F.lit(1)).alias("n")))
+def _tick(ts: str = "ts") -> Column:
+    return F.struct(F.col(ts).alias("ts"), F.col("seq").alias("seq"), F.col("price").alias("price"))
+
+
+def bar_aggregates(ts: str = "ts") -> list[Column]:
+    """Open, high, low, close, volume, notional and print count in one pass."""
+    return [
+        F.min(_tick(ts))["price"].alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max(_tick(ts))["price"].alias("close"),
+        F.sum("qty").alias("volume"),
+        F.sum(F.col("price") * F.col("qty")).alias("notional"),
+        F.count(F.lit(1)).alias("n_trades"),
+    ]
+
+
+def _bucket(freq: str, bucket: Column | None, bucket_name: str | None) -> tuple[Column, str]:
+    if bucket is None:
+        bucket_name, make = _BUCKETS[freq]
+        bucket = make(F.col("ts"))
+    return bucket, bucket_name
 
 
 def price_bars(prints: DataFrame, freq: str = "month", bucket: Column | None = None,
@@ -48,30 +66,30 @@ def price_bars(prints: DataFrame, freq: str = "month", bucket: Column | None = N
     Output: ``asset_id, <bucket>, open, high, low, close, volume,
     notional, vwap, n_trades``.
     """
-    if bucket is None:
-        bucket_name, make = _BUCKETS[freq]
-        bucket = make(F.col("ts"))
-    ticks = _ticks(prints).select(
-        "asset_id", bucket.alias(bucket_name), tick_order_key("ts", "seq").alias("tick_key"),
-        "lo", "hi", "volume", "notional", "n")
-    bars = ticks.groupBy("asset_id", bucket_name).agg(
-        F.min_by("lo", "tick_key").alias("open"),
-        F.max("hi").alias("high"),
-        F.min("lo").alias("low"),
-        F.max_by("hi", "tick_key").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("notional").alias("notional"),
-        F.sum("n").alias("n_trades"))
+    bucket, bucket_name = _bucket(freq, bucket, bucket_name)
+    bars = prints.groupBy("asset_id", bucket.alias(bucket_name)).agg(*bar_aggregates())
     return bars.select("asset_id", bucket_name, "open", "high", "low", "close", "volume",
                        "notional", (F.col("notional") / F.col("volume")).alias("vwap"),
                        F.col("n_trades").cast("long").alias("n_trades"))
 
 
+def last_prices(prints: DataFrame, freq: str = "month", bucket: Column | None = None,
+                bucket_name: str | None = None, name: str = "close") -> DataFrame:
+    """``asset_id, <bucket>, close``: price of the last valid print per asset and bucket.
+
+    Takes valid prints with or without their copies; the result is the
+    same, so no de-duplication shuffle is spent on it.
+    """
+    bucket, bucket_name = _bucket(freq, bucket, bucket_name)
+    return (prints.groupBy("asset_id", bucket.alias(bucket_name))
+            .agg(F.max(_tick())["price"].alias(name)))
+
+
 def monthly_vwap(prints: DataFrame) -> DataFrame:
     """``asset_id, period, vwap`` with VWAP = sum(price*qty) / sum(qty) of counted prints.
 
-    Skips the tick roll-up: only sums are needed, which partially
-    aggregate before the shuffle on ``(asset_id, period)``.
+    Only sums are needed, which aggregate partially before the shuffle on
+    ``(asset_id, period)``.
     """
     return (prints.groupBy("asset_id", instant_month_period("ts").alias("period"))
             .agg((F.sum(F.col("price") * F.col("qty")) / F.sum("qty")).alias("vwap")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorfold.operators.bars import monthly_vwap, price_bars
+from factorfold.operators.bars import last_prices, monthly_vwap, price_bars
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.sources.clean import counted_prints, latest_signals, valid_prints
 from factorfold.sources.tables import read_table
@@ -29,8 +29,11 @@ def monthly_bars_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_closes(spark: SparkSession, root: str) -> DataFrame:
-    """``asset_id, period, close``: price of each asset's last counted print per month."""
-    return monthly_bars_panel(spark, root).select("asset_id", "period", "close")
+    """``asset_id, period, close``: price of each asset's last valid print per month.
+
+    Copies cannot change a last price, so no de-duplication is spent here.
+    """
+    return last_prices(valid_prints(trades(spark, root)), "month")
 
 
 def monthly_vwaps(spark: SparkSession, root: str) -> DataFrame:

@@ -30,16 +30,14 @@ def valid_prints(trades: DataFrame) -> DataFrame:
 def counted_prints(trades: DataFrame) -> DataFrame:
     """Valid prints with each trade_id counted once.
 
-    Copies of a print are identical, so they share asset, time and
-    sequence number.  Hash-partitioning on ``(asset_id, ts, seq)`` brings
-    copies together while spreading even the busiest asset over every
-    partition (its prints differ in ``ts``); the de-duplication and the
-    per-tick roll-up in :func:`factorfold.operators.bars.price_bars` then
-    run in the same stage without another exchange.
+    Copies of a print are identical, so any one of them stands for all.
+    Grouping on the print's identity aggregates partially in every task
+    before its shuffle: however many copies of one print arrive, each task
+    passes on at most one, and hashing on ``trade_id`` with the time
+    spreads the busiest asset over every partition.
     """
     return (valid_prints(trades)
-            .repartition("asset_id", "ts", "seq")
-            .groupBy("asset_id", "ts", "seq", "trade_id")
+            .groupBy("trade_id", "asset_id", "ts", "seq")
             .agg(F.max("price").alias("price"), F.max("qty").alias("qty")))
 
 

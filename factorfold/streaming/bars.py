@@ -31,10 +31,11 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factorfold.operators.bars import bar_aggregates
 from factorfold.session import checkpoint_root
 from factorfold.sources.tables import SCHEMAS
 
@@ -59,25 +60,6 @@ def on_time_prints(trades: DataFrame, lateness: str = "10 minutes") -> DataFrame
                    & (F.col("recv_ts") <= F.col("ts") + F.expr(f"INTERVAL {lateness}"))))
 
 
-def bar_aggregates(ts: str = "ts") -> list[Column]:
-    """OHLC, volume, notional and count of prints in one aggregation pass.
-
-    Open and close are the prices of the least and greatest
-    ``(ts, seq, price)``; comparing the whole struct settles ties on
-    time and sequence by price.
-    """
-    tick = F.struct(F.col(ts), F.col("seq"), F.col("price"))
-    return [
-        F.min(tick)["price"].alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max(tick)["price"].alias("close"),
-        F.sum("qty").alias("volume"),
-        F.sum(F.col("price") * F.col("qty")).alias("notional"),
-        F.count(F.lit(1)).alias("n_trades"),
-    ]
-
-
 def windowed_bars(prints: DataFrame, duration: str = "5 minutes",
                   lateness: str = "10 minutes") -> DataFrame:
     """Bars per asset over fixed `duration` windows of ``ts`` (batch or stream).

@@ -11,6 +11,7 @@ from factorfold.operators.portfolios import quantile_portfolios
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.sources.clean import counted_prints
 from factorfold.sources.tables import read_table
+from tests.compare import assert_same
 
 
 def test_quintile_weights_sum_to_one(spark, tables_root):
@@ -28,9 +29,10 @@ def test_drawdowns_lie_between_minus_one_and_zero(spark, tables_root):
 
 def test_repartitioning_the_input_changes_nothing(spark, tables_root):
     trades = read_table(spark, str(tables_root / "odd"), "trades")
-    plain = price_bars(counted_prints(trades), "day")
-    shuffled = price_bars(counted_prints(trades.repartition(13, "trade_id")), "day")
-    assert plain.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(plain).count() == 0
+    plain = price_bars(counted_prints(trades), "day").toPandas()
+    shuffled = price_bars(counted_prints(trades.repartition(13, "trade_id")), "day").toPandas()
+    # sums of doubles may round differently in another order: 1e-12 relative
+    assert_same(shuffled, plain, ["asset_id", "day"], rel=1e-12, abs_=0.0)
 
 
 def test_later_months_do_not_change_earlier_signals_or_portfolios(spark, tables_root):
