@@ -96,12 +96,18 @@ class BarJob:
 def start_bar_stream(spark: SparkSession, source: str, job: BarJob, duration: str = "5 minutes",
                      lateness: str = "10 minutes", available_now: bool = True,
                      processing_time: str | None = None,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Start the bar stream from `source` into `job.output`.
 
     With `available_now` the query processes everything present and stops
     (run it on a schedule); otherwise it runs continuously, triggering
     every `processing_time` if given.
+
+    `state_partitions` fixes how many partitions hold the de-duplication
+    and window state.  Spark takes it from ``spark.sql.shuffle.partitions``
+    when the query first starts and keeps it in the checkpoint for the
+    query's life; None leaves the session's setting in force.
     """
     stream = read_trade_stream(spark, source, max_files_per_trigger)
     bars = windowed_bars(on_time_prints(stream, lateness), duration, lateness)
@@ -113,7 +119,15 @@ def start_bar_stream(spark: SparkSession, source: str, job: BarJob, duration: st
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 BAR_SCHEMA = ("asset_id long, window_start timestamp, window_end timestamp, open double, "
@@ -145,11 +159,13 @@ def streaming_bars_5min(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute bars computed by the streaming job over ``root/trades.parquet``.
 
     Runs the stream to the end of the available input in a fresh job
-    folder under the session's checkpoint root, then returns the written
-    bars together with the windows still open at the end of the feed.
+    folder under the session's checkpoint root, with one state partition
+    per core of the cluster, then returns the written bars together with
+    the windows still open at the end of the feed.
     """
     source = f"{root.rstrip('/')}/trades.parquet"
     job = BarJob.under(spark, "streaming_bars_5min")
-    query = start_bar_stream(spark, source, job)
+    query = start_bar_stream(spark, source, job,
+                             state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return final_bars(spark, source, job)

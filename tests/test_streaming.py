@@ -72,3 +72,15 @@ def test_late_prints_are_excluded_whatever_batch_they_arrive_in(spark):
     bars = final_bars(spark, str(scratch / "feed"), job).collect()
     assert len(bars) == 1
     assert (bars[0].n_trades, bars[0].open, bars[0].close) == (1, 10.0, 10.0)
+
+
+def test_state_partitions_are_fixed_in_the_checkpoint(spark, tables_root):
+    scratch = Path(tempfile.mkdtemp(prefix="bars-partitions-"))
+    job = BarJob(output=str(scratch / "bars"), checkpoint=str(scratch / "checkpoint"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_bar_stream(spark, str(tables_root / "sf0.001" / "trades.parquet"), job,
+                             state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = (scratch / "checkpoint" / "offsets" / "0").read_text()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
