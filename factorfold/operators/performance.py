@@ -69,3 +69,34 @@ def performance_summary(series: DataFrame, by: str, time: str, ret: str = "ret",
         F.when(n >= 2, F.try_divide(F.col("_mean_excess"), F.col("_sd_excess")) * F.lit(scale))
         .alias("sharpe"),
         "max_drawdown")
+
+
+def active_return_stats(series: DataFrame, benchmark: DataFrame, by: str, period: str = "period",
+                        ret: str = "ret", benchmark_ret: str = "market_ret",
+                        periods_per_year: int = 12) -> DataFrame:
+    """Active return against a benchmark: mean, tracking error and information ratio.
+
+    `benchmark` has one row per period.  The active return of a period is
+    ``ret - benchmark_ret`` where both are known; ``tracking_error`` is its
+    sample standard deviation times ``sqrt(periods_per_year)`` and
+    ``information_ratio`` its mean over that deviation times the same
+    factor.  Both are null for fewer than two periods, the ratio also for
+    a zero deviation.
+
+    Output: ``by, n_obs, mean_active, tracking_error, information_ratio``.
+    """
+    scale = math.sqrt(periods_per_year)
+    active = (series.select(by, period, ret)
+              .join(benchmark.select(period, benchmark_ret), period)
+              .where(F.col(ret).isNotNull() & F.col(benchmark_ret).isNotNull())
+              .select(by, (F.col(ret) - F.col(benchmark_ret)).alias("_a")))
+    stats = active.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.avg("_a").alias("mean_active"),
+        F.stddev_samp("_a").alias("_sd"))
+    n = F.col("n_obs")
+    return stats.select(
+        by, n.cast("long").alias("n_obs"), "mean_active",
+        F.when(n >= 2, F.col("_sd") * F.lit(scale)).alias("tracking_error"),
+        F.when((n >= 2) & (F.col("_sd") > 0),
+               F.col("mean_active") / F.col("_sd") * F.lit(scale)).alias("information_ratio"))

@@ -93,35 +93,37 @@ def winsorized_zscores(df: DataFrame, value: str, group: Sequence[str], id_col:
 def factor_scores(signals: DataFrame, names: Sequence[str], clip: float = 0.01,
                   weights: Sequence[float] | None = None, by: str = "asset_id",
                   period: str = "period", signal: str = "signal",
-                  value: str = "value") -> DataFrame:
+                  value: str = "value", within: Sequence[str] = ()) -> DataFrame:
     """Composite score per asset and period from a long table of signals.
 
     Each named signal is winsorized at quantiles ``clip`` and ``1 - clip``
-    within its period and z-scored; the composite is the weighted sum of
+    within its period (and the `within` columns, e.g. a sector, for
+    neutral scores) and z-scored; the composite is the weighted sum of
     the z-scores (equal weights ``1 / len(names)`` by default) and is null
     unless every named signal has a z-score.  Rows exist for every asset
     and period with at least one non-null named signal;
     ``n_signals`` counts its z-scores.
 
-    Output: ``by, period, score, n_signals``.
+    Output: ``by, period, *within, score, n_signals``.
     """
+    within = list(within)
     names = list(names)
     weights = list(weights) if weights is not None else [1.0 / len(names)] * len(names)
     if len(weights) != len(names):
         raise ValueError("one weight per signal name is required")
     present = signals.where(F.col(signal).isin(names) & F.col(value).isNotNull()).select(
-        by, period, signal, value)
-    z = winsorized_zscores(present, value, [period, signal], by, clip, 1.0 - clip)
+        by, period, *within, signal, value)
+    z = winsorized_zscores(present, value, [period, *within, signal], by, clip, 1.0 - clip)
     weight_of = F.lit(None).cast("double")
     for name, w in zip(names, weights):
         weight_of = F.when(F.col(signal) == name, F.lit(float(w))).otherwise(weight_of)
     equal = len(set(weights)) == 1
     contribution = F.col("z") if equal else F.col("z") * weight_of
-    per_asset = z.groupBy(by, period).agg(
+    per_asset = z.groupBy(by, period, *within).agg(
         F.sum(contribution).alias("_sum"),
         F.count("z").alias("n_signals"))
     total = F.col("_sum") * F.lit(float(weights[0])) if equal else F.col("_sum")
     return per_asset.select(
-        by, period,
+        by, period, *within,
         F.when(F.col("n_signals") == len(names), total).alias("score"),
         F.col("n_signals").cast("int").alias("n_signals"))

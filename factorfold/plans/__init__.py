@@ -2,7 +2,12 @@
 
 from factorfold.plans.books import portfolio_returns, portfolio_turnover
 from factorfold.plans.factors import book_to_market_quintile_returns, momentum_long_short
-from factorfold.plans.funds import fund_drawdowns, fund_market_betas, fund_performance_summary
+from factorfold.plans.funds import (
+    fund_drawdowns,
+    fund_information_ratios,
+    fund_market_betas,
+    fund_performance_summary,
+)
 from factorfold.plans.market_data import (
     daily_bars,
     filled_monthly_closes,
@@ -21,6 +26,7 @@ from factorfold.plans.momentum import (
 from factorfold.plans.signals import (
     composite_factor_scores,
     factor_premia,
+    sector_neutral_scores,
     top_value_screen,
     value_quintile_returns,
     value_quintiles,
@@ -32,6 +38,7 @@ __all__ = [
     "factor_premia",
     "filled_monthly_closes",
     "fund_drawdowns",
+    "fund_information_ratios",
     "fund_market_betas",
     "fund_performance_summary",
     "market_betas",
@@ -46,6 +53,7 @@ __all__ = [
     "portfolio_returns",
     "portfolio_turnover",
     "rolling_return_stats",
+    "sector_neutral_scores",
     "top_value_screen",
     "value_quintile_returns",
     "value_quintiles",

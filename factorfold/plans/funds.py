@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorfold.functions.time import date_month_period
-from factorfold.operators.performance import drawdown, performance_summary
+from factorfold.operators.performance import active_return_stats, drawdown, performance_summary
 from factorfold.operators.regression import market_beta
 from factorfold.plans.market_data import market_month_returns
 from factorfold.sources.clean import fund_monthly_returns
@@ -39,3 +39,12 @@ def fund_market_betas(spark: SparkSession, root: str, rf: float = 0.0) -> DataFr
     rets = fund_series(spark, root).select(
         "fund_id", date_month_period("month").alias("period"), "ret")
     return market_beta(rets, market_month_returns(spark, root), by="fund_id", rf=rf)
+
+
+def fund_information_ratios(spark: SparkSession, root: str,
+                            periods_per_year: int = 12) -> DataFrame:
+    """Per fund: mean monthly return over the broad market, tracking error, information ratio."""
+    rets = fund_series(spark, root).select(
+        "fund_id", date_month_period("month").alias("period"), "ret")
+    return active_return_stats(rets, market_month_returns(spark, root), "fund_id",
+                               periods_per_year=periods_per_year)

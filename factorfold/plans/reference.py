@@ -38,6 +38,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "book_to_market_quintile_returns": ("portfolio_id", "period"),
     "momentum_long_short": ("period",),
     "fund_market_betas": ("fund_id",),
+    "sector_neutral_scores": ("asset_id", "period"),
+    "fund_information_ratios": ("fund_id",),
 }
 
 

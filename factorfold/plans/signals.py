@@ -50,3 +50,17 @@ def factor_premia(spark: SparkSession, root: str) -> DataFrame:
     fwd = panels.monthly_return_panel(spark, root).select("asset_id", "period", "fwd_ret")
     panel = sig.join(fwd, ["asset_id", "period"])
     return factor_premium(panel, "value", "fwd_ret", by=["signal"])
+
+
+def sector_neutral_scores(spark: SparkSession, root: str, clip: float = 0.01) -> DataFrame:
+    """Composite of the five signals, winsorized and z-scored within sector and month.
+
+    Standardizing inside each sector removes the sector's own tilt from
+    the score, so a screen on it picks the cheapest or best-quality names
+    of every industry rather than whole industries.  Assets without a
+    sector in the security master are left out.
+    """
+    sectors = (read_table(spark, root, "assets").where(F.col("sector").isNotNull())
+               .select("asset_id", "sector"))
+    signals = panels.signal_panel(spark, root).join(sectors, "asset_id")
+    return factor_scores(signals, panels.FACTOR_SIGNALS, clip, within=["sector"])
