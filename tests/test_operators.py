@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorfold.operators.bars import price_bars
 from factorfold.operators.calendar import align_calendar
-from factorfold.operators.performance import drawdown, performance_summary
+from factorfold.operators.performance import active_return_stats, drawdown, performance_summary
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import (
     holding_returns,
@@ -243,3 +243,36 @@ def test_factor_scores_need_every_signal(spark):
     assert got[(1,)].n_signals == 2
     assert sum(got[(i,)].score for i in range(1, 6)) == pytest.approx(sum(
         got[(i,)].score for i in range(1, 6)))
+
+
+def test_active_return_stats(spark):
+    # binary fractions, so that equal active returns are exactly equal
+    bench = spark.createDataFrame([(p, m) for p, m in enumerate([0.5, 0.25, -0.125, None])],
+                                  "period long, market_ret double")
+    rows = [(1, 0, 0.625), (1, 1, 0.25), (1, 2, -0.0625), (1, 3, 0.5), (2, 0, 0.75),
+            (3, 0, 0.75), (3, 1, 0.5)]
+    got = by_key(active_return_stats(spark.createDataFrame(rows, "f long, period long, ret double"),
+                                     bench, "f").collect(), "f")
+    active = [0.125, 0.0, 0.0625]
+    mean = sum(active) / 3
+    sd = (sum((a - mean) ** 2 for a in active) / 2) ** 0.5
+    assert got[(1,)].n_obs == 3 and got[(1,)].mean_active == pytest.approx(mean)
+    assert got[(1,)].tracking_error == pytest.approx(sd * 12 ** 0.5)
+    assert got[(1,)].information_ratio == pytest.approx(mean / sd * 12 ** 0.5)
+    assert got[(2,)].tracking_error is None and got[(2,)].information_ratio is None
+    assert got[(3,)].information_ratio is None          # constant active return
+
+
+def test_factor_scores_within_groups_standardize_separately(spark):
+    rows = []
+    for sector, shift in (("a", 0.0), ("b", 1000.0)):
+        for i in range(1, 5):
+            asset = i if sector == "a" else 10 + i
+            rows += [(asset, 0, sector, "x", shift + i), (asset, 0, sector, "y", -shift - i)]
+    df = spark.createDataFrame(rows, "asset_id long, period long, sector string, "
+                                     "signal string, value double")
+    got = by_key(factor_scores(df, ["x", "y"], within=["sector"]).collect(), "asset_id")
+    # the same ranks inside each sector give the same score despite the shift
+    for i in range(1, 5):
+        assert got[(i,)].score == pytest.approx(got[(10 + i,)].score)
+        assert got[(i,)].sector == "a" and got[(10 + i,)].n_signals == 2
