@@ -29,7 +29,12 @@ from factorfold.operators.regression import (
 )
 from factorfold.operators.returns import momentum, period_returns, value_at_offset
 from factorfold.operators.rolling import rolling_stats
-from factorfold.operators.scores import factor_scores, group_quantiles, winsorized_zscores
+from factorfold.operators.scores import (
+    factor_scores,
+    group_quantiles,
+    ranked_quantiles,
+    winsorized_zscores,
+)
 
 __all__ = [
     "BAR_COLUMNS",
@@ -53,6 +58,7 @@ __all__ = [
     "point_in_time_join",
     "price_bars",
     "quantile_portfolios",
+    "ranked_quantiles",
     "rolling_stats",
     "screen_top_k",
     "turnover",

@@ -43,6 +43,19 @@ def group_quantiles(df: DataFrame, value: str, group: Sequence[str], id_col: str
     group = list(group)
     vals = df.where(F.col(value).isNotNull()).select(*group, id_col, value)
     ranked = group_rank(vals, group, [value, id_col], rank="_rank", size="_n")
+    return ranked_quantiles(ranked, value, group, qs, rank="_rank", size="_n")
+
+
+def ranked_quantiles(ranked: DataFrame, value: str, group: Sequence[str], qs: Sequence[float],
+                     rank: str = "rank", size: str = "group_size") -> DataFrame:
+    """Quantiles of `value` per `group` from rows already ranked by it.
+
+    `ranked` carries the output of :func:`group_rank` ordered by `value`
+    (nulls excluded): only the rows at the ranks around each quantile
+    position are read.  Output: ``*group, n, q_<i>``.
+    """
+    group = list(group)
+    ranked = ranked.select(*group, value, F.col(rank).alias("_rank"), F.col(size).alias("_n"))
     size = F.col("_n")
     parts = [_quantile_parts(q, size) for q in qs]
     wanted = None

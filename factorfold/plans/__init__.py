@@ -18,6 +18,7 @@ from factorfold.plans.market_data import (
     point_in_time_book_to_market,
     rolling_return_stats,
 )
+from factorfold.plans.quality import print_quality
 from factorfold.plans.momentum import (
     momentum_quintile_performance,
     momentum_quintile_returns,
@@ -52,6 +53,7 @@ __all__ = [
     "point_in_time_book_to_market",
     "portfolio_returns",
     "portfolio_turnover",
+    "print_quality",
     "rolling_return_stats",
     "sector_neutral_scores",
     "top_value_screen",

@@ -40,6 +40,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "fund_market_betas": ("fund_id",),
     "sector_neutral_scores": ("asset_id", "period"),
     "fund_information_ratios": ("fund_id",),
+    "print_quality": ("asset_id", "period"),
 }
 
 

@@ -276,3 +276,25 @@ def test_factor_scores_within_groups_standardize_separately(spark):
     for i in range(1, 5):
         assert got[(i,)].score == pytest.approx(got[(10 + i,)].score)
         assert got[(i,)].sector == "a" and got[(10 + i,)].n_signals == 2
+
+
+def test_print_quality_counts(spark, tmp_path):
+    # made-up prints for the test: a copy, an invalid print, a late print and a tenfold print
+    from factorfold.plans.quality import print_quality
+
+    base = dt.datetime(2020, 3, 2, 14, 30, tzinfo=UTC)
+
+    def at(minutes: int) -> dt.datetime:
+        return base + dt.timedelta(minutes=minutes)
+
+    rows = [(1, 7, at(0), 1, 10.0, 1.0, at(0)), (1, 7, at(0), 1, 10.0, 1.0, at(0)),
+            (2, 7, at(1), 2, 11.0, 1.0, at(12)), (3, 7, at(2), 3, None, 1.0, at(2)),
+            (4, 7, at(3), 4, 100.0, 1.0, at(3)), (5, 7, at(4), 5, 9.0, 2.0, at(4))]
+    schema = ("trade_id long, asset_id long, ts timestamp, seq long, price double, qty double, "
+              "recv_ts timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "trades.parquet"))
+    got = print_quality(spark, str(tmp_path)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.n_rows, r.n_prints, r.n_copies, r.n_invalid, r.n_late) == (6, 5, 1, 1, 1)
+    assert r.n_outliers == 1                            # 100 against a median of 10.5
