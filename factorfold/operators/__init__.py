@@ -17,6 +17,7 @@ from factorfold.operators.performance import drawdown, performance_summary
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import (
     holding_returns,
+    long_short,
     quantile_portfolios,
     screen_top_k,
     turnover,
@@ -48,6 +49,7 @@ __all__ = [
     "group_rank",
     "holding_returns",
     "last_prices",
+    "long_short",
     "market_beta",
     "momentum",
     "ntile_bucket",

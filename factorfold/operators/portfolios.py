@@ -139,3 +139,18 @@ def turnover(holdings: DataFrame, portfolio: str = "portfolio_id", by: str = "as
                     F.when(F.col("prev_period").isNotNull(), F.col("_turnover"))
                     .alias("turnover")))
 
+
+
+def long_short(series: DataFrame, long_id: int, short_id: int, portfolio: str = "portfolio_id",
+               period: str = "period", ret: str = "ret") -> DataFrame:
+    """Return of one portfolio minus another, per period where both have one.
+
+    Output: ``period, long_ret, short_ret, spread``.
+    """
+    legs = (series.where(F.col(portfolio).isin(long_id, short_id))
+            .groupBy(period).agg(
+                F.max(F.when(F.col(portfolio) == long_id, F.col(ret))).alias("long_ret"),
+                F.max(F.when(F.col(portfolio) == short_id, F.col(ret))).alias("short_ret")))
+    return (legs.where(F.col("long_ret").isNotNull() & F.col("short_ret").isNotNull())
+            .select(period, "long_ret", "short_ret",
+                    (F.col("long_ret") - F.col("short_ret")).alias("spread")))

@@ -1,7 +1,11 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
 from factorfold.plans.books import portfolio_returns, portfolio_turnover
-from factorfold.plans.factors import book_to_market_quintile_returns, momentum_long_short
+from factorfold.plans.factors import (
+    book_to_market_quintile_returns,
+    factor_spread_performance,
+    momentum_long_short,
+)
 from factorfold.plans.funds import (
     fund_drawdowns,
     fund_information_ratios,
@@ -37,6 +41,7 @@ __all__ = [
     "book_to_market_quintile_returns",    "composite_factor_scores",
     "daily_bars",
     "factor_premia",
+    "factor_spread_performance",
     "filled_monthly_closes",
     "fund_drawdowns",
     "fund_information_ratios",

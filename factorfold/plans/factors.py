@@ -1,4 +1,4 @@
-"""Factor portfolios built from the other jobs' panels: value from accounts, long-short spreads."""
+"""Factor portfolios built from shared panels: value from accounts, long-short spreads."""
 
 from __future__ import annotations
 
@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorfold.functions.time import month_end_instant
+from factorfold.operators.performance import performance_summary
 from factorfold.operators.pit import point_in_time_join
-from factorfold.operators.portfolios import holding_returns, quantile_portfolios
-from factorfold.operators.returns import period_returns
+from factorfold.operators.portfolios import holding_returns, long_short, quantile_portfolios
+from factorfold.operators.returns import momentum, period_returns
 from factorfold.plans import panels
 from factorfold.plans.momentum import momentum_quintile_returns
+from factorfold.session import materialize
 from factorfold.sources.tables import read_table
 
 
-def book_to_market_panel(spark: SparkSession, root: str, max_age: str = "365 days") -> DataFrame:
-    """``asset_id, period, close, vwap, fwd_ret, book_to_market`` from one pass over the prints.
+def with_book_to_market(spark: SparkSession, root: str, rows: DataFrame,
+                        max_age: str = "365 days") -> DataFrame:
+    """Adds ``book_to_market`` to monthly rows carrying ``asset_id, period, close``.
 
-    Close and VWAP come from the same monthly bars; book-to-market uses
-    the latest accounts published before the month ends (at most
-    `max_age` old), as in :func:`point_in_time_book_to_market`.
+    Uses the latest accounts published before the month ends and at most
+    `max_age` old, as :func:`point_in_time_book_to_market` does.
     """
-    bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
-    rows = period_returns(bars, "vwap").withColumn("_month_end", month_end_instant(F.col("period")))
+    rows = rows.withColumn("_month_end", month_end_instant(F.col("period")))
     facts = read_table(spark, root, "fundamentals").select(
         "asset_id", "known_at", "report_id", "fiscal_end", "book_equity", "shares_out")
     joined = point_in_time_join(
@@ -31,8 +32,14 @@ def book_to_market_panel(spark: SparkSession, root: str, max_age: str = "365 day
         tolerance=max_age, strict=True)
     b2m = F.when(F.col("shares_out") > 0,
                  F.try_divide(F.col("book_equity"), F.col("close") * F.col("shares_out")))
-    return joined.select("asset_id", "period", "close", "vwap", "fwd_ret",
-                         b2m.alias("book_to_market"))
+    keep = [c for c in rows.columns if c != "_month_end"]
+    return joined.select(*keep, b2m.alias("book_to_market"))
+
+
+def book_to_market_panel(spark: SparkSession, root: str) -> DataFrame:
+    """``asset_id, period, close, vwap, ret, fwd_ret, book_to_market`` from one pass over the prints."""
+    bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
+    return with_book_to_market(spark, root, period_returns(bars, "vwap"))
 
 
 def book_to_market_quintile_returns(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -56,10 +63,41 @@ def momentum_long_short(spark: SparkSession, root: str) -> DataFrame:
     ``long_ret`` (quintile 5), ``short_ret`` (quintile 1) and
     ``spread = long_ret - short_ret``.
     """
-    series = momentum_quintile_returns(spark, root).where(F.col("portfolio_id").isin(1, 5))
-    legs = series.groupBy("period").agg(
-        F.max(F.when(F.col("portfolio_id") == 5, F.col("ret"))).alias("long_ret"),
-        F.max(F.when(F.col("portfolio_id") == 1, F.col("ret"))).alias("short_ret"))
-    return (legs.where(F.col("long_ret").isNotNull() & F.col("short_ret").isNotNull())
-            .select("period", "long_ret", "short_ret",
-                    (F.col("long_ret") - F.col("short_ret")).alias("spread")))
+    return long_short(momentum_quintile_returns(spark, root), 5, 1)
+
+
+def factor_spread_performance(spark: SparkSession, root: str, n: int = 5,
+                              periods_per_year: int = 12) -> DataFrame:
+    """Performance of the top-minus-bottom quintile spread of three classic factors.
+
+    Strategies: ``momentum_12_1`` (sorted on 12-1 momentum of monthly VWAP),
+    ``value_signal`` (the vendor value signal) and ``book_to_market``
+    (point-in-time accounts).  Each month the quintile-``n`` portfolio's
+    next-month return minus quintile 1's is one observation of the spread;
+    the summary is :func:`performance_summary` over those months.
+
+    All three sorts share one monthly panel, materialized once, so the
+    prints are read and de-duplicated a single time for the whole job.
+
+    Output: ``strategy, n_months, ann_return, ann_vol, sharpe, max_drawdown``.
+    """
+    bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
+    panel = materialize(momentum(period_returns(bars, "vwap"), "vwap"))
+    fwd = panel.select("asset_id", "period", "fwd_ret")
+
+    mom = holding_returns(quantile_portfolios(panel, "momentum", n, carry=["fwd_ret"]),
+                          None, weight=None)
+    value_signal = panels.signal_panel(spark, root, ["value"])
+    val = holding_returns(quantile_portfolios(value_signal, "value", n), fwd, weight=None)
+    b2m_panel = with_book_to_market(spark, root, panel.select("asset_id", "period", "close",
+                                                              "fwd_ret"))
+    b2m = holding_returns(quantile_portfolios(b2m_panel, "book_to_market", n, carry=["fwd_ret"]),
+                          None, weight=None)
+
+    spreads = None
+    for name, series in (("momentum_12_1", mom), ("value_signal", val), ("book_to_market", b2m)):
+        labelled = long_short(series, n, 1).select(
+            F.lit(name).alias("strategy"), "period", "spread")
+        spreads = labelled if spreads is None else spreads.unionByName(labelled)
+    return performance_summary(spreads, "strategy", "period", "spread", periods_per_year,
+                               count_name="n_months")

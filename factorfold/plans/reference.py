@@ -41,6 +41,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "sector_neutral_scores": ("asset_id", "period"),
     "fund_information_ratios": ("fund_id",),
     "print_quality": ("asset_id", "period"),
+    "factor_spread_performance": ("strategy",),
 }
 
 
