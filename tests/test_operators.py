@@ -13,6 +13,7 @@ from factorfold.operators.performance import active_return_stats, drawdown, perf
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import (
     holding_returns,
+    long_short,
     quantile_portfolios,
     screen_top_k,
     turnover,
@@ -298,3 +299,11 @@ def test_print_quality_counts(spark, tmp_path):
     r = got[0]
     assert (r.n_rows, r.n_prints, r.n_copies, r.n_invalid, r.n_late) == (6, 5, 1, 1, 1)
     assert r.n_outliers == 1                            # 100 against a median of 10.5
+
+
+def test_long_short_needs_both_legs(spark):
+    rows = [(5, 1, 0.10), (1, 1, 0.04), (5, 2, 0.02), (3, 2, 0.5), (1, 3, 0.01), (5, 3, None)]
+    got = long_short(spark.createDataFrame(rows, "portfolio_id int, period long, ret double"),
+                     5, 1).collect()
+    assert [(r.period, r.long_ret, r.short_ret) for r in got] == [(1, 0.10, 0.04)]
+    assert got[0].spread == pytest.approx(0.06)
