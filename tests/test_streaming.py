@@ -84,3 +84,24 @@ def test_state_partitions_are_fixed_in_the_checkpoint(spark, tables_root):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     offsets = (scratch / "checkpoint" / "offsets" / "0").read_text()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+
+
+def test_continuous_trigger_matches_batch_after_the_feed_ends(spark, tables_root):
+    # a feed split into batches must arrive in receipt order, as the sf tables do
+    source = tables_root / "sf0.01" / "trades.parquet"
+    scratch = Path(tempfile.mkdtemp(prefix="bars-continuous-"))
+    feed = scratch / "feed"
+    feed.mkdir()
+    chunks = _feed_in_chunks(source, scratch, 3)
+    job = BarJob(output=str(scratch / "bars"), checkpoint=str(scratch / "checkpoint"))
+    query = start_bar_stream(spark, str(feed), job, available_now=False,
+                             processing_time="1 second", state_partitions=4)
+    try:
+        for chunk in chunks:
+            chunk.rename(feed / chunk.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    result = final_bars(spark, str(feed), job).toPandas()
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
+    assert_same(result, want, KEYS["streaming_bars_5min"])
