@@ -71,11 +71,17 @@ def group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str
                    F.lit(0)).alias("_before"),
         F.sum("_n").over(Window.partitionBy(*group)).alias(size))
 
-    ranked = ordered.join(offsets, ["_part", *group])
+    # null-safe on the group columns, so rows whose group is null keep their rank
+    rows, offs = ordered.alias("rows"), offsets.alias("offs")
+    match = F.col("rows._part") == F.col("offs._part")
+    for g in group:
+        match = match & F.col(f"rows.{g}").eqNullSafe(F.col(f"offs.{g}"))
+    ranked = rows.join(offs, match)
     return ranked.select(
-        *[c for c in df.columns],
-        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(rank),
-        F.col(size).cast("long").alias(size))
+        *[F.col(f"rows.{c}") for c in df.columns],
+        (F.col("offs._before") + F.col("rows._pos") - F.col("offs._first") + 1)
+        .cast("long").alias(rank),
+        F.col(f"offs.{size}").cast("long").alias(size))
 
 
 def ntile_bucket(rank: Column | str, size: Column | str, n: int) -> Column:

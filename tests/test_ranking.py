@@ -74,3 +74,10 @@ def test_group_quantiles_match_numpy(spark):
         assert n == len(vals)
         assert np.isclose(lo, np.quantile(vals, 0.01), rtol=1e-12, atol=1e-12)
         assert np.isclose(hi, np.quantile(vals, 0.99), rtol=1e-12, atol=1e-12)
+
+
+def test_group_rank_keeps_rows_of_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1, 2.0), (None, 2, 1.0), (1, 3, 1.0)],
+                               "g long, id long, v double")
+    got = {(r.id, r["rank"], r.group_size) for r in group_rank(df, ["g"], ["v", "id"]).collect()}
+    assert got == {(2, 1, 2), (1, 2, 2), (3, 1, 1)}
