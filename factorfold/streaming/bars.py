@@ -39,8 +39,9 @@ from factorfold.operators.bars import bar_aggregates
 from factorfold.session import checkpoint_root
 from factorfold.sources.tables import SCHEMAS
 
-def read_trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                      ) -> DataFrame:
+
+def read_trade_stream(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of trades from Parquet files at `path` (a folder, or one file)."""
     reader = spark.readStream.schema(SCHEMAS["trades"])
     if max_files_per_trigger:
