@@ -39,7 +39,9 @@ def instant_month_period(ts: Column | str) -> Column:
 def period_month_start(p: Column | str) -> Column:
     """First calendar day of month index `p`."""
     p = _col(p)
-    return F.make_date(F.floor(p / 12).cast("int"), (F.pmod(p, F.lit(12)) + 1).cast("int"), F.lit(1))
+    year = F.floor(p / 12).cast("int")
+    month = (F.pmod(p, F.lit(12)) + 1).cast("int")
+    return F.make_date(year, month, F.lit(1))
 
 
 def month_end_instant(p: Column | str) -> Column:

@@ -37,7 +37,7 @@ def with_book_to_market(spark: SparkSession, root: str, rows: DataFrame,
 
 
 def book_to_market_panel(spark: SparkSession, root: str) -> DataFrame:
-    """``asset_id, period, close, vwap, ret, fwd_ret, book_to_market`` from one pass over the prints."""
+    """``asset_id, period, close, vwap, ret, fwd_ret, book_to_market`` in one pass over prints."""
     bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
     return with_book_to_market(spark, root, period_returns(bars, "vwap"))
 

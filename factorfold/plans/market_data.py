@@ -17,6 +17,7 @@ from factorfold.plans import panels
 from factorfold.sources.clean import counted_prints, index_month_closes
 from factorfold.sources.tables import read_table
 
+
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLC, volume, notional and VWAP bars per asset (UTC calendar days)."""
     return price_bars(counted_prints(panels.trades(spark, root)), "day")
