@@ -14,9 +14,9 @@ WITH prints AS (
     FROM flagged WHERE valid GROUP BY asset_id, day
 )
 SELECT f.asset_id, f.period,
-       sum(f.copies) AS n_rows,
+       CAST(sum(f.copies) AS BIGINT) AS n_rows,
        count(*) AS n_prints,
-       sum(f.copies) - count(*) AS n_copies,
+       CAST(sum(f.copies) - count(*) AS BIGINT) AS n_copies,
        count(*) FILTER (WHERE NOT f.valid) AS n_invalid,
        count(*) FILTER (WHERE f.valid AND f.recv_ts > f.ts + INTERVAL 10 MINUTE) AS n_late,
        count(*) FILTER (WHERE f.valid AND (f.price > 5 * m.median OR f.price < m.median / 5))
