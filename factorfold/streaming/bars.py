@@ -94,14 +94,17 @@ class BarJob:
         return cls(output=f"{base}/bars", checkpoint=f"{base}/checkpoint")
 
 
-def start_bar_stream(spark: SparkSession, source: str, job: BarJob, duration: str = "5 minutes",
+def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
+                     duration: str = "5 minutes",
                      lateness: str = "10 minutes", available_now: bool = True,
                      processing_time: str | None = None,
                      max_files_per_trigger: int | None = None,
                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the bar stream from `source` into `job.output`.
 
-    With `available_now` the query processes everything present and stops
+    `source` is a folder (or file) of Parquet trades, or any streaming
+    DataFrame with the ``trades`` columns, such as message-bus records
+    parsed with ``from_json`` against ``SCHEMAS["trades"]``.  With `available_now` the query processes everything present and stops
     (run it on a schedule); otherwise it runs continuously, triggering
     every `processing_time` if given.
 
@@ -110,7 +113,10 @@ def start_bar_stream(spark: SparkSession, source: str, job: BarJob, duration: st
     when the query first starts and keeps it in the checkpoint for the
     query's life; None leaves the session's setting in force.
     """
-    stream = read_trade_stream(spark, source, max_files_per_trigger)
+    if isinstance(source, DataFrame):
+        stream = source
+    else:
+        stream = read_trade_stream(spark, source, max_files_per_trigger)
     bars = windowed_bars(on_time_prints(stream, lateness), duration, lateness)
     writer = (bars.writeStream.format("parquet")
               .option("path", job.output)

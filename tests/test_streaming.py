@@ -105,3 +105,16 @@ def test_continuous_trigger_matches_batch_after_the_feed_ends(spark, tables_root
     result = final_bars(spark, str(feed), job).toPandas()
     want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
     assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+def test_stream_accepts_a_streaming_dataframe(spark, tables_root):
+    from factorfold.streaming import read_trade_stream
+
+    scratch = Path(tempfile.mkdtemp(prefix="bars-frame-"))
+    job = BarJob(output=str(scratch / "bars"), checkpoint=str(scratch / "checkpoint"))
+    source = str(tables_root / "sf0.001" / "trades.parquet")
+    start_bar_stream(spark, read_trade_stream(spark, source), job,
+                     state_partitions=2).awaitTermination()
+    result = final_bars(spark, source, job).toPandas()
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.001")
+    assert_same(result, want, KEYS["streaming_bars_5min"])
