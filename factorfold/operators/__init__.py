@@ -10,6 +10,7 @@ from factorfold.operators.bars import (
     bar_aggregates,
     last_prices,
     monthly_vwap,
+    monthly_vwap_of_feed,
     price_bars,
 )
 from factorfold.operators.calendar import align_calendar
@@ -55,6 +56,7 @@ __all__ = [
     "ntile_bucket",
     "ntile_bucket_size",
     "monthly_vwap",
+    "monthly_vwap_of_feed",
     "performance_summary",
     "period_returns",
     "point_in_time_join",

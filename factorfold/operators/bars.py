@@ -93,3 +93,18 @@ def monthly_vwap(prints: DataFrame) -> DataFrame:
     """
     return (prints.groupBy("asset_id", instant_month_period("ts").alias("period"))
             .agg((F.sum(F.col("price") * F.col("qty")) / F.sum("qty")).alias("vwap")))
+
+
+def monthly_vwap_of_feed(valid: DataFrame) -> DataFrame:
+    """``asset_id, period, vwap`` from valid prints that may still hold copies.
+
+    Copies collapse on ``(trade_id, asset_id, period)`` with partial
+    aggregation before the shuffle, and each print carries only
+    ``price * qty`` and ``qty``: the narrowest row that keeps the VWAP
+    exact.  Equals :func:`monthly_vwap` over counted prints.
+    """
+    per_print = valid.groupBy(
+        "trade_id", "asset_id", instant_month_period("ts").alias("period")).agg(
+        F.max(F.col("price") * F.col("qty")).alias("_pq"), F.max("qty").alias("_q"))
+    return (per_print.groupBy("asset_id", "period")
+            .agg((F.sum("_pq") / F.sum("_q")).alias("vwap")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorfold.operators.bars import last_prices, monthly_vwap, price_bars
+from factorfold.operators.bars import last_prices, monthly_vwap_of_feed, price_bars
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.sources.clean import counted_prints, latest_signals, valid_prints
 from factorfold.sources.tables import read_table
@@ -37,8 +37,8 @@ def monthly_closes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_vwaps(spark: SparkSession, root: str) -> DataFrame:
-    """``asset_id, period, vwap`` from counted prints."""
-    return monthly_vwap(counted_prints(trades(spark, root)))
+    """``asset_id, period, vwap`` with each print counted once."""
+    return monthly_vwap_of_feed(valid_prints(trades(spark, root)))
 
 
 def monthly_return_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 import factorfold.plans as plans
 from factorfold.functions.time import instant_month_period
-from factorfold.operators.bars import monthly_vwap, price_bars
+from factorfold.operators.bars import monthly_vwap, monthly_vwap_of_feed, price_bars
 from factorfold.operators.portfolios import quantile_portfolios
 from factorfold.operators.returns import momentum, period_returns
-from factorfold.sources.clean import counted_prints
+from factorfold.sources.clean import counted_prints, valid_prints
 from factorfold.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -57,3 +57,10 @@ def test_later_months_do_not_change_earlier_signals_or_portfolios(spark, tables_
                             > 1e-12 * F.abs(F.col("e.momentum")))))
     assert off.count() == 0
     assert full_q.exceptAll(early_q).count() == 0 and early_q.exceptAll(full_q).count() == 0
+
+
+def test_vwap_of_the_feed_equals_vwap_of_counted_prints(spark, tables_root):
+    trades = read_table(spark, str(tables_root / "odd"), "trades")
+    narrow = monthly_vwap_of_feed(valid_prints(trades)).toPandas()
+    counted = monthly_vwap(counted_prints(trades)).toPandas()
+    assert_same(narrow, counted, ["asset_id", "period"], rel=1e-12, abs_=0.0)
