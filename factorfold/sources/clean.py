@@ -2,7 +2,9 @@
 
 Each feed arrives dirty: exact copies, revisions delivered later, null or
 non-positive prices.  These functions turn a raw table into the rows the
-analytics count, once, with one shuffle each.
+analytics count, once.  Every rule is a hash aggregation that combines
+rows map-side before it shuffles, so a key delivered many times never
+floods one task.
 """
 
 from __future__ import annotations
