@@ -37,3 +37,10 @@ def test_print_scans_read_only_needed_columns_with_pushed_filters(spark, tables_
     columns = {re.sub(r"#\d+L?$", "", c.strip()) for c in scans[0].split(",")}
     assert columns <= PRINT_COLUMNS
     assert "GreaterThan(price,0.0)" in plan and "GreaterThan(qty,0.0)" in plan
+
+
+@pytest.mark.parametrize("name", plans.__all__)
+def test_no_job_funnels_rows_through_one_partition(spark, tables_root, name):
+    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
