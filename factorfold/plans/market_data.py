@@ -52,13 +52,13 @@ def rolling_return_stats(spark: SparkSession, root: str, n: int = 12) -> DataFra
 def market_month_returns(spark: SparkSession, root: str, index_code: str = "MKT") -> DataFrame:
     """``period, market_ret``: month-end to month-end return of one index.
 
-    The previous month's close is joined on ``period - 1``, so a month
-    whose predecessor has no close gets a null return.
+    Like every per-series return here, the previous month is a range frame
+    over the index's own months (a window partitioned by the index), so a
+    month whose predecessor has no close gets a null return.
     """
     closes = index_month_closes(read_table(spark, root, "index_levels"), index_code)
-    before = closes.select((F.col("period") + 1).alias("period"), F.col("close").alias("_prev"))
-    return (closes.join(before, "period", "left")
-            .select("period", simple_return(F.col("close"), F.col("_prev")).alias("market_ret")))
+    prev = value_at_offset("close", -1, by="index_code")
+    return closes.select("period", simple_return(F.col("close"), prev).alias("market_ret"))
 
 
 def market_betas(spark: SparkSession, root: str, rf: float = 0.0) -> DataFrame:

@@ -94,12 +94,12 @@ def fund_monthly_returns(fund_returns: DataFrame) -> DataFrame:
 
 
 def index_month_closes(index_levels: DataFrame, index_code: str) -> DataFrame:
-    """Month-end closes ``period, close`` of one index.
+    """Month-end closes ``index_code, period, close`` of one index.
 
     The close of a month is that of its latest day with a non-null close;
     rows repeated for a day are copies, so any of them serves.
     """
     days = (index_levels.where((F.col("index_code") == index_code) & F.col("close").isNotNull())
-            .select("day", "close"))
-    return (days.groupBy(date_month_period("day").alias("period"))
+            .select("index_code", "day", "close"))
+    return (days.groupBy("index_code", date_month_period("day").alias("period"))
             .agg(F.max_by("close", "day").alias("close")))
