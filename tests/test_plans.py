@@ -44,3 +44,10 @@ def test_no_job_funnels_rows_through_one_partition(spark, tables_root, name):
     df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", plans.__all__)
+def test_no_job_runs_python_per_row(spark, tables_root, name):
+    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
