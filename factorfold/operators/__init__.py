@@ -14,7 +14,11 @@ from factorfold.operators.bars import (
     price_bars,
 )
 from factorfold.operators.calendar import align_calendar
-from factorfold.operators.performance import drawdown, performance_summary
+from factorfold.operators.performance import (
+    active_return_stats,
+    drawdown,
+    performance_summary,
+)
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import (
     holding_returns,
@@ -39,7 +43,7 @@ from factorfold.operators.scores import (
 )
 
 __all__ = [
-    "BAR_COLUMNS",
+    "active_return_stats",    "BAR_COLUMNS",
     "align_calendar",
     "bar_aggregates",
     "cross_sectional_slopes",
