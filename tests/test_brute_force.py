@@ -119,3 +119,63 @@ def test_drawdown_random(spark):
             assert math.isclose(w, wealth, rel_tol=1e-12, abs_tol=0.0)
             assert math.isclose(d, wealth / peak - 1.0, rel_tol=1e-12, abs_tol=1e-15)
             assert -1.0 <= d <= 0.0
+
+
+def _ntile(n_rows: int, k: int) -> list[int]:
+    k = min(k, n_rows)
+    base, extra = divmod(n_rows, k)
+    out = []
+    for b in range(1, k + 1):
+        out += [b] * (base + (1 if b <= extra else 0))
+    return out
+
+
+def test_quantile_portfolios_random(spark):
+    from factorfold.operators.portfolios import quantile_portfolios
+
+    rng = random.Random(16)
+    rows = [(p, a, rng.choice([None, 0.5, 1.0, round(rng.gauss(0, 1), 3)]))
+            for p in range(8) for a in rng.sample(range(100), rng.randint(1, 40))]
+    got = {(r.period, r.asset_id): (r.portfolio_id, r.weight) for r in quantile_portfolios(
+        spark.createDataFrame(rows, "period long, asset_id long, s double"), "s", 5).collect()}
+    want = {}
+    for p in {r[0] for r in rows}:
+        ranked = sorted((r[2], r[1]) for r in rows if r[0] == p and r[2] is not None)
+        buckets = _ntile(len(ranked), 5) if ranked else []
+        sizes = {b: buckets.count(b) for b in set(buckets)}
+        for (_, a), b in zip(ranked, buckets):
+            want[(p, a)] = (b, 1.0 / sizes[b])
+    assert got.keys() == want.keys()
+    for key, (b, w) in want.items():
+        assert got[key][0] == b and got[key][1] == pytest.approx(w)
+
+
+def test_holding_returns_random(spark):
+    from factorfold.operators.portfolios import holding_returns
+
+    rng = random.Random(17)
+    holdings = [(p, t, a, rng.choice([0.0, 0.1, 0.25, -0.1]))
+                for p in range(5) for t in range(6) for a in rng.sample(range(20), 4)]
+    fwd = [(a, t, rng.choice([None, round(rng.uniform(-0.2, 0.2), 4)]))
+           for a in range(20) for t in range(6)]
+    got = {(r.portfolio_id, r.period): r for r in holding_returns(
+        spark.createDataFrame(holdings, "portfolio_id long, period long, asset_id long, "
+                                        "weight double"),
+        spark.createDataFrame(fwd, "asset_id long, period long, fwd_ret double")).collect()}
+    ret_of = {(a, t): r for a, t, r in fwd}
+    want = {}
+    for p in range(5):
+        for t in range(6):
+            held = [(w, ret_of.get((a, t))) for q, u, a, w in holdings if (q, u) == (p, t)]
+            if not held:
+                continue
+            priced = [(w, r) for w, r in held if r is not None]
+            if priced:
+                total = sum(w for w, _ in priced)
+                value = sum(w * r for w, r in priced) / total if total != 0 else None
+                want[(p, t + 1)] = (value, len(held), len(priced))
+    assert got.keys() == want.keys()
+    for key, (value, n_assets, n_priced) in want.items():
+        row = got[key]
+        assert (row.n_assets, row.n_priced) == (n_assets, n_priced)
+        assert (row.ret is None) if value is None else row.ret == pytest.approx(value)
