@@ -81,3 +81,22 @@ def test_group_rank_keeps_rows_of_a_null_group(spark):
                                "g long, id long, v double")
     got = {(r.id, r["rank"], r.group_size) for r in group_rank(df, ["g"], ["v", "id"]).collect()}
     assert got == {(2, 1, 2), (1, 2, 2), (3, 1, 1)}
+
+
+def test_ntile_bucket_large_groups(spark):
+    rng = random.Random(5)
+    pairs = []
+    for _ in range(5000):
+        size = rng.randint(1, 10**9)
+        pairs.append((size, rng.randint(1, size)))
+
+    def bucket(size: int, r: int, n: int = 5) -> int:
+        k = min(n, size)
+        base, extra = divmod(size, k)
+        big = extra * (base + 1)
+        r0 = r - 1
+        return r0 // (base + 1) + 1 if r0 < big else extra + (r0 - big) // base + 1
+
+    df = spark.createDataFrame(pairs, "size long, r long")
+    got = df.select("size", "r", ntile_bucket("r", "size", 5).alias("b")).collect()
+    assert all(row.b == bucket(row.size, row.r) for row in got)
