@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorfold.operators.ranking import group_rank
-from factorfold.session import materialize
 
 
 def _quantile_parts(q: float, size: Column) -> tuple[Column, Column, Column]:
@@ -82,15 +81,23 @@ def winsorized_zscores(df: DataFrame, value: str, group: Sequence[str], id_col:
 
     ``z = (clipped - mean) / sd`` with mean and sample deviation of the
     clipped values in the group; null for null values, groups of fewer
-    than two values and groups whose clipped values do not vary.  The
-    input is read three times (quantiles, clipping, moments), so it is
-    materialized first.
+    than two values and groups whose clipped values do not vary.
+
+    The rows are ranked once by :func:`group_rank` (nulls last, so the
+    ranks of the values are their ranks among the values), and that one
+    checkpointed table serves the counts, the quantile picks, the clipping
+    and the moments.
     """
     group = list(group)
-    df = materialize(df)
-    bounds = group_quantiles(df, value, group, id_col, [lower, upper])
-    with_bounds = df.join(bounds.select(*group, F.col("q_0").alias("_qlo"),
-                                        F.col("q_1").alias("_qhi")), group, "left")
+    columns = df.columns
+    ranked = group_rank(df, group, [F.col(value).asc_nulls_last(), F.col(id_col)],
+                        rank="_rank", size="_rows")
+    counts = ranked.groupBy(*group).agg(F.count(value).alias("_n"))
+    with_n = ranked.join(counts, group, "left")
+    bounds = ranked_quantiles(with_n.where(F.col(value).isNotNull()), value, group,
+                              [lower, upper], rank="_rank", size="_n")
+    with_bounds = ranked.join(bounds.select(*group, F.col("q_0").alias("_qlo"),
+                                            F.col("q_1").alias("_qhi")), group, "left")
     clipped = F.least(F.greatest(F.col(value), F.col("_qlo")), F.col("_qhi"))
     clipped_df = with_bounds.withColumn("_clipped", F.when(F.col(value).isNotNull(), clipped))
     moments = clipped_df.groupBy(*group).agg(
@@ -100,7 +107,7 @@ def winsorized_zscores(df: DataFrame, value: str, group: Sequence[str], id_col:
     scored = clipped_df.join(moments, group, "left")
     ok = (F.col("_cn") >= 2) & (F.col("_sd") > 0)
     z = F.when(ok, (F.col("_clipped") - F.col("_mean")) / F.col("_sd"))
-    return scored.select(*df.columns, z.alias(out))
+    return scored.select(*columns, z.alias(out))
 
 
 def factor_scores(signals: DataFrame, names: Sequence[str], clip: float = 0.01,
