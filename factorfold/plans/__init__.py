@@ -3,6 +3,7 @@
 from factorfold.plans.books import portfolio_returns, portfolio_turnover
 from factorfold.plans.factors import (
     book_to_market_quintile_returns,
+    factor_spread_alphas,
     factor_spread_performance,
     momentum_long_short,
 )
@@ -41,6 +42,7 @@ __all__ = [
     "book_to_market_quintile_returns",    "composite_factor_scores",
     "daily_bars",
     "factor_premia",
+    "factor_spread_alphas",
     "factor_spread_performance",
     "filled_monthly_closes",
     "fund_drawdowns",

@@ -9,8 +9,10 @@ from factorfold.functions.time import month_end_instant
 from factorfold.operators.performance import performance_summary
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import holding_returns, long_short, quantile_portfolios
+from factorfold.operators.regression import market_beta
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.plans import panels
+from factorfold.plans.market_data import market_month_returns
 from factorfold.plans.momentum import momentum_quintile_returns
 from factorfold.session import materialize
 from factorfold.sources.tables import read_table
@@ -66,20 +68,17 @@ def momentum_long_short(spark: SparkSession, root: str) -> DataFrame:
     return long_short(momentum_quintile_returns(spark, root), 5, 1)
 
 
-def factor_spread_performance(spark: SparkSession, root: str, n: int = 5,
-                              periods_per_year: int = 12) -> DataFrame:
-    """Performance of the top-minus-bottom quintile spread of three classic factors.
+def factor_spreads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """``strategy, period, spread``: top-minus-bottom quintile returns of three factors.
 
     Strategies: ``momentum_12_1`` (sorted on 12-1 momentum of monthly VWAP),
     ``value_signal`` (the vendor value signal) and ``book_to_market``
     (point-in-time accounts).  Each month the quintile-``n`` portfolio's
-    next-month return minus quintile 1's is one observation of the spread;
-    the summary is :func:`performance_summary` over those months.
+    next-month return minus quintile 1's is one observation, labelled with
+    the month it is earned in.
 
     All three sorts share one monthly panel, materialized once, so the
-    prints are read and de-duplicated a single time for the whole job.
-
-    Output: ``strategy, n_months, ann_return, ann_vol, sharpe, max_drawdown``.
+    prints are read and de-duplicated a single time for all of them.
     """
     bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
     panel = materialize(momentum(period_returns(bars, "vwap"), "vwap"))
@@ -99,5 +98,30 @@ def factor_spread_performance(spark: SparkSession, root: str, n: int = 5,
         labelled = long_short(series, n, 1).select(
             F.lit(name).alias("strategy"), "period", "spread")
         spreads = labelled if spreads is None else spreads.unionByName(labelled)
-    return performance_summary(spreads, "strategy", "period", "spread", periods_per_year,
-                               count_name="n_months")
+    return spreads
+
+
+def factor_spread_performance(spark: SparkSession, root: str, n: int = 5,
+                              periods_per_year: int = 12) -> DataFrame:
+    """Performance of the top-minus-bottom quintile spread of three classic factors.
+
+    The spreads are those of :func:`factor_spreads`; the summary is
+    :func:`performance_summary` over each strategy's months.
+
+    Output: ``strategy, n_months, ann_return, ann_vol, sharpe, max_drawdown``.
+    """
+    return performance_summary(factor_spreads(spark, root, n), "strategy", "period", "spread",
+                               periods_per_year, count_name="n_months")
+
+
+def factor_spread_alphas(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Alpha, beta and R-squared of each factor spread on the broad market's monthly return.
+
+    A spread that earns a positive alpha is a premium the market's own
+    movement does not explain.  Months where both the spread and the
+    market return exist count.
+
+    Output: ``strategy, n_obs, alpha, beta, r2``.
+    """
+    spreads = factor_spreads(spark, root, n).withColumnRenamed("spread", "ret")
+    return market_beta(spreads, market_month_returns(spark, root), by="strategy")

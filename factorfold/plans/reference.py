@@ -42,6 +42,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "fund_information_ratios": ("fund_id",),
     "print_quality": ("asset_id", "period"),
     "factor_spread_performance": ("strategy",),
+    "factor_spread_alphas": ("strategy",),
 }
 
 
