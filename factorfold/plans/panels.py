@@ -1,4 +1,4 @@
-"""Derived panels shared by the jobs: monthly prices, returns and holdings.
+"""Derived panels shared by the jobs: monthly bars, prices, returns, trading months, signals.
 
 Each function reads only the columns it needs from the given tables
 folder, so Parquet scans prune columns and push filters down.
@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorfold.functions.time import instant_month_period
 from factorfold.operators.bars import last_prices, monthly_vwap_of_feed, price_bars
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.sources.clean import counted_prints, latest_signals, valid_prints
 from factorfold.sources.tables import read_table
-from factorfold.functions.time import instant_month_period
 
 # The vendor signals a composite score combines, in the order they are reported.
 FACTOR_SIGNALS = ("value", "quality", "growth", "low_risk", "sentiment")
 
 
 def trades(spark: SparkSession, root: str) -> DataFrame:
+    """The tick prints as delivered, with their declared schema."""
     return read_table(spark, root, "trades")
 
 
