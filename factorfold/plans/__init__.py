@@ -6,6 +6,7 @@ from factorfold.plans.factors import (
     factor_spread_alphas,
     factor_spread_performance,
     momentum_long_short,
+    profitability_quintile_returns,
 )
 from factorfold.plans.funds import (
     fund_drawdowns,
@@ -61,6 +62,7 @@ __all__ = [
     "portfolio_returns",
     "portfolio_turnover",
     "print_quality",
+    "profitability_quintile_returns",
     "rolling_return_stats",
     "sector_neutral_scores",
     "top_value_screen",

@@ -18,24 +18,33 @@ from factorfold.session import materialize
 from factorfold.sources.tables import read_table
 
 
-def with_book_to_market(spark: SparkSession, root: str, rows: DataFrame,
-                        max_age: str = "365 days") -> DataFrame:
-    """Adds ``book_to_market`` to monthly rows carrying ``asset_id, period, close``.
-
-    Uses the latest accounts published before the month ends and at most
-    `max_age` old, as :func:`point_in_time_book_to_market` does.
+def with_accounts(spark: SparkSession, root: str, rows: DataFrame, fields: list[str],
+                  max_age: str = "365 days") -> DataFrame:
+    """Adds account `fields` to monthly rows carrying ``asset_id, period``.
+
+    The accounts are the asset's latest publication before the month ends
+    and at most `max_age` old (ties on publication time go to the later
+    quarter, then the larger report id), as
+    :func:`point_in_time_book_to_market` uses them.
     """
     rows = rows.withColumn("_month_end", month_end_instant(F.col("period")))
     facts = read_table(spark, root, "fundamentals").select(
-        "asset_id", "known_at", "report_id", "fiscal_end", "book_equity", "shares_out")
+        "asset_id", "known_at", "report_id", "fiscal_end", *fields)
     joined = point_in_time_join(
         rows, facts, by="asset_id", left_time="_month_end", fact_time="known_at",
-        fact_columns=["book_equity", "shares_out"], tie_break=["fiscal_end", "report_id"],
+        fact_columns=list(fields), tie_break=["fiscal_end", "report_id"],
         tolerance=max_age, strict=True)
+    keep = [c for c in rows.columns if c != "_month_end"]
+    return joined.select(*keep, *fields)
+
+
+def with_book_to_market(spark: SparkSession, root: str, rows: DataFrame,
+                        max_age: str = "365 days") -> DataFrame:
+    """Adds ``book_to_market`` to monthly rows carrying ``asset_id, period, close``."""
+    joined = with_accounts(spark, root, rows, ["book_equity", "shares_out"], max_age)
     b2m = F.when(F.col("shares_out") > 0,
                  F.try_divide(F.col("book_equity"), F.col("close") * F.col("shares_out")))
-    keep = [c for c in rows.columns if c != "_month_end"]
-    return joined.select(*keep, b2m.alias("book_to_market"))
+    return joined.select(*rows.columns, b2m.alias("book_to_market"))
 
 
 def book_to_market_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +67,25 @@ def book_to_market_quintile_returns(spark: SparkSession, root: str, n: int = 5)
     return holding_returns(holdings, None, weight=None)
 
 
+def profitability_quintile_returns(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Next-month returns of five equal-weighted portfolios sorted on return on equity.
+
+    Return on equity is the latest known quarter's net income over its
+    book equity (null unless the equity is positive), from the accounts
+    published before the month ends and at most 365 days old.  Assets with
+    a monthly VWAP and a return on equity are sorted ascending (rounded to
+    9 decimals, ties by asset id), so bucket 5 holds the most profitable.
+    The return is the mean next-month VWAP return of the priced holdings,
+    labelled with the month it is earned in.
+    """
+    panel = with_accounts(spark, root, panels.monthly_return_panel(spark, root),
+                          ["net_income", "book_equity"])
+    roe = F.when(F.col("book_equity") > 0,
+                 F.try_divide(F.col("net_income"), F.col("book_equity")))
+    holdings = quantile_portfolios(panel.withColumn("roe", roe), "roe", n, carry=["fwd_ret"])
+    return holding_returns(holdings, None, weight=None)
+
+
 def momentum_long_short(spark: SparkSession, root: str) -> DataFrame:
     """Monthly return of the winners' quintile minus the losers' (5 minus 1).
 

@@ -43,6 +43,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "print_quality": ("asset_id", "period"),
     "factor_spread_performance": ("strategy",),
     "factor_spread_alphas": ("strategy",),
+    "profitability_quintile_returns": ("portfolio_id", "period"),
 }
 
 
