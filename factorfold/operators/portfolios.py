@@ -1,4 +1,4 @@
-"""Portfolio formation, holding returns and turnover.
+"""Portfolio formation, holding returns, turnover and long-short spreads.
 
 Portfolios are long tables ``portfolio_id, period, asset_id, weight``.
 Formation ranks assets per period with :func:`group_rank`, so a large
