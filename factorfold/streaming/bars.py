@@ -158,7 +158,12 @@ def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5
     trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
     prints = on_time_prints(trades, lateness)
     if last_end is not None:
-        prints = prints.where(F.window("ts", duration)["end"] > F.lit(last_end))
+        # A window ending after last_end starts after last_end - duration, so
+        # its prints pass the plain time bound, which Parquet statistics use
+        # to skip the history; the window test then keeps exactly those windows.
+        since = F.lit(last_end) - F.expr(f"INTERVAL {duration}")
+        prints = prints.where((F.col("ts") > since)
+                              & (F.window("ts", duration)["end"] > F.lit(last_end)))
     return written.unionByName(windowed_bars(prints, duration, lateness))
 
 
