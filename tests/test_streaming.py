@@ -118,3 +118,18 @@ def test_stream_accepts_a_streaming_dataframe(spark, tables_root):
     result = final_bars(spark, source, job).toPandas()
     want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.001")
     assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+def test_flush_reads_only_the_end_of_the_feed(spark, tables_root):
+    scratch = Path(tempfile.mkdtemp(prefix="bars-flush-"))
+    job = BarJob(output=str(scratch / "bars"), checkpoint=str(scratch / "checkpoint"))
+    source = str(tables_root / "sf0.001" / "trades.parquet")
+    start_bar_stream(spark, source, job, state_partitions=2).awaitTermination()
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4000")
+    try:
+        plan = final_bars(spark, source, job)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "GreaterThan(ts," in plan
