@@ -8,8 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorfold.llm.bpe import decode, encode
 from factorfold.llm.common import id_share, read_table
 from factorfold.llm.exact_dedup import exact_duplicates
+from factorfold.llm.language import language
+from factorfold.llm.language import train as train_languages
+from factorfold.llm.licences import licences
+from factorfold.llm.licences import train as train_licences
+from factorfold.llm.neighbours import nearest
 from factorfold.llm.packing import pack
 from factorfold.llm.quality import quality_score, train
 from factorfold.llm.secret_scan import secret_spans
@@ -62,3 +68,35 @@ def document_shards(spark: SparkSession, tables: str, shards: int = 16) -> DataF
     return assign_shards(rows, shards).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id, by inner product."""
+    vectors = read_table(spark, tables, "embeddings").withColumnRenamed("embedding", "vector")
+    return nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count and checksum of each document, and the checksum of its text decoded again."""
+    return decode(encode(read_table(spark, tables, "documents"))).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Main language of each document, learned without the quarter of ids held out."""
+    docs = read_table(spark, tables, "documents")
+    held_out = id_share("doc_id", 4) == 2
+    found = language("text", train_languages(docs.filter(~held_out)))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence families that each document names; an empty list where it names none."""
+    docs = read_table(spark, tables, "documents")
+    found = licences(docs, train_licences(docs)).select("doc_id", "family")
+    return (found.union(docs.select("doc_id", F.lit(None).cast("string"))).groupBy("doc_id")
+            .agg(F.array_sort(F.collect_set("family")).alias("families"),
+                 F.count("family").alias("n_notices")))
