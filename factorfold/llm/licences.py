@@ -2,10 +2,9 @@
 
 The words that a paragraph shares with licence notices, and pairs of them in a row, feed
 a sparse multinomial logistic regression.  It learns the families from the templates
-below and "no licence" from paragraphs of the corpus.  A paragraph
-counts as a licence when its probability is above what paragraphs without one reach; it is
-then given a family only if it holds most words of one of that family's templates, and is
-"unknown" otherwise.
+below and "no licence" from paragraphs of the corpus.  A paragraph counts as a licence when
+its probability is above what paragraphs without one reach; it is then given a family only
+if it holds most words of one of that family's templates, and is "unknown" otherwise.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorfold.llm.common import sample_texts
 from factorfold.session import materialize
 
 #: Customary notices of each family.
@@ -99,9 +99,9 @@ class LicenceModel:
 def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
     """Fit the classifier to the templates and to paragraphs of some of `docs`.
 
-    Paragraphs without a word of licensing come from `background` documents, drawn by a
-    hash of their id: half are learned from, and the greatest probability that any of the other half reaches, but at
-    least one half, is the threshold.
+    Paragraphs without a word of licensing come from at most `background` different texts:
+    half are learned from, and the greatest probability that any of the other half
+    reaches, but at least one half, is the threshold.
     """
     classes = (NONE, *TEMPLATES)
     spark = docs.sparkSession
@@ -110,7 +110,7 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
         "label double, line string").select("label", words("line").alias("words"))
     cues = F.array(*map(F.lit, ("license", "licensed", "licence", "copyright", "rights", "reserved",
                                 "permission", "redistribution", "gnu", "mozilla")))
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background)
+    some = sample_texts(docs, background)
     plain = materialize(paragraphs(some).filter(~F.arrays_overlap("words", cues)).select("words"))
     half = F.pmod(F.xxhash64("words"), F.lit(2))
     learned = notices.union(plain.filter(half == 0).select(F.lit(0.0), "words"))

@@ -187,12 +187,14 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
     At most `most` labelled documents, chosen by a hash of their id, are used;
     lines become features where the texts lie, and only those reach the
-    Spark driver.  Rows with a null quality or id are left out.
+    Spark driver.  Rows with a null quality or id are left out, and an id that several
+    documents have counts once.
     """
     chosen = F.broadcast(labels.filter("quality is not null and doc_id is not null")
                          .select("doc_id", "quality").distinct()
                          .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+            .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
             .mapInPandas(_packed, "quality int, lengths binary, own binary").collect())
     if not rows:
         return fit(*[np.empty(0)] * 3, np.empty(0))
