@@ -25,13 +25,18 @@ def splitters(rows: DataFrame, key: str, size: str, sample: int = SAMPLE,
               ranges: int = RANGES) -> list[int]:
     """At most `ranges - 1` boundaries that cut `key` into ranges of similar total `size`.
 
-    The `sample` rows with the smallest -ln(u) / size, where u is uniform, are a
-    draw without replacement in proportion to size.  u comes from a hash of the
-    row, so the same rows always give the same boundaries.
+    A row is drawn when -ln(u) / size, where u is uniform, is below a bar that lets about
+    `sample` rows through, so large rows are drawn more often and no task or driver
+    gathers more than the sample.  u comes from a hash of the row, so the same rows
+    always give the same boundaries.
     """
+    total = rows.agg(F.sum(F.col(size).cast("double"))).first()[0]
+    if not total:
+        return []
     u = (F.pmod(F.xxhash64(key, "id", F.lit("draw")), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    drawn = (rows.filter(F.col(size) > 0).select(key, (-F.log(u) / F.col(size)).alias("_race"))
-             .orderBy("_race", key).limit(sample).collect())
+    drawn = (rows.filter((F.col(size) > 0) & F.col(key).isNotNull())
+             .select(key, (-F.log(u) / F.col(size)).alias("_race"))
+             .filter(F.col("_race") < sample / total).distinct().collect())
     keys = sorted(r[0] for r in drawn)
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)} if keys else ())
 
