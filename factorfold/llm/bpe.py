@@ -22,7 +22,9 @@ from factorfold.llm.vocabulary import WORDS, parse, vocabulary_file
 
 #: Words of more bytes merge one pair at a time, since each of their rounds would pass over all of them.
 LONG_WORD = 1000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
+#: Bytes of text or ids that are worked on at once.
+SLICE = 1_000_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -163,7 +165,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for i, j in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+            for i, j in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), SLICE):
                 ids, counts = codec(content).encode([t or "" for t in texts[i:j].to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), j - i, [
@@ -181,7 +183,7 @@ def decode(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = batch.column("token_ids")
-            for i, j in slices(pc.fill_null(pc.binary_length(packed), 0).to_pylist()):
+            for i, j in slices(pc.fill_null(pc.binary_length(packed), 0).to_pylist(), SLICE):
                 parts = [b or b"" for b in packed[i:j].to_pylist()]
                 found = codec(content).decode(np.frombuffer(b"".join(parts), "<u4"),
                                               np.array([len(b) // 4 for b in parts], np.int64))
