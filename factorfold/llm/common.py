@@ -27,14 +27,9 @@ def id_share(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
-def sample_texts(docs: DataFrame, most: int) -> DataFrame:
-    """doc_id and text of at most `most` rows of `docs`, drawn by a hash of both.
-
-    Only hashes are compared across the table; repeated rows count once.
-    """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_draw"))
-    last = rows.select("_draw").distinct().orderBy("_draw").limit(most).agg(F.max("_draw")).first()[0]
-    return rows.filter(F.col("_draw") <= F.lit(last)).dropDuplicates(["_draw"]).drop("_draw")
+def drawn(share: float, *columns: str) -> Column:
+    """Whether a row is among a `share` (0 to 1) of all rows, by a hash of `columns`."""
+    return F.pmod(F.xxhash64(*columns, F.lit("drawn")), F.lit(1 << 52)) < int(min(share, 1) * (1 << 52))
 
 
 def slices(sizes: list[int], most: int = 4_000_000) -> Iterator[tuple[int, int]]:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorfold.llm.common import sample_texts
+from factorfold.llm.common import drawn
 from factorfold.session import materialize
 
 #: Customary notices of each family.
@@ -99,7 +99,7 @@ class LicenceModel:
 def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
     """Fit the classifier to the templates and to paragraphs of some of `docs`.
 
-    Paragraphs without a word of licensing come from at most `background` different texts:
+    Paragraphs without a word of licensing come from about `background` documents, or all if there are fewer:
     half are learned from, and the greatest probability that any of the other half
     reaches, but at least one half, is the threshold.
     """
@@ -110,14 +110,15 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
         "label double, line string").select("label", words("line").alias("words"))
     cues = F.array(*map(F.lit, ("license", "licensed", "licence", "copyright", "rights", "reserved",
                                 "permission", "redistribution", "gnu", "mozilla")))
-    some = sample_texts(docs, background)
+    share = background / max(docs.count(), 1)
+    some = docs.select("doc_id", "text").filter(drawn(share, "doc_id", "text")).distinct()
     plain = materialize(paragraphs(some).filter(~F.arrays_overlap("words", cues)).select("words"))
     half = F.pmod(F.xxhash64("words"), F.lit(2))
     learned = notices.union(plain.filter(half == 0).select(F.lit(0.0), "words"))
     counted = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    share = F.when(F.col("label") > 0, F.lit(20.0)).otherwise(F.lit(1.0))
+    weight = F.when(F.col("label") > 0, F.lit(20.0)).otherwise(F.lit(1.0))
     rows = counted.transform(materialize(learned.withColumn("_grams", _grams("words"))
-                                         .withColumn("weight", share)))
+                                         .withColumn("weight", weight)))
     fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40,
                                 weightCol="weight").fit(rows)
     model = LicenceModel(PipelineModel([counted, fitted]), classes, 0.5)

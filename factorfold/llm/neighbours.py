@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorfold.llm.common import drawn
+
 DIMENSIONS = 8
 CERTAINTY = 0.98
 LEAF = 64
@@ -113,7 +115,7 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 def _pilot(ids: np.ndarray, vectors: np.ndarray, k: int):
     """First hits of each query among a few vectors, all compared, as a floor for the search."""
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in batches if len(ids) else ():
             for at in range(0, len(batch), 256):
                 own, query = batch["vec_id"].to_numpy()[at:at + 256], _matrix(
                     batch["vector"].iloc[at:at + 256])
@@ -159,8 +161,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tree_rows: int = TREE
     `vectors` has vec_id and vector; rows for which `asks` holds are the queries, and
     all rows are candidates.  Vectors that are null, zero or not finite take no part, and
     only vectors of one length are compared.  Every tree of about `tree_rows` vectors meets every
-    block of about `query_rows` queries, so no task grows with the table.  A pilot of at
-    most `pilot_rows` vectors, the only rows sent to the Spark driver, gives each query a floor
+    block of about `query_rows` queries, so no task grows with the table.  A pilot of
+    about `pilot_rows` vectors, the only rows sent to the Spark driver, gives each query a floor
     that its search has to beat.  Returns query_id, rank (from 1), vec_id and score, in
     double precision; ties go to the smaller vec_id, and repeated ids count once.
     """
@@ -171,7 +173,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tree_rows: int = TREE
     for length, total, asking in rows.groupBy("length").agg(
             F.count("*"), F.count_if("asks")).collect():
         same = rows.filter(F.col("length") == length)
-        pilot = same.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pilot_rows).collect()
+        pilot = (same.filter(drawn(pilot_rows / total, "vec_id")).select("vec_id", "vector")
+                 .dropDuplicates(["vec_id"]).collect())
         first = same.filter("asks").select("vec_id", "vector").mapInPandas(
             _pilot(np.array([r.vec_id for r in pilot]), np.array([r.vector for r in pilot]), k), HIT)
         floors = first.groupBy("query_id").agg(

@@ -170,24 +170,27 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", scope: int = SCOPE)
              .withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0)))
              .groupBy("row", "doc_id", "digest")
              .agg(F.array_sort(F.collect_list(F.struct("start", "clear", "end"))).alias("spans"))
-             .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-             .agg(F.any_value("spans").alias("_spans")))
-    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+             .groupBy(F.col("doc_id").alias("id"), "digest")
+             .agg(F.any_value("spans").alias("spans")))
+    text = F.col("doc.text")
 
     def cut(start: Column, end: Column) -> Column:
         first = F.floor(start / CHUNK).cast("int")
-        part = F.slice("_chunks", first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+        part = F.slice("chunks", first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
         return F.substring(F.array_join(part, ""), (start % CHUNK + 1).cast("int"),
                            (end - start).cast("int"))
 
-    pieces = F.transform("_spans", lambda s: F.when(
+    pieces = F.transform("spans", lambda s: F.when(
         s["start"] >= s["clear"], F.concat(cut(s["clear"], s["start"]), F.lit(mask)))
         .otherwise(F.lit("")))
-    tail = cut(F.array_max(F.transform("_spans", lambda s: s["end"])),
-               F.length("text").cast("long"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
-    return (docs.join(spans, same, "left")
-            .withColumn("_chunks", F.when(F.col("_spans").isNotNull(), chunks))
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text"))
-                        .otherwise(F.concat(F.array_join(pieces, ""), tail)))
-            .select(*docs.columns))
+    tail = cut(F.array_max(F.transform("spans", lambda s: s["end"])), F.length(text).cast("long"))
+    masked = F.when(F.col("spans").isNull(), text).otherwise(
+        F.concat(F.array_join(pieces, ""), tail))
+    # the columns of `docs` stay in a struct, so that none can clash with a name used here
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("digest"))
+    return (rows.join(spans, same, "left")
+            .withColumn("chunks", F.when(F.col("spans").isNotNull(), F.regexp_extract_all(
+                text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))))
+            .select(*[masked.alias(c) if c == "text" else F.col("doc").getField(c).alias(c)
+                      for c in docs.columns]))
