@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorfold.llm.common import id_share, read_table
-from factorfold.llm.exact_dedup import exact_duplicates
+from factorfold.llm.exact_dedup import WHITE_SPACE, exact_duplicates
 from factorfold.llm.packing import pack
 from factorfold.llm.quality import quality_score, train
 from factorfold.llm.secret_scan import redact_secrets
@@ -20,10 +20,10 @@ from factorfold.llm.simhash import near_duplicates
 from factorfold.session import checkpoint_root
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of `docs` whose doc_id is in `ids`; a null id is an id like any other."""
-    chosen = ids.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of `docs` whose doc_id is in `chosen`; a null id is an id like any other."""
+    rows, ids = docs.select(F.struct("*").alias("doc")), chosen.select(F.col("doc_id").alias("id"))
+    return rows.join(ids, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left_semi").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,8 +33,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The longest original of each group of texts that are equal without white space."""
-    return _only(docs, exact_duplicates(docs).filter("kept"))
+    """The longest original of each group of texts that are equal without white space.
+
+    Rows that share a doc_id are told apart by their texts, and one of equal ones stays.
+    """
+    found = exact_duplicates(docs)
+    times = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    bare = F.translate(F.coalesce("doc.text", F.lit("")), WHITE_SPACE, "")
+    again = (_only(docs, times.filter("kept and rows > 1")).select(F.struct("*").alias("doc"))
+             .groupBy(F.col("doc.doc_id").alias("id"), F.sha2(bare, 256).alias("digest"))
+             .agg(F.max_by("doc", F.coalesce(F.length("doc.text"), F.lit(0))).alias("doc")))
+    stays = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    return _only(docs, times.filter("kept and rows = 1")).unionByName(
+        again.join(found.filter("kept"), stays, "left_semi").select("doc.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
