@@ -39,6 +39,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """
     found = exact_duplicates(docs)
     times = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    if times.filter("rows > 1").isEmpty():
+        return _only(docs, times.filter("kept"))
     bare = F.translate(F.coalesce("doc.text", F.lit("")), WHITE_SPACE, "")
     again = (_only(docs, times.filter("kept and rows > 1")).select(F.struct("*").alias("doc"))
              .groupBy(F.col("doc.doc_id").alias("id"), F.sha2(bare, 256).alias("digest"))
