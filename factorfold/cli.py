@@ -28,7 +28,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def run(spark: SparkSession, job: str, tables: str, output: str, fmt: str = "parquet",
-        mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+        mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Compute `job` over `tables` and write it to `output`."""
     writer = jobs()[job](spark, tables).write.mode(mode).format(fmt)
     if partition_by:
@@ -45,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     go.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     go.add_argument("--output", required=True, help="where to write the result")
     go.add_argument("--format", default="parquet")
-    go.add_argument("--mode", default="overwrite")
+    go.add_argument("--mode", default="errorifexists",
+                    help="overwrite or append to an existing output; by default it is an error")
     go.add_argument("--partition-by", nargs="*", default=[])
     go.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     args = parser.parse_args(argv)

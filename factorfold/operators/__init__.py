@@ -14,6 +14,7 @@ from factorfold.operators.bars import (
     price_bars,
 )
 from factorfold.operators.calendar import align_calendar
+from factorfold.operators.liquidity import price_impact
 from factorfold.operators.performance import (
     active_return_stats,
     drawdown,
@@ -43,7 +44,8 @@ from factorfold.operators.scores import (
 )
 
 __all__ = [
-    "active_return_stats",    "BAR_COLUMNS",
+    "active_return_stats",
+    "BAR_COLUMNS",
     "align_calendar",
     "bar_aggregates",
     "cross_sectional_slopes",
@@ -65,6 +67,7 @@ __all__ = [
     "period_returns",
     "point_in_time_join",
     "price_bars",
+    "price_impact",
     "quantile_portfolios",
     "ranked_quantiles",
     "rolling_stats",

@@ -21,7 +21,8 @@ from factorfold.session import materialize
 
 def quantile_portfolios(panel: DataFrame, signal: str, n: int = 5, by: str = "asset_id",
                         period: str = "period", decimals: int | None = 9,
-                        portfolio: str = "portfolio_id", carry: Sequence[str] = ()) -> DataFrame:
+                        portfolio: str = "portfolio_id", carry: Sequence[str] = (),
+                        within: Sequence[str] = ()) -> DataFrame:
     """Equal-weighted buckets of each period's assets sorted on `signal`.
 
     Rows with a null signal are left out.  Assets are sorted ascending by
@@ -31,19 +32,22 @@ def quantile_portfolios(panel: DataFrame, signal: str, n: int = 5, by: str = "as
     makes values that differ only by floating-point noise tie, so the
     id decides between them on every engine.
 
-    Output: ``period, by, portfolio, weight`` with weight = 1 / bucket size,
+    With `within` columns (for example the name of a strategy) each of their
+    values is sorted on its own, all in one ranking.
+
+    Output: ``*within, period, by, portfolio, weight`` with weight = 1 / bucket size,
     followed by the `carry` columns of the panel (for example the return
     each holding earns next period, which then needs no join back).
     """
-    carry = list(carry)
+    carry, within = list(carry), list(within)
     key = F.round(F.col(signal), decimals) if decimals is not None else F.col(signal)
     scored = (panel.where(F.col(signal).isNotNull())
-              .select(period, by, key.alias("_key"), *carry))
-    ranked = group_rank(scored, [period], ["_key", by], rank="_rank", size="_size")
-    placed = ranked.select(period, by, "_size", *carry,
+              .select(*within, period, by, key.alias("_key"), *carry))
+    ranked = group_rank(scored, [*within, period], ["_key", by], rank="_rank", size="_size")
+    placed = ranked.select(*within, period, by, "_size", *carry,
                            ntile_bucket("_rank", "_size", n).alias(portfolio))
     bucket_n = ntile_bucket_size(portfolio, "_size", n)
-    return placed.select(period, by, portfolio, (F.lit(1.0) / bucket_n).alias("weight"),
+    return placed.select(*within, period, by, portfolio, (F.lit(1.0) / bucket_n).alias("weight"),
                          *carry)
 
 
@@ -104,13 +108,14 @@ def holding_returns(holdings: DataFrame, returns: DataFrame | None,
 
 
 def turnover(holdings: DataFrame, portfolio: str = "portfolio_id", by: str = "asset_id",
-             period: str = "period", weight: str = "weight") -> DataFrame:
+             period: str = "period", weight: str = "weight",
+             from_cash: bool = False) -> DataFrame:
     """One-way turnover between a portfolio's consecutive rebalances.
 
     ``turnover[p] = 0.5 * sum(abs(w[p] - w[prev]))`` over assets held in
     either period, an absent asset weighing 0, where ``prev`` is the
     portfolio's latest earlier period with holdings (null for its first,
-    and so is the turnover).  Rather than a full outer join of each book
+    and so is the turnover, unless `from_cash` counts the first book as bought).  Rather than a full outer join of each book
     with its predecessor, every holding adds ``+w`` to its own period and
     ``-w`` to the portfolio's next one; one aggregation per
     (portfolio, period, asset) then forms the differences.
@@ -136,9 +141,8 @@ def turnover(holdings: DataFrame, portfolio: str = "portfolio_id", by: str = "as
         (F.lit(0.5) * F.sum(F.abs("_d"))).alias("_turnover"))
     return (links.join(per_book, [portfolio, period], "left")
             .select(portfolio, period, "prev_period",
-                    F.when(F.col("prev_period").isNotNull(), F.col("_turnover"))
-                    .alias("turnover")))
-
+                    F.when(F.lit(from_cash) | F.col("prev_period").isNotNull(),
+                           F.col("_turnover")).alias("turnover")))
 
 
 def long_short(series: DataFrame, long_id: int, short_id: int, portfolio: str = "portfolio_id",

@@ -1,12 +1,13 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
-from factorfold.plans.books import portfolio_returns, portfolio_turnover
+from factorfold.plans.books import net_portfolio_returns, portfolio_returns, portfolio_turnover
 from factorfold.plans.factors import (
     book_to_market_quintile_returns,
     factor_spread_alphas,
     factor_spread_performance,
     momentum_long_short,
     profitability_quintile_returns,
+    size_value_factors,
 )
 from factorfold.plans.funds import (
     fund_drawdowns,
@@ -15,6 +16,7 @@ from factorfold.plans.funds import (
     fund_performance_summary,
 )
 from factorfold.plans.market_data import (
+    amihud_illiquidity,
     daily_bars,
     filled_monthly_closes,
     market_betas,
@@ -40,7 +42,9 @@ from factorfold.plans.signals import (
 )
 
 __all__ = [
-    "book_to_market_quintile_returns",    "composite_factor_scores",
+    "amihud_illiquidity",
+    "book_to_market_quintile_returns",
+    "composite_factor_scores",
     "daily_bars",
     "factor_premia",
     "factor_spread_alphas",
@@ -58,6 +62,7 @@ __all__ = [
     "momentum_quintile_turnover",
     "monthly_bars",
     "monthly_returns",
+    "net_portfolio_returns",
     "point_in_time_book_to_market",
     "portfolio_returns",
     "portfolio_turnover",
@@ -65,6 +70,7 @@ __all__ = [
     "profitability_quintile_returns",
     "rolling_return_stats",
     "sector_neutral_scores",
+    "size_value_factors",
     "top_value_screen",
     "value_quintile_returns",
     "value_quintiles",

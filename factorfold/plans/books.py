@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorfold.operators.portfolios import holding_returns, turnover
 from factorfold.plans import panels
+from factorfold.session import materialize
 from factorfold.sources.clean import latest_weights
 from factorfold.sources.tables import read_table
 
@@ -24,3 +26,20 @@ def portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_turnover(spark: SparkSession, root: str) -> DataFrame:
     """One-way turnover of each book between consecutive rebalances."""
     return turnover(target_holdings(spark, root))
+
+
+def net_portfolio_returns(spark: SparkSession, root: str, cost_rate: float = 0.002) -> DataFrame:
+    """Next-month return of each target book after trading costs at its rebalance.
+
+    The cost is `cost_rate` times the one-way turnover from the book before; a
+    portfolio's first book is bought from cash, so half its gross weight is turned over.
+    """
+    books = materialize(target_holdings(spark, root))
+    fwd = panels.monthly_return_panel(spark, root).select("asset_id", "period", "fwd_ret")
+    gross = holding_returns(books, fwd, weight="weight")
+    traded = turnover(books, from_cash=True).select(
+        "portfolio_id", (F.col("period") + 1).cast("long").alias("period"), "turnover")
+    cost = F.lit(cost_rate) * F.col("turnover")
+    return gross.join(traded, ["portfolio_id", "period"]).select(
+        "portfolio_id", "period", F.col("ret").alias("gross_ret"), "turnover",
+        cost.alias("cost"), (F.col("ret") - cost).alias("net_ret"))

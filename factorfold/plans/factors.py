@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorfold.functions.numeric import simple_return
 from factorfold.functions.time import month_end_instant
 from factorfold.operators.performance import performance_summary
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import holding_returns, long_short, quantile_portfolios
+from factorfold.operators.ranking import group_rank
 from factorfold.operators.regression import market_beta
-from factorfold.operators.returns import momentum, period_returns
+from factorfold.operators.returns import momentum, period_returns, value_at_offset
 from factorfold.plans import panels
-from factorfold.plans.market_data import market_month_returns
+from factorfold.plans.market_data import market_month_returns, point_in_time_book_to_market
 from factorfold.plans.momentum import momentum_quintile_returns
 from factorfold.session import materialize
 from factorfold.sources.tables import read_table
@@ -105,28 +109,72 @@ def factor_spreads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     next-month return minus quintile 1's is one observation, labelled with
     the month it is earned in.
 
-    All three sorts share one monthly panel, materialized once, so the
-    prints are read and de-duplicated a single time for all of them.
+    All three sorts share one monthly panel, materialized once, and one
+    ranking, so the prints are read and de-duplicated a single time.
     """
     bars = panels.monthly_bars_panel(spark, root).select("asset_id", "period", "close", "vwap")
     panel = materialize(momentum(period_returns(bars, "vwap"), "vwap"))
     fwd = panel.select("asset_id", "period", "fwd_ret")
-
-    mom = holding_returns(quantile_portfolios(panel, "momentum", n, carry=["fwd_ret"]),
-                          None, weight=None)
-    value_signal = panels.signal_panel(spark, root, ["value"])
-    val = holding_returns(quantile_portfolios(value_signal, "value", n), fwd, weight=None)
-    b2m_panel = with_book_to_market(spark, root, panel.select("asset_id", "period", "close",
-                                                              "fwd_ret"))
-    b2m = holding_returns(quantile_portfolios(b2m_panel, "book_to_market", n, carry=["fwd_ret"]),
-                          None, weight=None)
-
-    spreads = None
-    for name, series in (("momentum_12_1", mom), ("value_signal", val), ("book_to_market", b2m)):
-        labelled = long_short(series, n, 1).select(
-            F.lit(name).alias("strategy"), "period", "spread")
-        spreads = labelled if spreads is None else spreads.unionByName(labelled)
-    return spreads
+    keyed = {
+        "momentum_12_1": panel.withColumnRenamed("momentum", "key"),
+        "value_signal": (panels.signal_panel(spark, root, ["value"])
+                         .join(fwd, ["asset_id", "period"], "left")
+                         .withColumnRenamed("value", "key")),
+        "book_to_market": with_book_to_market(
+            spark, root, panel.select("asset_id", "period", "close", "fwd_ret"))
+        .withColumnRenamed("book_to_market", "key"),
+    }
+    sorts = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("strategy"), "period", "asset_id", "key", "fwd_ret")
+        for name, rows in keyed.items()])
+    holdings = quantile_portfolios(sorts, "key", n, carry=["fwd_ret"], within=["strategy"])
+    leg = lambda k: F.avg(F.when(F.col("portfolio_id") == k, F.col("fwd_ret")))
+    return (holdings.groupBy("strategy", "period").agg((leg(n) - leg(1)).alias("spread"))
+            .where("spread is not null")
+            .select("strategy", (F.col("period") + 1).cast("long").alias("period"), "spread"))
+
+
+def size_value_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Small-minus-big and high-minus-low returns per currency and month (Fama and French, 1993).
+
+    Each month's assets with a positive market value and book-to-market are cut at the
+    median market value and at the 30% and 70% points of book-to-market.  The six
+    portfolios are weighted by market value and earn the next month's close-to-close
+    return; a factor is null if a portfolio it needs has none.  Currencies are sorted
+    apart, since market values in different ones do not compare.
+    """
+    currency = read_table(spark, root, "assets").select("asset_id", "currency")
+    accounts = point_in_time_book_to_market(spark, root)
+    panel = accounts.select(
+        "asset_id", "period", "book_to_market",
+        (F.col("close") * F.col("shares_out")).alias("size"),
+        simple_return(value_at_offset("close", 1), F.col("close")).alias("fwd"))
+    sorted_on = panel.where("size > 0 and book_to_market > 0").join(currency, "asset_id")
+    for key in ("size", "book_to_market"):
+        sorted_on = group_rank(sorted_on, ["currency", "period"], [key, "asset_id"],
+                               rank=f"{key}_rank", size="n").drop(*["n"] * (key == "size"))
+    by_value = F.col("book_to_market_rank") * 10
+    cells = {(size, value): is_size & is_value
+             for size, is_size in (("small", F.col("size_rank") * 2 <= F.col("n") + 1),
+                                   ("big", F.col("size_rank") * 2 > F.col("n") + 1))
+             for value, is_value in (("low", by_value <= F.col("n") * 3),
+                                     ("middle", (by_value > F.col("n") * 3)
+                                      & (by_value <= F.col("n") * 7)),
+                                     ("high", by_value > F.col("n") * 7))}
+    earned = {cell: F.try_divide(
+        F.sum(F.when(chosen, F.col("size") * F.col("fwd"))),
+        F.sum(F.when(chosen & F.col("fwd").isNotNull(), F.col("size"))))
+        for cell, chosen in cells.items()}
+
+    def mean(side: str) -> Column:
+        legs = [ret for cell, ret in earned.items() if side in cell
+                and (side in ("small", "big") or "middle" not in cell)]
+        return reduce(Column.__add__, legs) / len(legs)
+
+    return (sorted_on.groupBy("currency", "period")
+            .agg((mean("small") - mean("big")).alias("smb"), (mean("high") - mean("low")).alias("hml"),
+                 F.count(F.lit(1)).alias("n_assets"), F.count("fwd").alias("n_priced"))
+            .where("n_priced > 0").withColumn("period", (F.col("period") + 1).cast("long")))
 
 
 def factor_spread_performance(spark: SparkSession, root: str, n: int = 5,

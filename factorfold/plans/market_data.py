@@ -9,6 +9,7 @@ from factorfold.functions.numeric import simple_return
 from factorfold.functions.time import month_end_instant
 from factorfold.operators.bars import price_bars
 from factorfold.operators.calendar import align_calendar
+from factorfold.operators.liquidity import price_impact
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.regression import market_beta
 from factorfold.operators.returns import value_at_offset
@@ -23,6 +24,11 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return price_bars(counted_prints(panels.trades(spark, root)), "day")
 
 
+def amihud_illiquidity(spark: SparkSession, root: str) -> DataFrame:
+    """Price impact per asset and month: mean absolute daily return per million traded."""
+    return price_impact(daily_bars(spark, root).select("asset_id", "day", "close", "notional"))
+
+
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Monthly OHLC, volume, notional and VWAP bars per asset."""
     return panels.monthly_bars_panel(spark, root)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorfold.functions.time import instant_month_period, utc_date
-from factorfold.operators.ranking import group_rank
-from factorfold.operators.scores import ranked_quantiles
 from factorfold.plans import panels
 
 
@@ -23,10 +21,9 @@ def print_quality(spark: SparkSession, root: str, lateness: str = "10 minutes",
       below its inverse times, the median valid price of the asset's UTC
       day (the exact median, interpolated between the two middle prices).
 
-    Prints are ranked by price within (asset, day, validity) with
-    :func:`group_rank`, which both yields the medians and carries every
-    print's flags, so the prints are shuffled once for copies and once for
-    the ranking, and a busy asset-day never sits in one task.
+    Only the removal of copies shuffles single prints.  They are then counted per
+    price, of which even a busy asset has few in a day, and running counts over a
+    day's prices give the median.
     """
     trades = panels.trades(spark, root).select(
         "trade_id", "asset_id", "ts", "seq", "price", "qty", "recv_ts")
@@ -35,25 +32,22 @@ def print_quality(spark: SparkSession, root: str, lateness: str = "10 minutes",
         F.max("qty").alias("qty"), F.max("recv_ts").alias("recv_ts"))
     valid = F.coalesce((F.col("price") > 0) & (F.col("qty") > 0), F.lit(False))
     late = F.col("recv_ts") > F.col("ts") + F.expr(f"INTERVAL {lateness}")
-    flagged = prints.select(
-        "asset_id", "trade_id", "price", "copies",
-        utc_date("ts").alias("day"), instant_month_period("ts").alias("period"),
-        valid.alias("valid"), (valid & late).alias("late"))
-    ranked = group_rank(flagged, ["asset_id", "day", "valid"], ["price", "trade_id"],
-                        rank="_rank", size="_n")
-    medians = ranked_quantiles(ranked.where("valid"), "price", ["asset_id", "day"], [0.5],
-                               rank="_rank", size="_n")
-    median = F.col("q_0")
-    outlier = F.col("valid") & ((F.col("price") > F.lit(outlier_factor) * median)
-                                | (F.col("price") < median / F.lit(outlier_factor)))
-    checked = ranked.join(medians.select("asset_id", "day", "q_0"), ["asset_id", "day"], "left")
-    counts = checked.groupBy("asset_id", "period").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_prints"),
-        F.count(F.when(~F.col("valid"), 1)).alias("n_invalid"),
-        F.count(F.when(F.col("late"), 1)).alias("n_late"),
-        F.count(F.when(outlier, 1)).alias("n_outliers"))
-    return counts.select(
-        "asset_id", "period", F.col("n_rows").cast("long").alias("n_rows"), "n_prints",
-        (F.col("n_rows") - F.col("n_prints")).cast("long").alias("n_copies"),
-        "n_invalid", "n_late", "n_outliers")
+    prices = prints.groupBy(
+        "asset_id", utc_date("ts").alias("day"), instant_month_period("ts").alias("period"),
+        F.when(valid, F.col("price")).alias("price")).agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("prints"),
+        F.count_if(valid).alias("valid"), F.count_if(valid & late).alias("late"))
+
+    day = Window.partitionBy("asset_id", "day")
+    so_far = day.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = prices.withColumn("up_to", F.sum("valid").over(so_far)).withColumn(
+        "n", F.sum("valid").over(day))
+    at = lambda rank: F.min(F.when(F.col("up_to") >= rank, F.col("price"))).over(day)
+    median = (at(F.floor((F.col("n") + 1) / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2
+    outlying = ((F.col("price") > F.lit(outlier_factor) * F.col("median"))
+                | (F.col("price") < F.col("median") / F.lit(outlier_factor)))
+    return counted.withColumn("median", median).groupBy("asset_id", "period").agg(
+        F.sum("rows").alias("n_rows"), F.sum("prints").alias("n_prints"),
+        (F.sum("rows") - F.sum("prints")).alias("n_copies"),
+        F.sum(F.col("prints") - F.col("valid")).alias("n_invalid"), F.sum("late").alias("n_late"),
+        F.sum(F.when(outlying, F.col("valid")).otherwise(0)).alias("n_outliers"))

@@ -44,6 +44,9 @@ KEYS: dict[str, tuple[str, ...]] = {
     "factor_spread_performance": ("strategy",),
     "factor_spread_alphas": ("strategy",),
     "profitability_quintile_returns": ("portfolio_id", "period"),
+    "net_portfolio_returns": ("portfolio_id", "period"),
+    "amihud_illiquidity": ("asset_id", "period"),
+    "size_value_factors": ("currency", "period"),
 }
 
 

@@ -47,15 +47,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str], stamp: str, value: str) -> D
     """Per `keys`, the `value` of the row with the latest `stamp`.
 
     Ties on `stamp` go to the greater non-null value; a null value that is
-    the latest stays null.  Two hash aggregations: the first collapses
-    rows delivered at the same stamp, the second picks the latest stamp
-    with ``max_by`` on fixed-width buffers.  Both combine map-side before
-    shuffling, so a key re-delivered many times still leaves each task
-    as a single row.
+    the latest stays null.  The greatest ``(stamp, value)`` says all this in one
+    aggregation, since a null compares below any value; it combines map-side,
+    so a key re-delivered many times still leaves each task as a single row.
     """
-    keys = list(keys)
-    per_stamp = df.groupBy(*keys, stamp).agg(F.max(value).alias(value))
-    return per_stamp.groupBy(*keys).agg(F.max_by(value, stamp).alias(value))
+    latest = F.max(F.struct(F.col(stamp).alias("stamp"), F.col(value).alias("value")))
+    return df.groupBy(*keys).agg(latest["value"].alias(value))
 
 
 def latest_signals(signals: DataFrame) -> DataFrame:
