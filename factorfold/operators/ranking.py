@@ -41,13 +41,15 @@ def _as_col(c: Column | str) -> Column:
 
 def group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                rank: str = "rank", size: str = "group_size",
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, part_name: str | None = None) -> DataFrame:
     """Adds `rank` (1-based position within `group` by `order`) and `size`.
 
     `order` lists sort expressions (use ``F.col(c).desc()`` for descending);
     together with `group` they must identify a row.  `num_partitions`
     sets the range partition count; by default the session's shuffle
     partition count is used and adaptive execution may coalesce it.
+    `part_name` adds a further column with the number of the row's partition: keyed on
+    it and `group`, later joins spread a large group as the sort did.
     """
     group = list(group)
     order = [_as_col(c) for c in order]
@@ -81,7 +83,8 @@ def group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str
         *[F.col(f"rows.{c}") for c in df.columns],
         (F.col("offs._before") + F.col("rows._pos") - F.col("offs._first") + 1)
         .cast("long").alias(rank),
-        F.col(f"offs.{size}").cast("long").alias(size))
+        F.col(f"offs.{size}").cast("long").alias(size),
+        *([F.col("rows._part").alias(part_name)] if part_name else []))
 
 
 def ntile_bucket(rank: Column | str, size: Column | str, n: int) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorfold.operators.ranking import group_rank
+from factorfold.session import materialize
 
 
 def _quantile_parts(q: float, size: Column) -> tuple[Column, Column, Column]:
@@ -83,31 +84,29 @@ def winsorized_zscores(df: DataFrame, value: str, group: Sequence[str], id_col:
     clipped values in the group; null for null values, groups of fewer
     than two values and groups whose clipped values do not vary.
 
-    The rows are ranked once by :func:`group_rank` (nulls last, so the
-    ranks of the values are their ranks among the values), and that one
-    checkpointed table serves the counts, the quantile picks, the clipping
-    and the moments.
+    The values are ranked once by :func:`group_rank`, and the bounds and moments of a
+    group are handed to each partition that holds some of its rows, so no group's rows
+    ever have to meet in one task.
     """
     group = list(group)
-    columns = df.columns
-    ranked = group_rank(df, group, [F.col(value).asc_nulls_last(), F.col(id_col)],
-                        rank="_rank", size="_rows")
-    counts = ranked.groupBy(*group).agg(F.count(value).alias("_n"))
-    with_n = ranked.join(counts, group, "left")
-    bounds = ranked_quantiles(with_n.where(F.col(value).isNotNull()), value, group,
-                              [lower, upper], rank="_rank", size="_n")
-    with_bounds = ranked.join(bounds.select(*group, F.col("q_0").alias("_qlo"),
-                                            F.col("q_1").alias("_qhi")), group, "left")
-    clipped = F.least(F.greatest(F.col(value), F.col("_qlo")), F.col("_qhi"))
-    clipped_df = with_bounds.withColumn("_clipped", F.when(F.col(value).isNotNull(), clipped))
-    moments = clipped_df.groupBy(*group).agg(
-        F.count("_clipped").alias("_cn"),
-        F.avg("_clipped").alias("_mean"),
-        F.stddev_samp("_clipped").alias("_sd"))
-    scored = clipped_df.join(moments, group, "left")
-    ok = (F.col("_cn") >= 2) & (F.col("_sd") > 0)
-    z = F.when(ok, (F.col("_clipped") - F.col("_mean")) / F.col("_sd"))
-    return scored.select(*columns, z.alias(out))
+    given = F.col("_given")  # nulls are ranked apart, so ranks and sizes count values only
+    ranked = materialize(group_rank(
+        df.withColumn("_given", F.col(value).isNotNull()), [*group, "_given"], [value, id_col],
+        rank="_rank", size="_n", part_name="_part")
+        .withColumn("_key", F.struct(*group)))  # structs of nulls are equal, nulls are not
+    parts = ranked.select("_part", "_key").distinct()
+
+    def with_statistics(rows: DataFrame, statistics: DataFrame) -> DataFrame:
+        return rows.join(parts.join(statistics, "_key"), ["_part", "_key"], "left")
+
+    bounds = ranked_quantiles(ranked.where(given), value, ["_key"], [lower, upper],
+                              rank="_rank", size="_n").drop("n")
+    clipped = with_statistics(ranked, bounds).withColumn(
+        "_clipped", F.when(given, F.least(F.greatest(F.col(value), F.col("q_0")), F.col("q_1"))))
+    moments = clipped.groupBy("_key").agg(F.avg("_clipped").alias("_mean"),
+                                          F.stddev_samp("_clipped").alias("_sd"))
+    z = F.when(F.col("_sd") > 0, (F.col("_clipped") - F.col("_mean")) / F.col("_sd"))
+    return with_statistics(clipped, moments).select(*df.columns, z.alias(out))
 
 
 def factor_scores(signals: DataFrame, names: Sequence[str], clip: float = 0.01,

@@ -41,11 +41,13 @@ def build_session(master: str | None = None, app_name: str = "factorfold",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, from `spark.checkpoint.dir`.
 
+    Without the setting, a folder given to ``SparkContext.setCheckpointDir`` serves.
+
     On a cluster the setting must name storage every executor can reach.
     Only a local-mode session without the setting gets a fresh temporary
     folder, which is then recorded in the session so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

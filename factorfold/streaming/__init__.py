@@ -2,7 +2,9 @@
 
 from factorfold.streaming.bars import (
     BarJob,
+    PrintsDropped,
     final_bars,
+    finish,
     on_time_prints,
     read_trade_stream,
     start_bar_stream,
@@ -12,7 +14,9 @@ from factorfold.streaming.bars import (
 
 __all__ = [
     "BarJob",
+    "PrintsDropped",
     "final_bars",
+    "finish",
     "on_time_prints",
     "read_trade_stream",
     "start_bar_stream",

@@ -23,6 +23,10 @@ no later than the current one, so the largest event time seen is at most
 millisecond the watermark therefore stays strictly below the ``ts`` of any
 print that passes the lateness rule: the watermark only decides when a
 window is final, never which prints count.
+
+Files picked up out of receipt order can break that: prints behind the
+watermark would then be missing from the bars.  Spark counts them, and
+:func:`finish` raises :class:`PrintsDropped` if there were any.
 """
 
 from __future__ import annotations
@@ -33,19 +37,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from factorfold.operators.bars import bar_aggregates
 from factorfold.session import checkpoint_root
 from factorfold.sources.tables import SCHEMAS
 
 
+#: How many of a query's latest batches keep their counts.
+KEPT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
+
+
 def read_trade_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of trades from Parquet files at `path` (a folder, or one file)."""
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of trades from Parquet files at `path` (a folder, or one file).
+
+    A batch takes no more files or bytes than given, but one file at least.
+    """
     reader = spark.readStream.schema(SCHEMAS["trades"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
         # A single file: the file source lists folders, so read the file
         # through a one-file pattern below its parent folder.
@@ -99,6 +113,7 @@ def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
                      lateness: str = "10 minutes", available_now: bool = True,
                      processing_time: str | None = None,
                      max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None,
                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the bar stream from `source` into `job.output`.
 
@@ -116,7 +131,8 @@ def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
     if isinstance(source, DataFrame):
         stream = source
     else:
-        stream = read_trade_stream(spark, source, max_files_per_trigger)
+        stream = read_trade_stream(spark, source, max_files_per_trigger,
+                                   max_bytes_per_trigger)
     bars = windowed_bars(on_time_prints(stream, lateness), duration, lateness)
     writer = (bars.writeStream.format("parquet")
               .option("path", job.output)
@@ -127,14 +143,36 @@ def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+        return _start_with(spark, writer, {})
+    return _start_with(spark, writer, {"spark.sql.shuffle.partitions": str(state_partitions)})
+
+
+def _start_with(spark: SparkSession, writer: DataStreamWriter,
+                conf: dict[str, str]) -> StreamingQuery:
+    """Start a query under settings that it keeps and the session does not."""
+    conf = {KEPT_PROGRESS: str(1_000_000), **conf}
+    previous = {key: spark.conf.get(key) for key in conf}
     try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+class PrintsDropped(RuntimeError):
+    """On-time prints came behind the watermark and are missing from the written bars."""
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until `query` ends, and raise PrintsDropped if any of its batches dropped prints."""
+    query.awaitTermination()
+    dropped = sum(state["numRowsDroppedByWatermark"]
+                  for batch in query.recentProgress for state in batch["stateOperators"])
+    if dropped:
+        raise PrintsDropped(f"{dropped} prints came behind the watermark: the feed's files were "
+                            "not picked up in receipt order")
 
 
 BAR_SCHEMA = ("asset_id long, window_start timestamp, window_end timestamp, open double, "
@@ -167,17 +205,24 @@ def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5
     return written.unionByName(windowed_bars(prints, duration, lateness))
 
 
-def streaming_bars_5min(spark: SparkSession, root: str) -> DataFrame:
+def streaming_bars_5min(spark: SparkSession, root: str, run_id: str | None = None,
+                        batch_bytes: int = 16 << 30, state_partitions: int | None = None) -> DataFrame:
     """Five-minute bars computed by the streaming job over ``root/trades.parquet``.
 
-    Runs the stream to the end of the available input in a fresh job
-    folder under the session's checkpoint root, with one state partition
-    per core of the cluster, then returns the written bars together with
-    the windows still open at the end of the feed.
+    Runs the stream to the end of the available input in batches of at most
+    `batch_bytes`, then returns the written bars together with the windows still
+    open at the end of the feed.  Under the same `run_id` a stopped run resumes
+    where it left off; without one, every run has a job folder of its own below the
+    session's checkpoint root.  If files turn out not to lie in receipt order, so that
+    prints came too late for their window, all bars are computed in batch instead.
     """
     source = f"{root.rstrip('/')}/trades.parquet"
-    job = BarJob.under(spark, "streaming_bars_5min")
-    query = start_bar_stream(spark, source, job,
-                             state_partitions=spark.sparkContext.defaultParallelism)
-    query.awaitTermination()
+    job = BarJob.under(spark, "streaming_bars_5min", run_id)
+    query = start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
+                             state_partitions=state_partitions)
+    try:
+        finish(query)
+    except PrintsDropped:
+        trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
+        return windowed_bars(on_time_prints(trades))
     return final_bars(spark, source, job)

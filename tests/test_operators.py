@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from factorfold.operators.bars import price_bars
 from factorfold.operators.calendar import align_calendar
+from factorfold.operators.liquidity import price_impact
 from factorfold.operators.performance import active_return_stats, drawdown, performance_summary
 from factorfold.operators.pit import point_in_time_join
 from factorfold.operators.portfolios import (
@@ -21,7 +23,7 @@ from factorfold.operators.portfolios import (
 from factorfold.operators.regression import factor_premium, market_beta
 from factorfold.operators.returns import momentum, period_returns
 from factorfold.operators.rolling import rolling_stats
-from factorfold.operators.scores import factor_scores
+from factorfold.operators.scores import factor_scores, winsorized_zscores
 from factorfold.sources.clean import counted_prints, keep_latest
 
 UTC = dt.timezone.utc
@@ -242,8 +244,12 @@ def test_factor_scores_need_every_signal(spark):
                                names).collect(), "asset_id")
     assert got[(6,)].score is None and got[(6,)].n_signals == 1
     assert got[(1,)].n_signals == 2
-    assert sum(got[(i,)].score for i in range(1, 6)) == pytest.approx(sum(
-        got[(i,)].score for i in range(1, 6)))
+    a, b = np.array([1.0, 2, 3, 4, 5, 100]), -np.array([1.0, 2, 3, 4, 5])
+    z = []
+    for values in (a, b):
+        clipped = np.clip(values, *np.quantile(values, [0.01, 0.99]))
+        z.append(((clipped - clipped.mean()) / clipped.std(ddof=1))[:5])
+    assert [got[(i,)].score for i in range(1, 6)] == pytest.approx((z[0] + z[1]) / 2)
 
 
 def test_active_return_stats(spark):
@@ -307,3 +313,36 @@ def test_long_short_needs_both_legs(spark):
                      5, 1).collect()
     assert [(r.period, r.long_ret, r.short_ret) for r in got] == [(1, 0.10, 0.04)]
     assert got[0].spread == pytest.approx(0.06)
+
+
+def test_zscores_of_null_values_and_null_groups(spark):
+    rows = [(g, i, v) for g in ("a", None) for i, v in enumerate([1.0, 2.0, None, 4.0, 9.0])]
+    rows += [("b", 1, None), ("c", 1, 5.0), ("d", 1, 3.0), ("d", 2, 3.0)]
+    got = {(r.g, r.i): r.z for r in winsorized_zscores(
+        spark.createDataFrame(rows, "g string, i long, v double"), "v", ["g"], "i").collect()}
+    values = np.array([1.0, 2, 4, 9])
+    clipped = np.clip(values, *np.quantile(values, [0.01, 0.99]))
+    want = dict(zip([0, 1, 3, 4], (clipped - clipped.mean()) / clipped.std(ddof=1)))
+    assert len(got) == len(rows)
+    for (g, i), z in got.items():
+        assert z == (pytest.approx(want[i]) if g in ("a", None) and i in want else None)
+
+
+def test_trading_costs_count_the_first_book_as_bought_from_cash(spark):
+    books = spark.createDataFrame(
+        [(1, 10, "A", 0.5), (1, 10, "B", 0.5), (1, 12, "B", 0.5), (1, 12, "C", 0.5)],
+        "portfolio_id long, period long, asset_id string, weight double")
+    got = {r.period: r.turnover for r in turnover(books, from_cash=True).collect()}
+    assert got == {10: 0.5, 12: 0.5}
+    assert {r.period: r.turnover for r in turnover(books).collect()} == {10: None, 12: 0.5}
+
+
+def test_price_impact_measures_returns_over_days_without_trades(spark):
+    days = spark.createDataFrame(
+        [(1, dt.date(2021, 1, 28), 10.0, 100.0), (1, dt.date(2021, 2, 3), 11.0, 1000.0),
+         (1, dt.date(2021, 2, 4), 5.5, 500.0), (2, dt.date(2021, 2, 4), 7.0, 1.0)],
+        "asset_id long, day date, close double, notional double")
+    got = {(r.asset_id, r.period % 12): (r.n_days, r.illiquidity)
+           for r in price_impact(days, scale=1.0).collect()}
+    assert got == {(1, 0): (0, None), (2, 1): (0, None),
+                   (1, 1): (2, pytest.approx((0.1 / 1000 + 0.5 / 500) / 2))}

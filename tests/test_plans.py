@@ -1,37 +1,82 @@
-"""Physical plans: each table scanned at most once, with pruned columns and pushed filters."""
+"""Physical plans: each table scanned at most once, with pruned columns and pushed filters.
+
+Jobs store intermediate results, and a stored result hides the plan that made it.  The
+plans of all stored results are therefore checked together with the last one.
+"""
 
 from __future__ import annotations
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 import factorfold.plans as plans
+from factorfold.session import materialize
+from factorfold.sources.tables import read_table
 
 # Columns a batch job may read from the prints: the feed's venue, condition
 # codes, delivered notional and receipt time are never needed.
 PRINT_COLUMNS = {"trade_id", "asset_id", "ts", "seq", "price", "qty"}
 
 
-def _scans(df) -> list[tuple[str, str]]:
-    """(columns, path) of every Parquet scan in the executed plan."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return re.findall(r"FileScan parquet \[([^\]]*)\].*?\[file:([^\]]+)\]", plan)
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def plans_of(job, spark, root: str) -> list[str]:
+    """The plans of everything that `job` stores on its way, and of its result."""
+    found, store = [], DataFrame.checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        found.append(_plan(df))
+        return store(df, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checkpoint)
+        found.append(_plan(job(spark, root)))
+    return found
+
+
+def scanned_tables(job_plans: list[str]) -> list[str]:
+    paths = re.findall(r"FileScan parquet \[[^\]]*\].*?\[file:([^\]]+)\]", "\n".join(job_plans))
+    return [path.rsplit("/", 1)[-1] for path in paths]
+
+
+@pytest.fixture(scope="module", params=plans.__all__)
+def job_plans(request, spark, tables_root):
+    return plans_of(getattr(plans, request.param), spark, str(tables_root / "sf0.001"))
 
 
-@pytest.mark.parametrize("name", plans.__all__)
-def test_each_table_is_scanned_at_most_once(spark, tables_root, name):
-    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
-    tables = [path.rsplit("/", 1)[-1] for _, path in _scans(df)]
-    assert len(tables) == len(set(tables)), f"{name} scans {tables}"
+def test_each_table_is_scanned_at_most_once(job_plans):
+    tables = scanned_tables(job_plans)
+    assert tables and len(tables) == len(set(tables))
+
+
+def test_no_job_funnels_rows_through_one_partition(job_plans):
+    assert not any("SinglePartition" in plan for plan in job_plans)
+
+
+def test_no_job_runs_python_per_row(job_plans):
+    assert not any(re.search("EvalPython|PythonUDF|InPandas|InArrow", plan) for plan in job_plans)
+
+
+def test_scans_before_a_stored_result_are_seen(spark, tables_root):
+    def twice(session, root):
+        trades = read_table(session, root, "trades")
+        return materialize(trades.groupBy("asset_id").count().join(
+            trades.groupBy("asset_id").agg(F.max("price")), "asset_id"))
+
+    assert scanned_tables(plans_of(twice, spark, str(tables_root / "sf0.001"))) == \
+        ["trades.parquet"] * 2
 
 
 @pytest.mark.parametrize("name", ["daily_bars", "monthly_bars", "monthly_returns",
                                   "momentum_12_1", "rolling_return_stats",
                                   "filled_monthly_closes"])
 def test_print_scans_read_only_needed_columns_with_pushed_filters(spark, tables_root, name):
-    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(getattr(plans, name)(spark, str(tables_root / "sf0.001")))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert len(scans) == 1
     columns = {re.sub(r"#\d+L?$", "", c.strip()) for c in scans[0].split(",")}
@@ -39,15 +84,5 @@ def test_print_scans_read_only_needed_columns_with_pushed_filters(spark, tables_
     assert "GreaterThan(price,0.0)" in plan and "GreaterThan(qty,0.0)" in plan
 
 
-@pytest.mark.parametrize("name", plans.__all__)
-def test_no_job_funnels_rows_through_one_partition(spark, tables_root, name):
-    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
-
-
-@pytest.mark.parametrize("name", plans.__all__)
-def test_no_job_runs_python_per_row(spark, tables_root, name):
-    df = getattr(plans, name)(spark, str(tables_root / "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+def test_the_feed_report_stores_nothing(spark, tables_root):
+    assert len(plans_of(plans.print_quality, spark, str(tables_root / "sf0.001"))) == 1

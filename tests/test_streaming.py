@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from factorfold.plans.reference import KEYS, sql_text
-from factorfold.streaming import BarJob, final_bars, start_bar_stream
+from factorfold.streaming import (
+    BarJob,
+    PrintsDropped,
+    final_bars,
+    finish,
+    start_bar_stream,
+    streaming_bars_5min,
+)
 from tests.compare import assert_same, duckdb_frame
 
 
@@ -133,3 +143,41 @@ def test_flush_reads_only_the_end_of_the_feed(spark, tables_root):
     finally:
         spark.conf.set(key, before)
     assert "GreaterThan(ts," in plan
+
+
+def _folder_feed(source: Path, order: list[int]) -> Path:
+    """A tables folder whose trades are files, modified in `order` of their receipt."""
+    root = Path(tempfile.mkdtemp(prefix="bars-files-"))
+    (root / "trades.parquet").mkdir()
+    for i, path in enumerate(_feed_in_chunks(source, root / "trades.parquet", len(order))):
+        os.utime(path, (1_600_000_000 + 60 * order[i],) * 2)
+    return root
+
+
+@pytest.mark.parametrize("folder, order", [("sf0.01", [0, 1, 2, 3]), ("sf0.01", [3, 2, 1, 0]),
+                                           ("odd", [0, 1, 2, 3])])
+def test_bars_are_whole_in_whatever_order_files_arrive(spark, tables_root, folder, order):
+    root = _folder_feed(tables_root / folder / "trades.parquet", order)
+    result = streaming_bars_5min(spark, str(root), batch_bytes=1, state_partitions=2).toPandas()
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / folder)
+    assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+def test_prints_behind_the_watermark_raise_an_error(spark, tables_root):
+    root = _folder_feed(tables_root / "sf0.01" / "trades.parquet", [3, 2, 1, 0])
+    job = BarJob(output=str(root / "bars"), checkpoint=str(root / "checkpoint"))
+    with pytest.raises(PrintsDropped, match="prints came behind the watermark"):
+        finish(start_bar_stream(spark, str(root / "trades.parquet"), job, state_partitions=2,
+                                max_files_per_trigger=1))
+
+
+def test_a_named_run_resumes_where_it_stopped(spark, tables_root):
+    root = _folder_feed(tables_root / "sf0.01" / "trades.parquet", [0, 1, 2])
+    last = root / "trades.parquet" / "part-002.parquet"
+    last.rename(root / "later.parquet")
+    run = uuid.uuid4().hex
+    streaming_bars_5min(spark, str(root), run_id=run, batch_bytes=1, state_partitions=2)
+    (root / "later.parquet").rename(last)
+    result = streaming_bars_5min(spark, str(root), run_id=run, state_partitions=2).toPandas()
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
+    assert_same(result, want, KEYS["streaming_bars_5min"])
