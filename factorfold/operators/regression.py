@@ -93,3 +93,44 @@ def factor_premium(panel: DataFrame, signal: str, ret: str = "fwd_ret",
     t = F.when((n >= 2) & (F.col("_sd") > 0),
                F.col("mean_slope") * F.sqrt(n.cast("double")) / F.col("_sd"))
     return stats.select(*by, n.cast("long").alias("n_periods"), "mean_slope", t.alias("t_stat"))
+
+
+def trailing_regression(rows: DataFrame, factors: Sequence[str], target: str, n: int,
+                        period: str = "period") -> DataFrame:
+    """Least-squares fits of `target` on several `factors`, one per period, over the `n` before it.
+
+    `rows` holds complete observations, each weighing the same.  Every period is reduced to
+    its sums of products first, so the overlapping spans add up small rows only, and the
+    normal equations are solved by elimination on one row per period.  Coefficients are null
+    if the observations do not determine all of them.
+
+    Output: ``period, n_train, intercept, beta_<factor>`` for periods with an observation
+    among the `n` before.
+    """
+    names = [*factors, target]
+    pairs = [(a, b) for i, a in enumerate(factors) for b in names[i:]]
+    sums = ({f"_{a}": F.col(a) for a in names}
+            | {f"_{a}_{b}": F.col(a) * F.col(b) for a, b in pairs})
+    per_period = rows.groupBy(period).agg(
+        F.count(F.lit(1)).alias("n_train"), *[F.sum(v).alias(k) for k, v in sums.items()])
+    fit = (per_period
+           .withColumn(period, F.explode(F.sequence(F.col(period) + 1, F.col(period) + n)))
+           .groupBy(period).agg(*[F.sum(c).alias(c) for c in ["n_train", *sums]]))
+    fit = fit.withColumns({
+        f"_{a}_{b}": F.col(f"_{a}_{b}") - F.col(f"_{a}") * F.col(f"_{b}") / F.col("n_train")
+        for a, b in pairs} | {f"_scale_{a}": F.col(f"_{a}_{a}") for a in factors})
+    for i, a in enumerate(factors):
+        own = F.col(f"_{a}_{a}")  # what the factors before leave unexplained
+        fit = fit.withColumn(f"_{a}_{a}", F.when(own > 1e-9 * F.col(f"_scale_{a}"), own))
+        fit = fit.withColumns({
+            f"_{b}_{c}": F.col(f"_{b}_{c}") - F.col(f"_{a}_{b}") * F.col(f"_{a}_{c}") / own
+            for b, c in pairs if b in factors[i + 1:]})
+    intercept = F.col(f"_{target}")
+    for i, a in reversed(list(enumerate(factors))):
+        rest = F.col(f"_{a}_{target}")
+        for b in factors[i + 1:]:
+            rest = rest - F.col(f"_{a}_{b}") * F.col(f"beta_{b}")
+        fit = fit.withColumn(f"beta_{a}", rest / F.col(f"_{a}_{a}"))
+        intercept = intercept - F.col(f"beta_{a}") * F.col(f"_{a}")
+    return fit.select(period, "n_train", (intercept / F.col("n_train")).alias("intercept"),
+                      *[f"beta_{a}" for a in factors])

@@ -1,6 +1,8 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
+from factorfold.plans.backtest import portfolio_backtest, portfolio_value_at_risk
 from factorfold.plans.books import net_portfolio_returns, portfolio_returns, portfolio_turnover
+from factorfold.plans.events import earnings_surprise_drift
 from factorfold.plans.factors import (
     book_to_market_quintile_returns,
     factor_spread_alphas,
@@ -35,6 +37,7 @@ from factorfold.plans.momentum import (
 from factorfold.plans.signals import (
     composite_factor_scores,
     factor_premia,
+    return_forecasts,
     sector_neutral_scores,
     top_value_screen,
     value_quintile_returns,
@@ -46,6 +49,7 @@ __all__ = [
     "book_to_market_quintile_returns",
     "composite_factor_scores",
     "daily_bars",
+    "earnings_surprise_drift",
     "factor_premia",
     "factor_spread_alphas",
     "factor_spread_performance",
@@ -64,10 +68,13 @@ __all__ = [
     "monthly_returns",
     "net_portfolio_returns",
     "point_in_time_book_to_market",
+    "portfolio_backtest",
     "portfolio_returns",
     "portfolio_turnover",
+    "portfolio_value_at_risk",
     "print_quality",
     "profitability_quintile_returns",
+    "return_forecasts",
     "rolling_return_stats",
     "sector_neutral_scores",
     "size_value_factors",

@@ -47,6 +47,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "net_portfolio_returns": ("portfolio_id", "period"),
     "amihud_illiquidity": ("asset_id", "period"),
     "size_value_factors": ("currency", "period"),
+    "portfolio_backtest": ("portfolio_id", "day"),
+    "portfolio_value_at_risk": ("portfolio_id", "period"),
+    "return_forecasts": ("asset_id", "period"),
+    "earnings_surprise_drift": ("bucket",),
 }
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorfold.operators.portfolios import holding_returns, quantile_portfolios, screen_top_k
-from factorfold.operators.regression import factor_premium
-from factorfold.operators.scores import factor_scores
+from factorfold.operators.regression import factor_premium, trailing_regression
+from factorfold.operators.scores import factor_scores, winsorized_zscores
 from factorfold.plans import panels
+from factorfold.session import materialize
 from factorfold.sources.tables import read_table
 
 # Exchanges of Korean listings (Korea Exchange main board and KOSDAQ).
@@ -64,3 +65,31 @@ def sector_neutral_scores(spark: SparkSession, root: str, clip: float = 0.01) ->
                .select("asset_id", "sector"))
     signals = panels.signal_panel(spark, root).join(sectors, "asset_id")
     return factor_scores(signals, panels.FACTOR_SIGNALS, clip, within=["sector"])
+
+
+def return_forecasts(spark: SparkSession, root: str, months: int = 36) -> DataFrame:
+    """Next-month return forecasts from the five signals, refitted monthly on the past alone.
+
+    The signals are standardized as for the composite score.  A month's linear model is fitted
+    to all asset-months of the `months` before it whose next-month return is known; forecasts
+    begin once the history is that long, and are null where it does not determine the model.
+
+    Output: ``asset_id, period, forecast, n_train, fwd_ret``.
+    """
+    names = panels.FACTOR_SIGNALS
+    z = winsorized_zscores(panels.signal_panel(spark, root), "value", ["period", "signal"], "asset_id")
+    fwd = panels.monthly_return_panel(spark, root).select("asset_id", "period", "fwd_ret")
+    rows = materialize(
+        z.groupBy("asset_id", "period")
+        .agg(*[F.max(F.when(F.col("signal") == name, F.col("z"))).alias(name) for name in names])
+        .na.drop(subset=list(names)).join(fwd, ["asset_id", "period"], "left"))
+    known = rows.where("fwd_ret is not null")
+    first = known.agg(F.min("period")).first()[0]
+    model = F.broadcast(trailing_regression(known, names, "fwd_ret", months))  # one row per month
+    forecast = F.col("intercept")
+    for name in names:
+        forecast = forecast + F.col(f"beta_{name}") * F.col(name)
+    return (rows.where(F.col("period") >= F.lit(first).cast("long") + months)
+            .join(model, "period", "left")
+            .select("asset_id", "period", forecast.alias("forecast"),
+                    F.coalesce("n_train", F.lit(0).cast("long")).alias("n_train"), "fwd_ret"))

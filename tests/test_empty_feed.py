@@ -16,6 +16,8 @@ JOBS["streaming_bars_5min"] = streaming_bars_5min
 TRADE_FREE = {"value_quintiles", "composite_factor_scores", "sector_neutral_scores",
               "portfolio_turnover", "fund_drawdowns", "fund_performance_summary",
               "fund_market_betas", "fund_information_ratios"}
+# Books without any price are held as cash, and announcements count without a reaction.
+ROWS_WITHOUT_PRICES = {"portfolio_backtest", "portfolio_value_at_risk", "earnings_surprise_drift"}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,7 @@ def no_prints_root(tmp_path_factory, tables_root):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_runs_without_prints(spark, no_prints_root, name):
     n = JOBS[name](spark, str(no_prints_root)).count()
-    if name in TRADE_FREE:
+    if name in TRADE_FREE | ROWS_WITHOUT_PRICES:
         assert n > 0
     else:
         assert n == 0
