@@ -33,6 +33,7 @@ from factorfold.operators.regression import (
     cross_sectional_slopes,
     factor_premium,
     market_beta,
+    trailing_regression,
 )
 from factorfold.operators.returns import momentum, period_returns, value_at_offset
 from factorfold.operators.rolling import rolling_stats
@@ -72,6 +73,7 @@ __all__ = [
     "ranked_quantiles",
     "rolling_stats",
     "screen_top_k",
+    "trailing_regression",
     "turnover",
     "value_at_offset",
     "winsorized_zscores",
