@@ -2,14 +2,16 @@
 
 The words that a paragraph shares with licence notices, and pairs of them in a row, feed
 a sparse multinomial logistic regression.  It learns the families from the templates
-below and "no licence" from paragraphs of the corpus.  A paragraph counts as a licence when
-its probability is above what paragraphs without one reach; it is then given a family only
-if it holds most words of one of that family's templates, and is "unknown" otherwise.
+below and "no licence" from paragraphs of the corpus.  A likely licence is given a family
+if it holds most words of one of that family's templates.  Without such a template it counts,
+as "unknown", only when its probability is above what nearly all paragraphs without one reach.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -55,6 +57,8 @@ NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 12
 BACKGROUND = 1000
 CONFIRMED = 0.8
+#: Share of the paragraphs without a licence that lie at or below the threshold.
+ORDINARY = 0.999
 
 
 def words(text: str | Column) -> Column:
@@ -80,7 +84,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Classifier, its classes in order, and the least probability of a licence."""
+    """Classifier, its classes in order, and the least probability of an unknown licence."""
 
     classifier: PipelineModel
     classes: tuple[str, ...]
@@ -99,9 +103,10 @@ class LicenceModel:
 def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
     """Fit the classifier to the templates and to paragraphs of some of `docs`.
 
-    Paragraphs without a word of licensing come from about `background` documents, or all if there are fewer:
-    half are learned from, and the greatest probability that any of the other half
-    reaches, but at least one half, is the threshold.
+    Paragraphs without a word of licensing, and unlike any template, come from about
+    `background` documents, or all if there are fewer: half are learned from, and the
+    probability that nearly all of the other half stay below, but at least one half, is
+    the threshold.
     """
     classes = (NONE, *TEMPLATES)
     spark = docs.sparkSession
@@ -112,7 +117,8 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
                                 "permission", "redistribution", "gnu", "mozilla")))
     share = background / max(docs.count(), 1)
     some = docs.select("doc_id", "text").filter(drawn(share, "doc_id", "text")).distinct()
-    plain = materialize(paragraphs(some).filter(~F.arrays_overlap("words", cues)).select("words"))
+    plain = materialize(paragraphs(some).filter(~F.arrays_overlap("words", cues) & ~_resembles())
+                        .select("words"))
     half = F.pmod(F.xxhash64("words"), F.lit(2))
     learned = notices.union(plain.filter(half == 0).select(F.lit(0.0), "words"))
     counted = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
@@ -122,7 +128,8 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
     fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40,
                                 weightCol="weight").fit(rows)
     model = LicenceModel(PipelineModel([counted, fitted]), classes, 0.5)
-    reached = model.score(plain.filter(half == 1).select("words")).agg(F.max("licence")).first()[0]
+    reached = model.score(plain.filter(half == 1).select("words")).agg(
+        F.percentile_approx("licence", ORDINARY, 100_000)).first()[0]
     return LicenceModel(model.classifier, classes, max(0.5, reached or 0.0))
 
 
@@ -135,12 +142,23 @@ def licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     spark_words = {k: [words(F.lit(t)) for t in texts] for k, texts in TEMPLATES.items()}
     shares = F.create_map(*[x for k, known in spark_words.items() for x in (
         F.lit(k), F.greatest(*[_share(t) for t in known], F.lit(0.0)))])
-    found = model.score(paragraphs(docs)).filter(F.col("licence") > model.threshold)
+    found = model.score(paragraphs(docs)).filter(F.col("licence") > 0.5)
     return found.select("doc_id", "place", F.when(
         shares[F.col("likely")] >= CONFIRMED, F.col("likely")).otherwise(UNKNOWN).alias("family"),
-        "licence")
+        "licence").filter((F.col("family") != UNKNOWN) | (F.col("licence") > model.threshold))
 
 
 def _share(template: Column) -> Column:
     """Share of a template's different words that a line has."""
     return F.size(F.array_intersect(template, F.col("words"))) / F.size(F.array_distinct(template))
+
+
+def _resembles() -> Column:
+    """Whether a line holds most of a template, or is itself mostly a piece of one."""
+    def alike(template: Column) -> Column:
+        common = F.size(F.array_intersect(template, F.col("words")))
+        whole = F.size(F.array_distinct(template))
+        return ((common >= CONFIRMED * F.least(whole, F.size(F.array_distinct("words"))))
+                & (common >= F.least(whole, F.lit(5)) * CONFIRMED))
+
+    return reduce(or_, [alike(words(F.lit(t))) for texts in TEMPLATES.values() for t in texts])

@@ -96,6 +96,17 @@ def test_licence_notices_are_found_and_named(licence_rows):
     assert notices.licences(licence_rows.filter("doc_id < 0"), model).isEmpty()
 
 
+def test_notices_without_a_word_of_licensing_are_no_background(spark, licence_rows):
+    notice = "Unauthorized copying of this file is strictly prohibited"
+    wrapped = "This program is free software: you can redistribute it and/or modify"
+    rows = licence_rows.union(spark.createDataFrame(
+        [(100, notice), (101, wrapped)], "doc_id long, text string"))
+    found = {(r.doc_id, r.place): r.family
+             for r in notices.licences(rows, notices.train(rows)).collect()}
+    assert found == {(0, 1): "MIT", (1, 1): "Apache-2.0", (2, 1): "GPL",
+                     (100, 0): "proprietary", (101, 0): "unknown"}
+
+
 def test_nearest_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, size=(3000, 1))
