@@ -9,6 +9,8 @@ as "unknown", only when its probability is above what nearly all paragraphs with
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorfold.llm.common import drawn
@@ -53,18 +55,24 @@ TEMPLATES = {
         "All rights reserved.", "Copyright. All rights reserved.",
         "Unauthorized copying of this file is strictly prohibited"],
 }
+WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 12
 BACKGROUND = 1000
 CONFIRMED = 0.8
 #: Share of the paragraphs without a licence that lie at or below the threshold.
 ORDINARY = 0.999
+#: Words in a row that a notice across lines may have and still be scored whole.
+STRETCH = 40
+LETTER = r"[\p{L}\p{N}]"
+SENTENCE_END = r"[.!?][^\p{L}\p{N}]*$"
+CONTINUED = r"^[^\p{L}\p{N}]*(?:\p{Ll}|[0-9]+\.[0-9])"
 
 
 def words(text: str | Column) -> Column:
     """Lower-case words of a text, with the digits and dots of version numbers."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _grams(tokens: str) -> Column:
@@ -76,10 +84,47 @@ def _grams(tokens: str) -> Column:
         " ", word, F.get(known, i + 1))))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often lambdas in `use` read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _stretches(tokens: Column, step: int) -> Column:
+    """Overlapping stretches of 2 x `step` words; any `step` words in a row lie whole in one."""
+    return _bound(tokens, lambda t: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(t) - step, F.lit(1)), F.lit(step)),
+        lambda start: F.slice(t, start, 2 * step)))
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, place and words of every line of `docs` (doc_id, text)."""
-    lines = F.transform(F.split("text", "\n"), words)
-    return docs.select("doc_id", F.posexplode(lines).alias("place", "words"))
+    """Words of every line of `docs` (doc_id, text), and of lines that a sentence may run across.
+
+    A block is a run of lines without a blank one, or one of comment marks only, that
+    ends where a line ends a sentence.  Returns row (a number of the input row), doc_id,
+    block (its first line), place, wrapped and words: one row for each line, and for a
+    block of several lines also one for each stretch of its words, placed at its first line.
+    """
+    def begins(before: Column, line: Column) -> Column:
+        over = before.rlike(SENTENCE_END) & ~line.rlike(CONTINUED)
+        return F.coalesce(~before.rlike(LETTER) | over, F.lit(True))
+
+    starts = _bound(F.split("text", "\n"), lambda lines: F.struct(
+        F.transform(lines, words).alias("said"),
+        F.filter(F.transform(lines, lambda line, i: F.when(
+            begins(F.get(lines, i - 1), line), i)), lambda i: i.isNotNull()).alias("starts")))
+    blocks = _bound(starts, lambda x: F.transform(x["starts"], lambda start, i: F.struct(
+        start.alias("block"), F.slice(x["said"], start + 1, F.coalesce(
+            F.get(x["starts"], i + 1), F.size(x["said"])) - start).alias("lines"))))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                       F.explode(blocks).alias("b")).select("row", "doc_id", "b.*")
+    piece = lambda place, wrapped, said: F.struct(
+        place.alias("place"), F.lit(wrapped).alias("wrapped"), said.alias("words"))
+    alone = F.transform("lines", lambda said, i: piece(F.col("block") + i, False, said))
+    joined = F.when(F.size("lines") > 1, F.transform(
+        _stretches(F.flatten("lines"), STRETCH), lambda said: piece(F.col("block"), True, said)))
+    return (rows.select("row", "doc_id", "block", F.explode(
+        F.concat(alone, F.coalesce(joined, F.array()))).alias("p"))
+        .select("row", "doc_id", "block", "p.*").filter(F.size("words") > 0))
 
 
 @dataclass(frozen=True)
@@ -117,7 +162,9 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
                                 "permission", "redistribution", "gnu", "mozilla")))
     share = background / max(docs.count(), 1)
     some = docs.select("doc_id", "text").filter(drawn(share, "doc_id", "text")).distinct()
-    plain = materialize(paragraphs(some).filter(~F.arrays_overlap("words", cues) & ~_resembles())
+    cued = F.max(F.arrays_overlap("words", cues) | _resembles()).over(
+        Window.partitionBy("row", "block"))
+    plain = materialize(paragraphs(some).withColumn("cued", cued).filter(~F.col("cued"))
                         .select("words"))
     half = F.pmod(F.xxhash64("words"), F.lit(2))
     learned = notices.union(plain.filter(half == 0).select(F.lit(0.0), "words"))
@@ -137,20 +184,36 @@ def licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Licence notices in `docs` (doc_id, text): doc_id, place of the line, family, licence.
 
     family is "unknown" where no template confirms the prediction; licence is the
-    probability that the line is a licence at all.  Null and empty texts have no rows.
+    probability that the words are a licence at all.  A notice that runs across lines has
+    one row, at the first line of its block.  Null and empty texts have no rows.
     """
-    spark_words = {k: [words(F.lit(t)) for t in texts] for k, texts in TEMPLATES.items()}
-    shares = F.create_map(*[x for k, known in spark_words.items() for x in (
-        F.lit(k), F.greatest(*[_share(t) for t in known], F.lit(0.0)))])
-    found = model.score(paragraphs(docs)).filter(F.col("licence") > 0.5)
-    return found.select("doc_id", "place", F.when(
-        shares[F.col("likely")] >= CONFIRMED, F.col("likely")).otherwise(UNKNOWN).alias("family"),
-        "licence").filter((F.col("family") != UNKNOWN) | (F.col("licence") > model.threshold))
-
-
-def _share(template: Column) -> Column:
-    """Share of a template's different words that a line has."""
-    return F.size(F.array_intersect(template, F.col("words"))) / F.size(F.array_distinct(template))
+    shares = F.create_map(*[x for k, texts in TEMPLATES.items() for x in (
+        F.lit(k), F.greatest(*[_share(t) for t in texts], F.lit(0.0)))])
+    named, wrapped = F.col("family") != UNKNOWN, F.col("wrapped")
+    found = (model.score(paragraphs(docs)).filter(F.col("licence") > 0.5)
+             .withColumn("family", F.when(shares[F.col("likely")] >= CONFIRMED, F.col("likely"))
+                         .otherwise(UNKNOWN))
+             .filter(named | (F.col("licence") > model.threshold)))
+    # a line's own notice stands before the same one in its block, a named block before
+    # its unnamed lines, and those before an unnamed block
+    block = Window.partitionBy("row", "block")
+    same = Window.partitionBy("row", "block", "family", "wrapped").orderBy(F.desc("licence"))
+    told = (found.withColumn("own", F.collect_set(F.when(~wrapped, F.col("family"))).over(block))
+            .withColumn("across", F.collect_set(F.when(wrapped & named, F.col("family"))).over(block))
+            .withColumn("nth", F.row_number().over(same)))
+    new = F.size(F.array_except("across", "own")) > 0
+    first = (F.col("nth") == 1) & ~F.array_contains("own", F.col("family"))
+    alone = (F.size("own") == 0) & (F.size("across") == 0)
+    return told.filter(F.when(wrapped, first & (named | alone)).otherwise(named | ~new)).select(
+        "doc_id", "place", "family", "licence")
+
+
+def _share(template: str) -> Column:
+    """Greatest share of a template's different words that stand close together in a line."""
+    known = re.findall(WORD, template.lower())
+    held = F.transform(_stretches(F.col("words"), 2 * len(known)), lambda part: F.size(
+        F.array_intersect(F.array(*map(F.lit, known)), part)))
+    return F.array_max(held) / len(set(known))
 
 
 def _resembles() -> Column:

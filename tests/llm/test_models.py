@@ -107,6 +107,30 @@ def test_notices_without_a_word_of_licensing_are_no_background(spark, licence_ro
                      (100, 0): "proprietary", (101, 0): "unknown"}
 
 
+def test_notices_across_lines_are_found_once_and_named(spark, licence_rows):
+    headers = {
+        "MIT": """# Copyright (c) 2020 The Authors
+#
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, and to permit persons to whom the Software is
+# furnished to do so, subject to the following conditions:""",
+        "BSD": """
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+        "GPL": """
+// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or
+// (at your option) any later version."""}
+    rows = spark.createDataFrame([*enumerate(headers.values())], "doc_id long, text string")
+    found = notices.licences(rows, notices.train(licence_rows)).filter("place > 0").collect()
+    assert sorted((r.doc_id, r.place, r.family) for r in found) == [
+        (0, 2, "MIT"), (1, 1, "BSD"), (2, 1, "GPL")]
+
+
 def test_nearest_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, size=(3000, 1))
