@@ -75,20 +75,23 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
-def _grams(tokens: str) -> Column:
-    """Words that occur in some template, and each two that follow one another among them."""
-    vocabulary = F.array_distinct(F.flatten(F.array(
-        *[words(F.lit(t)) for texts in TEMPLATES.values() for t in texts])))
-    known = F.array_intersect(F.col(tokens), vocabulary)
-    return F.concat(known, F.transform(known, lambda word, i: F.concat_ws(
-        " ", word, F.get(known, i + 1))))
-
-
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often lambdas in `use` read it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _grams(tokens: str) -> Column:
+    """Words that occur in some template, and each two of them that stand side by side."""
+    vocabulary = sorted({w for texts in TEMPLATES.values() for t in texts
+                         for w in re.findall(WORD, t.lower())})
+    follower = F.slice(tokens, 2, F.size(tokens))
+    return _bound(F.array_intersect(F.col(tokens), F.array(*map(F.lit, vocabulary))),
+                  lambda known: F.concat(known, F.filter(F.zip_with(
+                      tokens, follower, lambda word, following: F.when(
+                          F.array_contains(known, word) & F.array_contains(known, following),
+                          F.concat_ws(" ", word, following))), lambda pair: pair.isNotNull())))
+
+
 def _stretches(tokens: Column, step: int) -> Column:
     """Overlapping stretches of 2 x `step` words; any `step` words in a row lie whole in one."""
     return _bound(tokens, lambda t: F.transform(

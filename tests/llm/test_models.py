@@ -131,6 +131,14 @@ def test_notices_across_lines_are_found_once_and_named(spark, licence_rows):
         (0, 2, "MIT"), (1, 1, "BSD"), (2, 1, "GPL")]
 
 
+def test_pairs_of_words_are_those_that_stand_side_by_side(spark):
+    text = "under the roof, released under the MIT License"
+    row = spark.createDataFrame([(text,)], "text string").select(
+        notices.words("text").alias("words")).select(notices._grams("words").alias("grams")).first()
+    assert {g for g in row.grams if " " in g} == {
+        "under the", "released under", "the mit", "mit license"}
+
+
 def test_nearest_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, size=(3000, 1))
