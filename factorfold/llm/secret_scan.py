@@ -37,6 +37,9 @@ BASE = ("assign", "access", "hex")
 PART = {"assign": "secret", "hex": "secret", "opaque": "secret",
         "access": "identity", "account": "identity"}
 NEEDS = {"account": ["secret"], "opaque": ["identity"], "endpoint": ["identity", "secret"]}
+#: An address up to the "@" after its user or its password.  A password may stand without a user.
+USER = r"^\w+://[^/?#@]+@"
+PASSWORD = r"^\w+://[^/?#@:]*:[^/?#]+@"
 #: Least length of the value assigned to a name.
 NAMED_KINDS = {"assign": 6, "account": 3}
 SCOPE = 200
@@ -74,7 +77,10 @@ def _matches(docs: DataFrame) -> DataFrame:
             lambda x, i: F.struct(
                 F.lit(no).alias("no"), i.alias("place"), F.length(x["before"]).alias("gap"),
                 F.coalesce(F.length(x["match"]), F.lit(0)).alias("size"),
-                _holds(kind, x["match"]).alias("holds"))))
+                _holds(kind, x["match"]).alias("holds"),
+                *[(F.length(F.regexp_extract(x["match"], rule, 0)) if kind == "endpoint"
+                   else F.lit(0)).alias(name)
+                  for name, rule in (("user", USER), ("password", PASSWORD))])))
 
     every = F.concat(*[F.coalesce(spans(no, kind), F.array())
                        for no, kind in enumerate(KINDS)])
@@ -84,7 +90,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("size")).over(so_far)
     return (rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
             .withColumn("no", F.when(F.col("holds"), F.col("no")))
-            .select("row", "doc_id", "digest", "no", "start", "end"))
+            .select("row", "doc_id", "digest", "no", "start", "end", "user", "password"))
 
 
 def _completed(matches: DataFrame, scope: int) -> DataFrame:
@@ -92,7 +98,8 @@ def _completed(matches: DataFrame, scope: int) -> DataFrame:
 
     A part that ends before the match, or starts after it, is met in the
     stretch of text where that end or start lies.  A stretch holds few matches,
-    since every match has a least length, so no row meets more than a few.
+    since every match has a least length, so no row meets more than a few.  Parts inside
+    an endpoint address complete it too, as do the user and password in front of its "@".
     """
     order = list(KINDS)
     part = F.create_map(*[x for k, v in PART.items() for x in (F.lit(order.index(k)), F.lit(v))])
@@ -101,19 +108,26 @@ def _completed(matches: DataFrame, scope: int) -> DataFrame:
     cell = lambda at: F.floor(at / scope)
     edge = lambda side, at, c: F.struct(F.lit(side).alias("side"), at.alias("at"), c.alias("cell"))
     start, end = F.col("start"), F.col("end")
-    parts = matches.withColumn("part", part[F.col("no")]).filter("part is not null").select(
-        "row", "part", F.inline(F.array(edge("before", end, cell(end)),
-                                        edge("after", start, cell(start)))))
+    logins = matches.filter("user > 0 or password > 0").select("row", "start", F.inline(F.array(
+        F.struct(F.lit("identity").alias("part"), F.greatest("user", "password").alias("size")),
+        F.struct(F.lit("secret").alias("part"), F.col("password").alias("size"))))).filter(
+        "size > 0").select("row", "part", "start", (start + F.col("size")).alias("end"))
+    parts = matches.select("row", part[F.col("no")].alias("part"), "start", "end").filter(
+        "part is not null").union(logins).select("row", "part", F.inline(F.array(
+            edge("before", end, cell(end)), edge("after", start, cell(start)))))
     weak = matches.withColumn("needs", needs[F.col("no")]).filter("needs is not null")
+    inside = F.when(F.col("no") == order.index("endpoint"), end - start).otherwise(F.lit(0))
+    cells = lambda side, at, first, last: F.transform(
+        F.sequence(first, last), lambda c: edge(side, at, c))
     wanted = weak.select("row", "no", "start", F.size("needs").alias("n"),
-                         F.explode("needs").alias("part"), "end").select(
-        "row", "no", "n", "part", F.col("start").alias("key"), F.inline(F.array(
-            edge("before", start, cell(start) - 1), edge("before", start, cell(start)),
-            edge("after", end, cell(end)), edge("after", end, cell(end) + 1))))
+                         F.explode("needs").alias("part"), "end", inside.alias("inside")).select(
+        "row", "no", "n", "part", "inside", F.col("start").alias("key"), F.inline(F.concat(
+            cells("before", start, cell(start) - 1, cell(start + F.col("inside"))),
+            cells("after", end, cell(end - F.col("inside")), cell(end) + 1))))
     gap = F.when(F.col("w.side") == "before", F.col("w.at") - F.col("p.at")).otherwise(
         F.col("p.at") - F.col("w.at"))
     near = [F.col(f"w.{c}") == F.col(f"p.{c}") for c in ("row", "part", "side", "cell")]
-    met = wanted.alias("w").join(parts.alias("p"), [*near, gap.between(0, scope)], "left_semi")
+    met = wanted.alias("w").join(parts.alias("p"), [*near, gap.between(-F.col("w.inside"), scope)], "left_semi")
     return (met.groupBy("row", "no", "key", "n").agg(F.countDistinct("part").alias("met"))
             .filter("met = n").select("row", "no", F.col("key").alias("start")))
 
@@ -128,6 +142,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     matches = materialize(_matches(docs.select("doc_id", "text")))
     strong = F.col("no") < len(BASE)
     linked = matches.join(_completed(matches, scope), ["row", "no", "start"], "left_semi")
+    matches, linked = (rows.select(
+        "row", "doc_id", "digest", "no", "start", "end") for rows in (matches, linked))
     whole = Window.partitionBy("row")
     found = matches.filter(strong | F.col("no").isNull()).unionByName(linked)
     return (found.union(matches.filter(~strong).select(

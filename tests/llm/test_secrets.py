@@ -34,6 +34,16 @@ def test_weak_parts_count_only_near_what_completes_them(spark):
         "endpoint", "account", "opaque"]
 
 
+def test_parts_inside_an_address_complete_it(spark):
+    assert sorted(_kinds(spark, "https://host/x?client_id=abc&secret=xyz12345")) == [
+        "account", "assign", "endpoint"]
+    assert _kinds(spark, "postgres://admin:S3cretPass@db.example.com/app") == ["endpoint"]
+    assert _kinds(spark, "redis://:S3cretPass@cache.example.com") == ["endpoint"]
+    assert _kinds(spark, "https://example.com:8080/x?to=bob@example.com") == []
+    assert _kinds(spark, "ftp://bob@example.com/" + "x/" * 300 + "?secret=xyz12345") == [
+        "endpoint", "assign"]
+
+
 def test_redaction_masks_spans_and_keeps_all_else(docs, rows):
     found = redact_secrets(docs, mask="#")
     assert found.columns == docs.columns
