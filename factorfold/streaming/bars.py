@@ -178,6 +178,7 @@ def finish(query: StreamingQuery) -> None:
 BAR_SCHEMA = ("asset_id long, window_start timestamp, window_end timestamp, open double, "
               "high double, low double, close double, volume double, notional double, "
               "vwap double, n_trades long")
+RUN_SCHEMA = "run string, whole boolean"
 
 
 def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5 minutes",
@@ -205,24 +206,43 @@ def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5
     return written.unionByName(windowed_bars(prints, duration, lateness))
 
 
+def _note_run(spark: SparkSession, runs: str, run: str, whole: bool) -> None:
+    """Add to the table `runs` that `run` has started or, if `whole`, ended without a drop."""
+    (spark.createDataFrame([(run, whole)], RUN_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(runs))
+
+
+def _prints_may_miss(spark: SparkSession, runs: str, run: str) -> bool:
+    """Whether any run before `run` dropped prints, or was stopped before that was known."""
+    ended = (spark.read.schema(RUN_SCHEMA).parquet(runs).filter(F.col("run") != run)
+             .groupBy("run").agg(F.max("whole").alias("whole")))
+    return not ended.filter(~F.col("whole")).isEmpty()
+
+
 def streaming_bars_5min(spark: SparkSession, root: str, run_id: str | None = None,
                         batch_bytes: int = 16 << 30, state_partitions: int | None = None) -> DataFrame:
     """Five-minute bars computed by the streaming job over ``root/trades.parquet``.
 
     Runs the stream to the end of the available input in batches of at most
     `batch_bytes`, then returns the written bars together with the windows still
-    open at the end of the feed.  Under the same `run_id` a stopped run resumes
-    where it left off; without one, every run has a job folder of its own below the
+    open at the end of the feed.  Under the same `run_id` a run goes on where the last
+    one ended; without one, every run has a job folder of its own below the
     session's checkpoint root.  If files turn out not to lie in receipt order, so that
-    prints came too late for their window, all bars are computed in batch instead.
+    prints came too late for their window, all bars are computed in batch instead.  So
+    they are under a `run_id` of which any earlier run dropped prints, or was stopped
+    before it could tell: the written bars may then miss some for good.
     """
     source = f"{root.rstrip('/')}/trades.parquet"
     job = BarJob.under(spark, "streaming_bars_5min", run_id)
-    query = start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
-                             state_partitions=state_partitions)
+    run, runs = uuid.uuid4().hex, f"{posixpath.dirname(job.output)}/runs"
+    _note_run(spark, runs, run, whole=False)
     try:
-        finish(query)
+        if _prints_may_miss(spark, runs, run):
+            raise PrintsDropped("an earlier run may have dropped prints")
+        finish(start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
+                                state_partitions=state_partitions))
     except PrintsDropped:
         trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
         return windowed_bars(on_time_prints(trades))
+    _note_run(spark, runs, run, whole=True)
     return final_bars(spark, source, job)

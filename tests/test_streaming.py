@@ -181,3 +181,11 @@ def test_a_named_run_resumes_where_it_stopped(spark, tables_root):
     result = streaming_bars_5min(spark, str(root), run_id=run, state_partitions=2).toPandas()
     want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
     assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+def test_a_named_run_stays_whole_after_prints_were_dropped(spark, tables_root):
+    root, run = _folder_feed(tables_root / "sf0.01" / "trades.parquet", [3, 2, 1, 0]), uuid.uuid4().hex
+    streaming_bars_5min(spark, str(root), run_id=run, batch_bytes=1, state_partitions=2)
+    result = streaming_bars_5min(spark, str(root), run_id=run, state_partitions=2).toPandas()
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
+    assert_same(result, want, KEYS["streaming_bars_5min"])
