@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,19 @@ def slices(sizes: list[int], most: int = 4_000_000) -> Iterator[tuple[int, int]]
         yield start, len(sizes)
 
 
+#: Between something other than white space and a space: no tokenizer here joins the two.
+WORD_END = re.compile(r"(?<=\S)(?= )")
+
+
+def blocks(text: str, most: int) -> Iterator[str]:
+    """Cut a text at word ends into blocks of about `most` characters, or one if it is shorter."""
+    start = 0
+    while (cut := WORD_END.search(text, start + most)) is not None:
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Places of all items of the runs that begin at `starts`, run after run."""
     ends = np.cumsum(sizes)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorfold.llm import recursive_bpe
+from factorfold.llm.alignment import alignment_strength
 from factorfold.llm.bpe import decode, encode
 from factorfold.llm.common import id_share, read_table
 from factorfold.llm.exact_dedup import exact_duplicates
@@ -83,6 +85,20 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def document_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual their linked tokens are in the corpus."""
+    return alignment_strength(read_table(spark, tables, "documents"))
+
+
+def document_tokens_by_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count and checksums of ids and decoded bytes of each document, multilingual vocabulary."""
+    found = recursive_bpe.decode(recursive_bpe.encode(read_table(spark, tables, "documents")))
+    # the text of an array is "[1, 2]"
+    ids = F.replace(F.btrim(F.col("token_ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(","))
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Main language of each document, learned without the quarter of ids held out."""
     docs = read_table(spark, tables, "documents")
