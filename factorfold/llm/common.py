@@ -48,8 +48,8 @@ def slices(sizes: list[int], most: int = 4_000_000) -> Iterator[tuple[int, int]]
         yield start, len(sizes)
 
 
-#: Between something other than white space and a space: no tokenizer here joins the two.
-WORD_END = re.compile(r"(?<=\S)(?= )")
+#: Before a space that follows a word and does not end the text: no tokenizer here joins the two.
+WORD_END = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 
 
 def blocks(text: str, most: int) -> Iterator[str]:
