@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def _col(c: Column | str) -> Column:

@@ -34,6 +34,8 @@ from factorfold.plans.momentum import (
     momentum_quintile_returns,
     momentum_quintile_turnover,
 )
+from factorfold.plans.accounts import account_versions
+from factorfold.plans.ticks import async_covariances, tick_asof_prices, volume_bars
 from factorfold.plans.signals import (
     composite_factor_scores,
     factor_premia,
@@ -45,7 +47,9 @@ from factorfold.plans.signals import (
 )
 
 __all__ = [
+    "account_versions",
     "amihud_illiquidity",
+    "async_covariances",
     "book_to_market_quintile_returns",
     "composite_factor_scores",
     "daily_bars",
@@ -78,7 +82,9 @@ __all__ = [
     "rolling_return_stats",
     "sector_neutral_scores",
     "size_value_factors",
+    "tick_asof_prices",
     "top_value_screen",
     "value_quintile_returns",
     "value_quintiles",
+    "volume_bars",
 ]

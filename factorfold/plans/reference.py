@@ -51,6 +51,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "portfolio_value_at_risk": ("portfolio_id", "period"),
     "return_forecasts": ("asset_id", "period"),
     "earnings_surprise_drift": ("bucket",),
+    "volume_bars": ("asset_id", "bar"),
+    "account_versions": ("asset_id", "fiscal_end", "figure", "valid_from"),
+    "async_covariances": ("asset_id", "period"),
+    "tick_asof_prices": ("trade_id",),
 }
 
 

@@ -69,7 +69,8 @@ def materialize(df: DataFrame) -> DataFrame:
     it Spark would evaluate the whole lineage, down to the Parquet scans
     and their shuffles, once per consumer.  The checkpoint also cuts the
     lineage, so a lost executor costs a re-read rather than a recompute.
-    Intermediate results passed here are panel-sized, never raw prints.
+    Intermediate results passed here are mostly panel-sized.  Jobs that hand totals or
+    prices from one slice of the prints to the next store the prints' few needed columns.
     """
     spark = df.sparkSession
     context = spark.sparkContext
