@@ -33,14 +33,16 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from factorfold.operators.bars import bar_aggregates
-from factorfold.session import checkpoint_root
+from factorfold.session import checkpoint_root, materialize
 from factorfold.sources.tables import SCHEMAS
 
 
@@ -165,20 +167,44 @@ class PrintsDropped(RuntimeError):
     """On-time prints came behind the watermark and are missing from the written bars."""
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait until `query` ends, and raise PrintsDropped if any of its batches dropped prints."""
-    query.awaitTermination()
-    dropped = sum(state["numRowsDroppedByWatermark"]
-                  for batch in query.recentProgress for state in batch["stateOperators"])
-    if dropped:
-        raise PrintsDropped(f"{dropped} prints came behind the watermark: the feed's files were "
+def follow(query: StreamingQuery, note: Callable[[list[tuple[int, int]]], None],
+           seconds: int = 5) -> None:
+    """Wait until `query` ends; hand (batch, prints dropped) of its batches to `note` as they finish."""
+    noted, ended = 0, False
+    while not ended:
+        try:
+            ended = query.awaitTermination(seconds)
+        finally:  # also if the query failed or the wait was interrupted
+            batches = query.recentProgress[noted:]
+            if batches:
+                note([(b["batchId"], sum(state["numRowsDroppedByWatermark"] for state in b["stateOperators"]))
+                      for b in batches])
+            noted += len(batches)
+
+
+def finish(query: StreamingQuery, note: Callable[[list[tuple[int, int]]], None] | None = None) -> None:
+    """Wait until `query` ends, and raise PrintsDropped if any of its batches dropped prints.
+
+    `note` gets the number of every batch with its dropped prints, soon after it finished.
+    """
+    dropped = []
+
+    def count(batches: list[tuple[int, int]]) -> None:
+        dropped.extend(n for _, n in batches)
+        if note:
+            note(batches)
+
+    follow(query, count)
+    if sum(dropped):
+        raise PrintsDropped(f"{sum(dropped)} prints came behind the watermark: the feed's files were "
                             "not picked up in receipt order")
 
 
 BAR_SCHEMA = ("asset_id long, window_start timestamp, window_end timestamp, open double, "
               "high double, low double, close double, volume double, notional double, "
               "vwap double, n_trades long")
-RUN_SCHEMA = "run string, whole boolean"
+#: How many prints each batch of a job dropped; `attempt` counts the job's starts from scratch.
+DROP_SCHEMA = "attempt int, batch long, dropped long"
 
 
 def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5 minutes",
@@ -206,17 +232,19 @@ def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5
     return written.unionByName(windowed_bars(prints, duration, lateness))
 
 
-def _note_run(spark: SparkSession, runs: str, run: str, whole: bool) -> None:
-    """Add to the table `runs` that `run` has started or, if `whole`, ended without a drop."""
-    (spark.createDataFrame([(run, whole)], RUN_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(runs))
+def _note_drops(spark: SparkSession, drops: str, attempt: int, batches: list[tuple[int, int]]) -> None:
+    (spark.createDataFrame([(attempt, *b) for b in batches], DROP_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(drops))
 
 
-def _prints_may_miss(spark: SparkSession, runs: str, run: str) -> bool:
-    """Whether any run before `run` dropped prints, or was stopped before that was known."""
-    ended = (spark.read.schema(RUN_SCHEMA).parquet(runs).filter(F.col("run") != run)
-             .groupBy("run").agg(F.max("whole").alias("whole")))
-    return not ended.filter(~F.col("whole")).isEmpty()
+def _finished_batches(spark: SparkSession, job: BarJob) -> DataFrame:
+    """``batch``: the latest finished batches that the checkpoint of `job` names, none before its first run."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*")
+    try:
+        found = files.load(f"{job.checkpoint}/commits")
+    except AnalysisException:
+        return spark.range(0).toDF("batch")
+    return found.select(F.element_at(F.split("path", "/"), -1).cast("long").alias("batch"))
 
 
 def streaming_bars_5min(spark: SparkSession, root: str, run_id: str | None = None,
@@ -226,23 +254,31 @@ def streaming_bars_5min(spark: SparkSession, root: str, run_id: str | None = Non
     Runs the stream to the end of the available input in batches of at most
     `batch_bytes`, then returns the written bars together with the windows still
     open at the end of the feed.  Under the same `run_id` a run goes on where the last
-    one ended; without one, every run has a job folder of its own below the
-    session's checkpoint root.  If files turn out not to lie in receipt order, so that
-    prints came too late for their window, all bars are computed in batch instead.  So
-    they are under a `run_id` of which any earlier run dropped prints, or was stopped
-    before it could tell: the written bars may then miss some for good.
+    one ended or was stopped; without one, every run has a job folder of its own below
+    the session's checkpoint root.
+
+    The job folder keeps how many prints each batch dropped because files did not lie in
+    receipt order.  If any did, the written bars miss prints for good, and all bars are computed in batch.
+    If a run was stopped right between a batch and its note, the stream starts again from the first file.
     """
-    source = f"{root.rstrip('/')}/trades.parquet"
-    job = BarJob.under(spark, "streaming_bars_5min", run_id)
-    run, runs = uuid.uuid4().hex, f"{posixpath.dirname(job.output)}/runs"
-    _note_run(spark, runs, run, whole=False)
+    source, run = f"{root.rstrip('/')}/trades.parquet", run_id or uuid.uuid4().hex
+    drops = f"{checkpoint_root(spark)}/streaming_bars_5min/{run}/drops"
+    _note_drops(spark, drops, 0, [(-1, 0)])
+    noted = materialize(spark.read.schema(DROP_SCHEMA).parquet(drops))
+    attempt, dropped = noted.agg(F.max("attempt"), F.sum("dropped")).first()
+    job = BarJob.under(spark, "streaming_bars_5min", f"{run}/{attempt}")
+    known = noted.where(F.col("attempt") == attempt)
+    if not _finished_batches(spark, job).join(known, "batch", "left_anti").isEmpty():
+        attempt += 1
+        _note_drops(spark, drops, attempt, [(-1, 0)])
+        job = BarJob.under(spark, "streaming_bars_5min", f"{run}/{attempt}")
     try:
-        if _prints_may_miss(spark, runs, run):
-            raise PrintsDropped("an earlier run may have dropped prints")
+        if dropped:
+            raise PrintsDropped("an earlier run dropped prints")
         finish(start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
-                                state_partitions=state_partitions))
+                                state_partitions=state_partitions),
+               lambda batches: _note_drops(spark, drops, attempt, batches))
     except PrintsDropped:
         trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
         return windowed_bars(on_time_prints(trades))
-    _note_run(spark, runs, run, whole=True)
     return final_bars(spark, source, job)

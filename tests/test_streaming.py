@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorfold.plans.reference import KEYS, sql_text
+from factorfold.streaming import bars
 from factorfold.streaming import (
     BarJob,
     PrintsDropped,
@@ -189,3 +190,44 @@ def test_a_named_run_stays_whole_after_prints_were_dropped(spark, tables_root):
     result = streaming_bars_5min(spark, str(root), run_id=run, state_partitions=2).toPandas()
     want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
     assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+class Stopped(Exception):
+    """Raised by the tests in the middle of a run, as if its process had ended there."""
+
+
+@pytest.mark.parametrize("when", ["after the note", "before the note"])
+def test_a_run_stopped_between_two_batches_streams_on(spark, tables_root, monkeypatch, when):
+    root, run = _folder_feed(tables_root / "sf0.01" / "trades.parquet", [0, 1, 2, 3]), uuid.uuid4().hex
+    note, wait = bars._note_drops, bars.follow
+    running = []
+
+    def stop(spark, drops, attempt, batches):
+        if batches[0][0] < 0 or when == "after the note":
+            note(spark, drops, attempt, batches)
+        if batches[0][0] >= 0:
+            running[0].stop()
+            raise Stopped
+
+    def follow(query, handler):
+        running.append(query)
+        wait(query, handler, seconds=1)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bars, "_note_drops", stop)
+        patch.setattr(bars, "follow", follow)
+        with pytest.raises(Stopped):
+            streaming_bars_5min(spark, str(root), run_id=run, batch_bytes=1, state_partitions=2)
+
+    started = []
+    with monkeypatch.context() as patch:
+        start = bars.start_bar_stream
+        patch.setattr(bars, "start_bar_stream",
+                      lambda *args, **kwargs: started.append(args[2]) or start(*args, **kwargs))
+        result = streaming_bars_5min(spark, str(root), run_id=run, batch_bytes=1, state_partitions=2).toPandas()
+        streaming_bars_5min(spark, str(root), run_id=run, state_partitions=2)
+    # both later runs stream, and the second one resumes the first
+    assert len(started) == 2 and started[0] == started[1]
+    assert spark.read.parquet(started[0].output).count() > 0
+    want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
+    assert_same(result, want, KEYS["streaming_bars_5min"])
