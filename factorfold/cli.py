@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import factorfold.plans as plans
 from factorfold.session import build_session
-from factorfold.streaming import streaming_bars_5min
+from factorfold.streaming import live_book_values, streaming_bars_5min
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
     table = {name: getattr(plans, name) for name in plans.__all__}
-    table["streaming_bars_5min"] = streaming_bars_5min
+    table |= {"live_book_values": live_book_values, "streaming_bars_5min": streaming_bars_5min}
     return dict(sorted(table.items()))
 
 

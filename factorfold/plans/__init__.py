@@ -1,7 +1,12 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
 from factorfold.plans.backtest import portfolio_backtest, portfolio_value_at_risk
-from factorfold.plans.books import net_portfolio_returns, portfolio_returns, portfolio_turnover
+from factorfold.plans.books import (
+    crowded_books,
+    net_portfolio_returns,
+    portfolio_returns,
+    portfolio_turnover,
+)
 from factorfold.plans.events import earnings_surprise_drift
 from factorfold.plans.factors import (
     book_to_market_quintile_returns,
@@ -35,7 +40,12 @@ from factorfold.plans.momentum import (
     momentum_quintile_turnover,
 )
 from factorfold.plans.accounts import account_versions
-from factorfold.plans.ticks import async_covariances, tick_asof_prices, volume_bars
+from factorfold.plans.ticks import (
+    async_covariances,
+    price_move_percentiles,
+    tick_asof_prices,
+    volume_bars,
+)
 from factorfold.plans.signals import (
     composite_factor_scores,
     factor_premia,
@@ -52,6 +62,7 @@ __all__ = [
     "async_covariances",
     "book_to_market_quintile_returns",
     "composite_factor_scores",
+    "crowded_books",
     "daily_bars",
     "earnings_surprise_drift",
     "factor_premia",
@@ -76,6 +87,7 @@ __all__ = [
     "portfolio_returns",
     "portfolio_turnover",
     "portfolio_value_at_risk",
+    "price_move_percentiles",
     "print_quality",
     "profitability_quintile_returns",
     "return_forecasts",

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorfold.operators.overlap import overlapping_sets
 from factorfold.operators.portfolios import holding_returns, turnover
 from factorfold.plans import panels
 from factorfold.session import materialize
-from factorfold.sources.clean import latest_weights
+from factorfold.sources.clean import latest_books, latest_weights
 from factorfold.sources.tables import read_table
 
 
@@ -43,3 +44,10 @@ def net_portfolio_returns(spark: SparkSession, root: str, cost_rate: float = 0.0
     return gross.join(traded, ["portfolio_id", "period"]).select(
         "portfolio_id", "period", F.col("ret").alias("gross_ret"), "turnover",
         cost.alias("cost"), (F.col("ret") - cost).alias("net_ret"))
+
+
+def crowded_books(spark: SparkSession, root: str, overlap: float = 0.5) -> DataFrame:
+    """Pairs of portfolios whose books of one date hold mostly the same assets, whatever their weights."""
+    held = latest_books(read_table(spark, root, "target_weights")).where("weight != 0")
+    return overlapping_sets(held, ["as_of"], "portfolio_id", "asset_id", overlap).select(
+        "as_of", F.col("a").alias("portfolio_a"), F.col("b").alias("portfolio_b"), "n_shared", "overlap")

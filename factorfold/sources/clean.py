@@ -69,8 +69,8 @@ def latest_signals(signals: DataFrame) -> DataFrame:
         "asset_id", date_month_period("as_of").alias("period"), "signal", "value")
 
 
-def latest_weights(target_weights: DataFrame) -> DataFrame:
-    """Target holdings as ``portfolio_id, period, asset_id, weight``.
+def latest_books(target_weights: DataFrame) -> DataFrame:
+    """Target holdings as ``portfolio_id, as_of, asset_id, weight``.
 
     Per portfolio, rebalance date and asset the latest submission wins;
     holdings whose kept weight is null are dropped, zero weights stay.
@@ -78,9 +78,13 @@ def latest_weights(target_weights: DataFrame) -> DataFrame:
     latest = keep_latest(
         target_weights.select("portfolio_id", "as_of", "asset_id", "weight", "submitted_at"),
         ["portfolio_id", "as_of", "asset_id"], "submitted_at", "weight")
-    return (latest.where(F.col("weight").isNotNull())
-            .select("portfolio_id", date_month_period("as_of").alias("period"),
-                    "asset_id", "weight"))
+    return latest.where(F.col("weight").isNotNull())
+
+
+def latest_weights(target_weights: DataFrame) -> DataFrame:
+    """The holdings of :func:`latest_books` by month: ``portfolio_id, period, asset_id, weight``."""
+    return latest_books(target_weights).select(
+        "portfolio_id", date_month_period("as_of").alias("period"), "asset_id", "weight")
 
 
 def fund_monthly_returns(fund_returns: DataFrame) -> DataFrame:

@@ -11,12 +11,16 @@ from factorfold.streaming.bars import (
     streaming_bars_5min,
     windowed_bars,
 )
+from factorfold.streaming.books import book_gains, collect_prices, live_book_values
 
 __all__ = [
     "BarJob",
     "PrintsDropped",
+    "book_gains",
+    "collect_prices",
     "final_bars",
     "finish",
+    "live_book_values",
     "on_time_prints",
     "read_trade_stream",
     "start_bar_stream",
