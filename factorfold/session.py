@@ -61,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any storage Spark can write to; callers pass only what they wrote themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared checkpoint folder; return a DataFrame reading it.
 
