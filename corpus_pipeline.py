@@ -17,7 +17,7 @@ from factorfold.llm.packing import pack
 from factorfold.llm.quality import quality_score, train
 from factorfold.llm.secret_scan import redact_secrets
 from factorfold.llm.simhash import near_duplicates
-from factorfold.session import checkpoint_root
+from factorfold.session import checkpoint_root, remove_folder
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -51,9 +51,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group."""
-    return _only(docs, near_duplicates(docs, words=4, radius=4)
-                 .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One document of each SimHash group: the one with the smallest id, or any if ids repeat."""
+    key = F.col("doc_id")
+    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        docs, key = docs.dropDuplicates(["doc_id", "text"]), F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), words=4, radius=4)
+    stays = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(stays, F.col("key").eqNullSafe(F.col("id")), "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -78,11 +83,18 @@ STAGES = [
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Training sequences from the documents under `tables`.
 
-    Stage results stay in a folder of their own under `spark.checkpoint.dir`.
+    They stay in a folder of this run under `spark.checkpoint.dir`, with one folder for each length,
+    from which a batch takes its sequences.  What earlier stages wrote goes once it is no longer read.
     """
     folder = f"{checkpoint_root(spark)}/corpus-{uuid4()}"
     docs = read_table(spark, tables, "documents")
+    before = None
     for name, stage in STAGES:
-        stage(spark, docs, tables).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        found = stage(spark, docs, tables)
+        by_length = ["length"] if stage is pack_sequences else []
+        found.write.partitionBy(*by_length).parquet(f"{folder}/{name}")
+        docs = spark.read.schema(found.schema).parquet(f"{folder}/{name}").select(found.columns)
+        if before:
+            remove_folder(spark, before)
+        before = f"{folder}/{name}"
     return docs

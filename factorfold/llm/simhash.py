@@ -11,6 +11,7 @@ so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -118,17 +119,19 @@ def link_fingerprints(prints: DataFrame, radius: int, unit_rows: int = UNIT) ->
     """Links (a, b) that join all distinct fingerprints `print` within `radius` bits.
 
     Enough links are returned to connect whatever is close, at most one for
-    each fingerprint and comparison unit, not every close pair.  A cell, the
-    fingerprints with one value of one segment, that exceeds `unit_rows` is cut into slices
-    that meet two at a time, so that its work spreads over many tasks.
+    each fingerprint and comparison unit, not every close pair.  The bits are cut into two segments
+    more than can differ everywhere, so close fingerprints agree in two segments at least.  A
+    cell, the fingerprints with one value of one pair of segments, that exceeds `unit_rows` is cut into
+    slices that meet two at a time, so that its work spreads over many tasks.
     """
-    bounds = [64 * k // (radius + 1) for k in range(radius + 2)]
-    segments = F.array(*[
-        F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        + F.lit(k << 56) for k, (low, high) in enumerate(zip(bounds, bounds[1:]))])
-    members = prints.select("print", F.explode(segments).alias("cell"))
-    cells = materialize(members.groupBy("cell")
-                        .agg(F.ceil(F.count("*") / unit_rows).alias("cuts")))
+    bounds = [64 * k // (radius + 2) for k in range(radius + 3)]
+    segments = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(bounds, bounds[1:])]
+    signed = lambda bits: bits - (1 << 64) if bits >> 63 else bits
+    pairs = F.array(*[F.xxhash64(F.col("print").bitwiseAND(F.lit(signed(a | b)).cast("long")), F.lit(k))
+                      for k, (a, b) in enumerate(combinations(segments, 2))])
+    members = prints.select("print", F.explode(pairs).alias("cell"))
+    cells = materialize(members.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
+                        .select("cell", F.ceil(F.col("n") / unit_rows).alias("cuts")))
     cut = F.pmod(F.xxhash64("print"), F.col("cuts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))
     units = (members.join(cells, "cell").select("print", "cell", cut.alias("cut"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +42,22 @@ def test_whole_run_gives_sequences_of_kept_documents(spark, tables_root, folder)
     assert len(found) and found["sequence_id"].is_unique
     assert (found["token_ids"].map(len) == 4 * found["length"]).all()
     assert (found.groupby("doc_id")["length"].sum() == found.groupby("doc_id")["doc_tokens"].first()).all()
+
+
+def test_one_of_near_copies_stays_although_they_share_an_id(spark):
+    """Made-up texts: two near copies under one id, one more under another, and a different text."""
+    words = [f"word{i}" for i in range(400)]
+    near = [" ".join(words), " ".join([*words[:-1], "end"]), " ".join(["start", *words[1:]])]
+    rows = [(1, near[0]), (1, near[1]), (2, near[2]), (1, "something else " + " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    kept = [r.text for r in pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 2 and rows[3][1] in kept
+
+
+def test_a_run_leaves_only_its_sequences_in_a_folder_for_each_length(spark, tables_root):
+    found = pipeline.run(spark, str(tables_root / "sf0.001"))
+    folder = Path(found.inputFiles()[0].removeprefix("file://")).parents[1]
+    assert [f.name for f in folder.parent.iterdir() if f.is_dir()] == ["packing"]
+    assert {f.name for f in folder.iterdir() if f.is_dir()} == {
+        f"length={r.length}" for r in found.select("length").distinct().collect()}
+    assert found.schema["length"].dataType.typeName() == "long"
