@@ -12,6 +12,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ KNOWN_WORDS = 500_000
 #: Bytes of text, and tokens, that are worked on at once.
 SLICE = 1_000_000
 #: Bytes that the words of one recursive query have together.
-QUERY = 400_000
+QUERY = 200_000
 #: The recursion takes a step for every merge and passes over the whole word each time, so the
 #: tokenizer library merges words of more bytes.
 LONG_WORD = 1000
@@ -105,29 +106,34 @@ class Tables:
         found = self.db.execute(CONTRACT).fetchnumpy()
         return found["token"], np.bincount(found["word"], minlength=len(words))
 
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.ids = np.append(self.ids, ids.astype(np.int32))
+        self.sizes = np.append(self.sizes, sizes)
+
     def learn(self, new: list[str]) -> None:
         """Encode words; one that is a token as it stands is that token."""
-        data = [w.encode() for w in new]
-        known = [[self.ranks[d]] if d in self.ranks else
-                 self.library.encode_ordinary(w) if len(d) > LONG_WORD else None for w, d in zip(new, data)]
-        rest = [i for i, ids in enumerate(known) if ids is None]
-        for start, end in slices([len(data[i]) for i in rest], QUERY):
-            ids, sizes = self.merge([data[i] for i in rest[start:end]])
-            for i, part in zip(rest[start:end], np.split(ids, np.cumsum(sizes)[:-1])):
-                known[i] = part
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        self.ids = np.concatenate([self.ids, *known]).astype(np.int32)
-        self.sizes = np.append(self.sizes, [*map(len, known)])
+        data = {w: w.encode() for w in new}
+        whole = [w for w, d in data.items() if d in self.ranks]
+        self._add(whole, np.array([self.ranks[data.pop(w)] for w in whole]), np.ones(len(whole), np.int64))
+        for w in [w for w, d in data.items() if len(d) > LONG_WORD]:
+            ids = np.array(self.library.encode_ordinary(w))
+            self._add([w], ids, np.array([len(ids)]))
+            del data[w]
+        words, data = [*data], [*data.values()]
+        for start, end in slices([*map(len, data)], QUERY):
+            self._add(words[start:end], *self.merge(data[start:end]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.index) > KNOWN_WORDS:
             self.forget()
-        cut, index = [self.words.findall(t) for t in texts], self.index
-        new = [w for w in dict.fromkeys(w for words in cut for w in words) if w not in index]
+        cut = [self.words.findall(t) for t in texts]
+        words = [*chain.from_iterable(cut)]
+        new = [w for w in dict.fromkeys(words) if w not in self.index]
         if new:
             self.learn(new)
-        words = np.fromiter((index[w] for words in cut for w in words), np.int64, sum(map(len, cut)))
+        words = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         sizes = self.sizes[words]
         ids = self.ids[gather((np.cumsum(self.sizes) - self.sizes)[words], sizes)]
         total = np.append(0, np.cumsum(sizes))
