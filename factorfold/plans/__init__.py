@@ -40,6 +40,7 @@ from factorfold.plans.momentum import (
     momentum_quintile_turnover,
 )
 from factorfold.plans.accounts import account_versions
+from factorfold.plans.statistical import statistical_factors
 from factorfold.plans.ticks import (
     async_covariances,
     price_move_percentiles,
@@ -94,6 +95,7 @@ __all__ = [
     "rolling_return_stats",
     "sector_neutral_scores",
     "size_value_factors",
+    "statistical_factors",
     "tick_asof_prices",
     "top_value_screen",
     "value_quintile_returns",
