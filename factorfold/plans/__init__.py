@@ -40,7 +40,7 @@ from factorfold.plans.momentum import (
     momentum_quintile_turnover,
 )
 from factorfold.plans.accounts import account_versions
-from factorfold.plans.statistical import statistical_factors
+from factorfold.plans.statistical import fund_skill_tests, statistical_factors
 from factorfold.plans.ticks import (
     async_covariances,
     price_move_percentiles,
@@ -67,6 +67,7 @@ __all__ = [
     "daily_bars",
     "earnings_surprise_drift",
     "factor_premia",
+    "fund_skill_tests",
     "factor_spread_alphas",
     "factor_spread_performance",
     "filled_monthly_closes",
