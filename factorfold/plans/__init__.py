@@ -67,7 +67,6 @@ __all__ = [
     "daily_bars",
     "earnings_surprise_drift",
     "factor_premia",
-    "fund_skill_tests",
     "factor_spread_alphas",
     "factor_spread_performance",
     "filled_monthly_closes",
@@ -75,6 +74,7 @@ __all__ = [
     "fund_information_ratios",
     "fund_market_betas",
     "fund_performance_summary",
+    "fund_skill_tests",
     "market_betas",
     "momentum_12_1",
     "momentum_long_short",
