@@ -137,13 +137,19 @@ def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
 
     The book's weights are applied to each of the `window` trading days up to the end of its
     month.  The value at risk is the loss on the `worst`-th worst day, the expected shortfall
-    the mean loss of the days up to it.  Months with fewer days behind them have no row.
+    the mean loss of the days up to it.  Months with fewer days behind them have no row; one
+    without a trading day looks back from the last day before it.
     """
     days = trading_days(spark, root)
-    first = F.lag("period", window - 1).over(Window.partitionBy("index_code").orderBy("t"))
-    spans = days.select("period", "t", "month_end", first.alias("first")).where(
-        F.col("month_end") & (F.col("t") > window)).select("period", F.col("t").alias("last_t"), "first")
-    holdings = materialize(target_holdings(spark, root).join(F.broadcast(spans), "period")
+    targets = materialize(target_holdings(spark, root))
+    newest = F.lit(targets.agg(F.max("period")).first()[0]).cast("long")
+    in_order = Window.partitionBy("index_code").orderBy("t")
+    ends = days.select("index_code", "period", "t", "month_end",
+                       F.lag("period", window - 1).over(in_order).alias("first")).where("month_end")
+    until = F.greatest("period", F.coalesce(F.lead("period").over(in_order) - 1, newest))
+    spans = ends.withColumn("until", until).where(F.col("t") > window).select(
+        _months(F.col("period"), F.col("until")).alias("period"), F.col("t").alias("last_t"), "first")
+    holdings = materialize(targets.join(F.broadcast(spans), "period")
                            .withColumnRenamed("period", "book"))  # one span per month
     returns = (trading_day_closes(spark, root, days).where("prev_close is not null")
                .select("asset_id", "period", "t",

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from factorfold.operators.regression import trailing_regression
 from factorfold.plans import portfolio_backtest, portfolio_value_at_risk
+from factorfold.plans.reference import KEYS, sql_text
 from factorfold.sources.tables import SCHEMAS, table_path
+from tests.compare import assert_same, duckdb_frame
 
 A, B, UNPRICED = 1, 2, 3
 
@@ -83,3 +87,18 @@ def test_trailing_regression_is_null_where_factors_repeat_each_other(spark):
     frame = spark.createDataFrame(rows, "period long, a double, b double, y double")
     (row,) = trailing_regression(frame, ["a", "b"], "y", 1).collect()
     assert (row.n_train, row.intercept, row.beta_a, row.beta_b) == (9, None, None, None)
+
+
+def test_value_at_risk_in_months_without_a_trading_day(spark, tables_root, tmp_path):
+    """The index table without all rows of three months, the last one among them."""
+    source = tables_root / "sf0.001"
+    gone = {(2020, 6), (2021, 3), (2023, 12)}
+    levels = pq.read_table(source / "index_levels.parquet")
+    kept = [(d.year, d.month) not in gone for d in levels["day"].to_pylist()]
+    pq.write_table(levels.filter(kept), tmp_path / "index_levels.parquet")
+    for name in ("trades", "target_weights"):
+        os.symlink(source / f"{name}.parquet", tmp_path / f"{name}.parquet")
+    found = portfolio_value_at_risk(spark, str(tmp_path)).toPandas()
+    assert {y * 12 + m - 1 for y, m in gone} & set(found["period"])
+    assert_same(found, duckdb_frame(sql_text("portfolio_value_at_risk"), tmp_path),
+                KEYS["portfolio_value_at_risk"])

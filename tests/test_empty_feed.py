@@ -9,15 +9,17 @@ import pytest
 
 import factorfold.plans as plans
 from factorfold.plans.reference import TABLES
-from factorfold.streaming import streaming_bars_5min
+from factorfold.streaming import live_book_values, streaming_bars_5min
 
 JOBS = {name: getattr(plans, name) for name in plans.__all__}
-JOBS["streaming_bars_5min"] = streaming_bars_5min
+JOBS |= {"live_book_values": live_book_values, "streaming_bars_5min": streaming_bars_5min}
 TRADE_FREE = {"value_quintiles", "composite_factor_scores", "sector_neutral_scores",
               "portfolio_turnover", "fund_drawdowns", "fund_performance_summary",
-              "fund_market_betas", "fund_information_ratios"}
+              "fund_market_betas", "fund_information_ratios", "fund_skill_tests", "account_versions",
+              "crowded_books"}
 # Books without any price are held as cash, and announcements count without a reaction.
-ROWS_WITHOUT_PRICES = {"portfolio_backtest", "portfolio_value_at_risk", "earnings_surprise_drift"}
+ROWS_WITHOUT_PRICES = {"portfolio_backtest", "portfolio_value_at_risk", "earnings_surprise_drift",
+                       "live_book_values"}
 
 
 @pytest.fixture(scope="module")
