@@ -8,6 +8,8 @@ less than the penalty for keeping another language.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,13 +18,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorfold.llm.common import gather, slices
+from factorfold.llm.common import blocks, gather, slices
 
 BUCKETS = 1 << 16
 ROUNDS = 8
 UNKNOWN = "und"
 #: Log-likelihood that a further language must add, besides half the log of the word count.
 PENALTY = 5.0
+#: Characters from which a text's equal words are counted first, a part of the text at a time.
+LONG_TEXT = 1_000_000
+WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 
 def _letters() -> np.ndarray:
@@ -33,9 +38,9 @@ def _letters() -> np.ndarray:
     return table
 
 
-def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def trigrams(texts: list[str | bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigram bucket of every letter, where each word starts among them, and each word's text."""
-    data = [t.encode("utf-8", "replace") for t in texts]
+    data = [t if isinstance(t, bytes) else t.encode("utf-8", "replace") for t in texts]
     letters = _letters()[np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)]
     at = np.flatnonzero(letters)
     code = letters[at - 1] << 16 | letters[at] << 8 | letters[at + 1]
@@ -52,8 +57,18 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray
 
-    def shares(self, texts: list[str]) -> np.ndarray:
-        """Estimated share of each language in each text; zeros for texts without words."""
+    def shares_of_long(self, text: str) -> np.ndarray:
+        """The same as `shares` of one text, in memory for its different words only."""
+        words: Counter[bytes] = Counter()
+        for block in blocks(text, LONG_TEXT):
+            words.update(WORD.findall(block.encode("utf-8", "replace").lower()))
+        return self.shares([b" ".join(words)], np.array([*words.values()], np.float32))
+
+    def shares(self, texts: list[str | bytes], times: np.ndarray | None = None) -> np.ndarray:
+        """Estimated share of each language in each text; zeros for texts without words.
+
+        For a single text, `times` may say how often each of its words counts.
+        """
         out = np.zeros((len(texts), len(self.languages)), np.float32)
         bucket, starts, text = trigrams(texts)
         if not len(starts) or not self.languages:
@@ -61,9 +76,10 @@ class LanguageModel:
         word = np.add.reduceat(self.table[bucket], starts)
         word = np.exp(word - word.max(axis=1, keepdims=True))
         some, counts = np.unique(text, return_counts=True)
-        shares, fit = self._fit(word, counts, np.ones((len(some), len(self.languages)), bool))
+        shares, fit = self._fit(word, counts, np.ones((len(some), len(self.languages)), bool), times)
         live = np.arange(len(some))
-        cost = PENALTY + 0.5 * np.log(counts)
+        words = counts if times is None else times.sum(keepdims=True)
+        cost = PENALTY + 0.5 * np.log(words)
         firsts = np.cumsum(counts) - counts
         while len(live):  # drop the smallest language of each text that still has two
             live = live[(shares[live] > 0).sum(axis=1) > 1]
@@ -71,25 +87,31 @@ class LanguageModel:
                 break
             allowed = shares[live] > 0
             allowed[np.arange(len(live)), np.where(allowed, shares[live], 2).argmin(axis=1)] = False
-            fewer, worse = self._fit(word[gather(firsts[live], counts[live])], counts[live], allowed)
+            fewer, worse = self._fit(word[gather(firsts[live], counts[live])], counts[live], allowed,
+                                     times)
             better = worse + cost[live] >= fit[live]
             live, fewer, worse = live[better], fewer[better], worse[better]
             shares[live], fit[live] = fewer, worse
         out[some] = shares
         return out
 
-    def _fit(self, word: np.ndarray, counts: np.ndarray,
-             allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fit(self, word: np.ndarray, counts: np.ndarray, allowed: np.ndarray,
+             times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Shares of the allowed languages, and the log-likelihood they give each text."""
         firsts = np.cumsum(counts) - counts
+        total = counts if times is None else times.sum(keepdims=True)
         shares = (allowed / allowed.sum(axis=1, keepdims=True)).astype(np.float32)
         for step in range(ROUNDS + 1):
             part = word * np.repeat(shares, counts, axis=0)
             whole = np.maximum(part.sum(axis=1, keepdims=True), 1e-30)
             if step < ROUNDS:
-                shares = np.add.reduceat(part / whole, firsts) / counts[:, None].astype(np.float32)
+                part /= whole
+                if times is not None:
+                    part *= times[:, None]
+                shares = np.add.reduceat(part, firsts) / total[:, None].astype(np.float32)
                 shares[shares < 1e-4] = 0
-        return shares, np.add.reduceat(np.log(whole[:, 0]), firsts, dtype=np.float64)
+        fit = np.log(whole[:, 0])
+        return shares, np.add.reduceat(fit if times is None else fit * times, firsts, dtype=np.float64)
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +153,8 @@ def language(text: str | Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double")
     def most(texts: pd.Series) -> pd.DataFrame:
         texts = ["" if t is None else t for t in texts]
-        parts = [model.shares(texts[i:j]) for i, j in slices(list(map(len, texts)))]
+        parts = [model.shares(texts[i:j]) if j - i > 1 or len(texts[i]) < LONG_TEXT
+                 else model.shares_of_long(texts[i]) for i, j in slices(list(map(len, texts)))]
         shares = np.concatenate(parts) if parts else np.zeros((0, len(model.languages)))
         score = shares.max(axis=1, initial=0).astype(float)
         known = np.array([s > 0 and any(map(str.isalpha, t)) for s, t in zip(score, texts)], bool)

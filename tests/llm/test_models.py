@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorfold.llm import licences as notices
 from factorfold.llm.jobs import document_languages, document_quality
-from factorfold.llm.language import language
+from factorfold.llm.language import BUCKETS, LanguageModel, language, trigrams
 from factorfold.llm.language import train as train_languages
 from factorfold.llm.neighbours import nearest
 from factorfold.llm.quality import forward_backward, quality_score
@@ -139,6 +140,26 @@ def test_pairs_of_words_are_those_that_stand_side_by_side(spark):
         "under the", "released under", "the mit", "mit license"}
 
 
+def test_long_texts_have_the_same_shares_in_little_memory():
+    """Made-up words of two languages, three of one for each of the other."""
+    draw = random.Random(9)
+    table = np.full((BUCKETS, 2), 0.5)
+    for language, words in enumerate((NORTH, SOUTH)):
+        np.add.at(table[:, language], trigrams([_prose(draw, words, 500)])[0], 1)
+    model = LanguageModel(("north", "south"), np.log(table / table.sum(axis=0)).astype(np.float32))
+    text = _prose(draw, NORTH * 3 + SOUTH, 5000).title() + " 12, Grim-skol \u00e9."
+    np.testing.assert_allclose(model.shares_of_long(text), model.shares([text]), atol=1e-3)
+    assert not model.shares_of_long("12 34 " * 9).any()
+
+    long = text * 600  # 20 MB
+    tracemalloc.start()
+    shares = model.shares_of_long(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(shares, model.shares([text]), atol=1e-2)
+    assert len(long) > 15_000_000 and peak < 100_000_000
+
+
 def test_nearest_vectors_match_comparing_all(spark):
     draw = np.random.default_rng(4)
     table = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, size=(3000, 1))
