@@ -52,6 +52,7 @@ from factorfold.plans.signals import (
     factor_premia,
     return_forecasts,
     sector_neutral_scores,
+    signal_decay,
     top_value_screen,
     value_quintile_returns,
     value_quintiles,
@@ -95,6 +96,7 @@ __all__ = [
     "return_forecasts",
     "rolling_return_stats",
     "sector_neutral_scores",
+    "signal_decay",
     "size_value_factors",
     "statistical_factors",
     "tick_asof_prices",

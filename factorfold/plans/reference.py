@@ -55,6 +55,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "account_versions": ("asset_id", "fiscal_end", "figure", "valid_from"),
     "async_covariances": ("asset_id", "period"),
     "tick_asof_prices": ("trade_id",),
+    "signal_decay": ("signal", "horizon"),
     "crowded_books": ("as_of", "portfolio_a", "portfolio_b"),
     "live_book_values": ("portfolio_id", "day"),
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorfold.operators.portfolios import holding_returns, quantile_portfolios, screen_top_k
+from factorfold.operators.ranking import rank_correlation
 from factorfold.operators.regression import factor_premium, trailing_regression
 from factorfold.operators.scores import factor_scores, winsorized_zscores
 from factorfold.plans import panels
@@ -53,6 +54,29 @@ def factor_premia(spark: SparkSession, root: str) -> DataFrame:
     return factor_premium(panel, "value", "fwd_ret", by=["signal"])
 
 
+def signal_decay(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """How well each signal ranks assets by their return in each of the `months` months after it.
+
+    Values are rounded to 9 decimals before they are ranked, so that noise makes no order.
+    """
+    horizons = F.explode(F.sequence(F.lit(1), F.lit(months))).alias("horizon")
+    signals = panels.signal_panel(spark, root).select(
+        "signal", "asset_id", "period", F.round("value", 9).alias("x"), horizons)
+    returns = panels.monthly_return_panel(spark, root).where("ret is not null").select(
+        "asset_id", F.col("period").alias("realized"), F.round("ret", 9).alias("y"))
+    pairs = signals.withColumn("realized", F.col("period") + F.col("horizon")).join(
+        returns, ["asset_id", "realized"])
+    monthly = rank_correlation(pairs, ["signal", "horizon", "period"], "x", "y", "asset_id").withColumn(
+        "ic", F.round("ic", 12))
+    spread = F.when(F.count("ic") >= 2, F.stddev_samp("ic"))
+    found = monthly.groupBy("signal", "horizon").agg(
+        F.count("ic").alias("n_periods"), F.avg("ic").alias("mean_ic"),
+        F.when(spread > 0, F.avg("ic") * F.sqrt(F.count("ic")) / spread).alias("t_stat"))
+    every = spark.createDataFrame([(name,) for name in panels.FACTOR_SIGNALS], "signal string").select(
+        "signal", horizons)
+    return every.join(found, ["signal", "horizon"], "left").na.fill(0, ["n_periods"])
+
+
 def sector_neutral_scores(spark: SparkSession, root: str, clip: float = 0.01) -> DataFrame:
     """Composite of the five signals, winsorized and z-scored within sector and month.
 
