@@ -1,6 +1,11 @@
 """Ready-to-run jobs: each takes a session and a tables folder and returns a DataFrame."""
 
-from factorfold.plans.backtest import portfolio_backtest, portfolio_value_at_risk
+from factorfold.plans.attribution import sector_attribution
+from factorfold.plans.backtest import (
+    portfolio_backtest,
+    portfolio_risk_contributions,
+    portfolio_value_at_risk,
+)
 from factorfold.plans.books import (
     crowded_books,
     net_portfolio_returns,
@@ -88,6 +93,7 @@ __all__ = [
     "point_in_time_book_to_market",
     "portfolio_backtest",
     "portfolio_returns",
+    "portfolio_risk_contributions",
     "portfolio_turnover",
     "portfolio_value_at_risk",
     "price_move_percentiles",
@@ -95,6 +101,7 @@ __all__ = [
     "profitability_quintile_returns",
     "return_forecasts",
     "rolling_return_stats",
+    "sector_attribution",
     "sector_neutral_scores",
     "signal_decay",
     "size_value_factors",

@@ -1,6 +1,6 @@
-"""Target books on daily prices: their value between rebalances and their value at risk.
+"""Target books on daily prices: their value between rebalances, value at risk and where it comes from.
 
-Both jobs count trading days of the broad market index.  Prices are kept only for the
+All jobs count trading days of the broad market index.  Prices are kept only for the
 trading days on which an asset traded; on all others its price, and so its return, stands
 still.  Books and price changes meet on (asset, month), which spreads an asset that every
 book holds over as many keys as there are months.
@@ -131,14 +131,12 @@ def portfolio_backtest(spark: SparkSession, root: str, cost_rate: float = 0.002)
         F.when(alive, F.col(c)).otherwise(0.0).alias(c) for c in ("value", "turnover")])
 
 
-def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
-                            worst: int = 13) -> DataFrame:
-    """``portfolio_id, period, var_95, es_95``: one-day losses of each book in past markets.
+def past_moves(spark: SparkSession, root: str, window: int) -> tuple[DataFrame, DataFrame]:
+    """Target holdings, and their returns on the `window` trading days up to the end of the book's month.
 
-    The book's weights are applied to each of the `window` trading days up to the end of its
-    month.  The value at risk is the loss on the `worst`-th worst day, the expected shortfall
-    the mean loss of the days up to it.  Months with fewer days behind them have no row; one
-    without a trading day looks back from the last day before it.
+    Both have ``portfolio_id, book, asset_id, weight``; the second adds ``t, ret`` for every such day that
+    brought the asset a new price.  Books with fewer days behind them are left out; one dated in
+    a month without a trading day looks back from the last day before it.
     """
     days = trading_days(spark, root)
     targets = materialize(target_holdings(spark, root))
@@ -154,10 +152,24 @@ def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
     returns = (trading_day_closes(spark, root, days).where("prev_close is not null")
                .select("asset_id", "period", "t",
                        simple_return(F.col("close"), F.col("prev_close")).alias("ret")))
-    replayed = (holdings.withColumn("period", _months(F.col("first"), F.col("book")))
-                .join(returns, ["asset_id", "period"])
-                .where((F.col("t") > F.col("last_t") - window) & (F.col("t") <= F.col("last_t")))
-                .groupBy(*BOOK, "t").agg(F.sum(F.col("weight") * F.col("ret")).alias("ret"))
+    held = [*BOOK, "asset_id", "weight"]
+    moves = (holdings.withColumn("period", _months(F.col("first"), F.col("book")))
+             .join(returns, ["asset_id", "period"])
+             .where((F.col("t") > F.col("last_t") - window) & (F.col("t") <= F.col("last_t")))
+             .select(*held, "t", "ret"))
+    return holdings.select(*held), moves
+
+
+def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
+                            worst: int = 13) -> DataFrame:
+    """``portfolio_id, period, var_95, es_95``: one-day losses of each book in past markets.
+
+    The book's weights are applied to each of the `window` trading days up to the end of its
+    month.  The value at risk is the loss on the `worst`-th worst day, the expected shortfall
+    the mean loss of the days up to it.  Books with fewer days behind them have no row.
+    """
+    holdings, moves = past_moves(spark, root, window)
+    replayed = (moves.groupBy(*BOOK, "t").agg(F.sum(F.col("weight") * F.col("ret")).alias("ret"))
                 .groupBy(*BOOK).agg(F.collect_list("ret").alias("moved")))  # `window` at most
     moved = F.coalesce("moved", F.array().cast("array<double>"))
     still = F.array_repeat(F.lit(0.0), F.lit(window) - F.size(moved))
@@ -168,3 +180,34 @@ def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
             .select("portfolio_id", F.col("book").alias("period"),
                     (-F.element_at("lowest", worst)).alias("var_95"),
                     (-total / worst).alias("es_95")))
+
+
+def portfolio_risk_contributions(spark: SparkSession, root: str, window: int = 260) -> DataFrame:
+    """``portfolio_id, period, asset_id, weight, volatility, contribution, share`` of every holding.
+
+    A holding contributes its weight times the covariance of its daily return with the book's,
+    over the book's volatility; a negative contribution lowers the risk.  The contributions of a book add
+    up to its volatility, the shares to 1.  Both are null if the book's return does not vary.
+    """
+    holdings, moves = past_moves(spark, root, window)
+    weighted = F.col("weight") * F.col("ret")
+    that_day = Window.partitionBy(*BOOK, "t")  # one book's holdings
+    holding = [*BOOK, "asset_id"]
+    sums = (moves.withColumn("book_ret", F.sum(weighted).over(that_day)).groupBy(*holding)
+            .agg(F.sum("ret").alias("r"), F.sum(F.col("ret") * F.col("ret")).alias("rr"),
+                 F.sum(F.col("ret") * F.col("book_ret")).alias("rb")))
+    # days without a new price add nothing to these sums
+    book = Window.partitionBy(*BOOK)
+    total = F.sum(F.col("weight") * F.col("r")).over(book)
+    spread = lambda products, a, b: (products - a * b / window) / (window - 1)
+    known = (holdings.join(sums, holding, "left").na.fill(0.0, ["r", "rr", "rb"])
+             .withColumn("with_book", spread(F.col("rb"), F.col("r"), total)))
+    variance = F.sum(F.col("weight") * F.col("with_book")).over(book)
+    # anything smaller is left over from rounding
+    risk = F.when(variance > 1e-20, F.sqrt(variance))
+    return (known.withColumn("risk", risk)
+            .withColumn("contribution", F.col("weight") * F.col("with_book") / F.col("risk"))
+            .select("portfolio_id", F.col("book").alias("period"), "asset_id", "weight",
+                    F.sqrt(F.greatest(spread(F.col("rr"), F.col("r"), F.col("r")), F.lit(0.0)))
+                    .alias("volatility"),
+                    "contribution", (F.col("contribution") / F.col("risk")).alias("share")))

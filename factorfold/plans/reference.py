@@ -49,6 +49,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "size_value_factors": ("currency", "period"),
     "portfolio_backtest": ("portfolio_id", "day"),
     "portfolio_value_at_risk": ("portfolio_id", "period"),
+    "portfolio_risk_contributions": ("portfolio_id", "period", "asset_id"),
+    "sector_attribution": ("portfolio_id", "period", "currency", "sector"),
     "return_forecasts": ("asset_id", "period"),
     "earnings_surprise_drift": ("bucket",),
     "volume_bars": ("asset_id", "bar"),
@@ -58,6 +60,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "signal_decay": ("signal", "horizon"),
     "crowded_books": ("as_of", "portfolio_a", "portfolio_b"),
     "live_book_values": ("portfolio_id", "day"),
+    "signal_reactions": ("asset_id", "as_of", "signal", "sent_at"),
 }
 
 

@@ -50,14 +50,14 @@ from factorfold.sources.tables import SCHEMAS
 KEPT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
 
 
-def read_trade_stream(spark: SparkSession, path: str,
+def read_table_stream(spark: SparkSession, table: str, path: str,
                       max_files_per_trigger: int | None = None,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """Stream of trades from Parquet files at `path` (a folder, or one file).
+    """Stream of a `table`'s rows from Parquet files at `path` (a folder, or one file).
 
     A batch takes no more files or bytes than given, but one file at least.
     """
-    reader = spark.readStream.schema(SCHEMAS["trades"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:
@@ -70,6 +70,13 @@ def read_trade_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def read_trade_stream(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of trades, as :func:`read_table_stream` reads it."""
+    return read_table_stream(spark, "trades", path, max_files_per_trigger, max_bytes_per_trigger)
+
+
 def on_time_prints(trades: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Valid prints received no more than `lateness` after their exchange time."""
     return (trades.select("trade_id", "asset_id", "ts", "seq", "price", "qty", "recv_ts")
@@ -145,14 +152,14 @@ def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     if state_partitions is None:
-        return _start_with(spark, writer, {})
-    return _start_with(spark, writer, {"spark.sql.shuffle.partitions": str(state_partitions)})
+        return start_with_counts(spark, writer)
+    return start_with_counts(spark, writer, {"spark.sql.shuffle.partitions": str(state_partitions)})
 
 
-def _start_with(spark: SparkSession, writer: DataStreamWriter,
-                conf: dict[str, str]) -> StreamingQuery:
-    """Start a query under settings that it keeps and the session does not."""
-    conf = {KEPT_PROGRESS: str(1_000_000), **conf}
+def start_with_counts(spark: SparkSession, writer: DataStreamWriter,
+                      conf: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a query that keeps the counts of all its batches, and `conf`, which the session does not keep."""
+    conf = {KEPT_PROGRESS: str(1_000_000), **(conf or {})}
     previous = {key: spark.conf.get(key) for key in conf}
     try:
         for key, value in conf.items():
