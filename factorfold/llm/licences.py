@@ -1,10 +1,11 @@
 """Licence families of paragraphs, by a trained classifier that templates confirm.
 
 The words that a paragraph shares with licence notices, and pairs of them in a row, feed
-a sparse multinomial logistic regression.  It learns the families from the templates
-below and "no licence" from paragraphs of the corpus.  A likely licence is given a family
+a sparse multinomial logistic regression.  It learns the families from their names and customary
+notices, and "no licence" from paragraphs of the corpus.  A likely licence is given a family
 if it holds most words of one of that family's templates.  Without such a template it counts,
-as "unknown", only when its probability is above what nearly all paragraphs without one reach.
+as "unknown", only when its probability is above what nearly all paragraphs without a licence reach,
+and what most notices of families reach that a trial fit has not seen.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,47 +22,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorfold.llm.common import drawn
+from factorfold.llm.licence_families import FAMILIES, ORDINARY, notices
 from factorfold.session import materialize
 
-#: Customary notices of each family.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "You may not use this file except in compliance with the Apache License",
-        "Distributed under the terms of the Apache License 2.0"],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files",
-        "This project is available under the MIT license"],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License",
-        "Licensed under the GNU Lesser General Public License"],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
-        "Licensed under the BSD 3-Clause License"],
-    "CC": [
-        "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "proprietary": [
-        "All rights reserved.", "Copyright. All rights reserved.",
-        "Unauthorized copying of this file is strictly prohibited"],
-}
 WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 12
 BACKGROUND = 1000
 CONFIRMED = 0.8
+#: How many of the likeliest families are compared with their templates.
+CANDIDATES = 3
 #: Share of the paragraphs without a licence that lie at or below the threshold.
-ORDINARY = 0.999
+QUIET = 0.999
+#: Share of the notices of unseen families that may lie below the threshold.
+MISSED = 0.1
+#: The trial fit leaves out one family in this many.
+LEFT_OUT = 3
 #: Words in a row that a notice across lines may have and still be scored whole.
 STRETCH = 40
+SPELLINGS = ("licence", "licences", "licenced", "licensed", "licenses", "licensing")
 LETTER = r"[\p{L}\p{N}]"
 SENTENCE_END = r"[.!?][^\p{L}\p{N}]*$"
 CONTINUED = r"^[^\p{L}\p{N}]*(?:\p{Ll}|[0-9]+\.[0-9])"
@@ -80,22 +57,49 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(WORD, text.lower())
+
+
+def _plain(word: str) -> str:
+    return "license" if word in SPELLINGS else word
+
+
+def templates() -> dict[str, list[list[str]]]:
+    """Different words of each template by family, all forms of "license" written alike.
+
+    An identifier counts without its version, and only beside the word "license".
+    """
+    def named(short: str) -> list[str]:
+        return ["license", *[w for w in _words(short) if w.isalpha() and w not in ("only", "or", "later")]]
+
+    found = {}
+    for name, (ids, titles, texts) in FAMILIES.items():
+        each = [named(i) for i in ids] + [_words(t) for t in (*titles, *texts)]
+        found[name] = sorted({tuple(dict.fromkeys(map(_plain, t))) for t in each})
+    return {name: [list(t) for t in each] for name, each in found.items()}
+
+
+def _array(items: list) -> Column:
+    return F.array(*[_array(i) if isinstance(i, list) else F.lit(i) for i in items])
+
+
 def _grams(tokens: str) -> Column:
-    """Words that occur in some template, and each two of them that stand side by side."""
-    vocabulary = sorted({w for texts in TEMPLATES.values() for t in texts
-                         for w in re.findall(WORD, t.lower())})
+    """Words that occur in some notice, and each two of them that stand side by side."""
+    vocabulary = sorted({w for _, notice in notices() for w in _words(notice)})
     follower = F.slice(tokens, 2, F.size(tokens))
-    return _bound(F.array_intersect(F.col(tokens), F.array(*map(F.lit, vocabulary))),
-                  lambda known: F.concat(known, F.filter(F.zip_with(
-                      tokens, follower, lambda word, following: F.when(
-                          F.array_contains(known, word) & F.array_contains(known, following),
-                          F.concat_ws(" ", word, following))), lambda pair: pair.isNotNull())))
+    known = lambda word: word.isin(vocabulary)
+    return F.concat(F.filter(tokens, known), F.filter(
+        F.zip_with(tokens, follower, lambda word, following: F.when(
+            known(word) & known(following), F.concat_ws(" ", word, following))),
+        lambda pair: pair.isNotNull()))
 
 
-def _stretches(tokens: Column, step: int) -> Column:
+def _stretches(tokens: Column, step: int | Column) -> Column:
     """Overlapping stretches of 2 x `step` words; any `step` words in a row lie whole in one."""
+    step = step if isinstance(step, Column) else F.lit(step)
     return _bound(tokens, lambda t: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(t) - step, F.lit(1)), F.lit(step)),
+        F.sequence(F.lit(1), F.greatest(F.size(t) - step, F.lit(1)), step),
         lambda start: F.slice(t, start, 2 * step)))
 
 
@@ -139,28 +143,34 @@ class LicenceModel:
     threshold: float
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """`lines` (words and others) with the likeliest family and the probability of any licence."""
+        """`lines` (words and others) with the likeliest families and the probability of any licence."""
         found = self.classifier.transform(lines.withColumn("_grams", _grams("words")))
         chance = vector_to_array("probability")
-        families = F.slice(chance, 2, len(self.classes) - 1)
-        return found.select(*lines.columns, (1 - F.get(chance, F.lit(0))).alias("licence"), F.get(
-            F.array(*map(F.lit, self.classes[1:])),
-            (F.array_position(families, F.array_max(families)) - 1).cast("int")).alias("likely"))
+        families = F.zip_with(F.slice(chance, 2, len(self.classes) - 1), _array(list(self.classes[1:])),
+                              lambda p, name: F.struct(p.alias("p"), name.alias("name")))
+        return found.select(*lines.columns, (1 - F.get(chance, F.lit(0))).alias("licence"),
+                            F.slice(F.sort_array(families, asc=False), 1, CANDIDATES)["name"].alias("likely"))
+
+
+def _fit(rows: DataFrame, classes: tuple[str, ...]) -> LicenceModel:
+    """Classifier of `rows` (label, words, weight), with a threshold of one half."""
+    counted = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
+    ready = materialize(counted.transform(rows.withColumn("_grams", _grams("words"))))
+    fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30,
+                                weightCol="weight").fit(ready)
+    return LicenceModel(PipelineModel([counted, fitted]), classes, 0.5)
 
 
 def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
-    """Fit the classifier to the templates and to paragraphs of some of `docs`.
+    """Fit the classifier to the notices of all families and to paragraphs of some of `docs`.
 
     Paragraphs without a word of licensing, and unlike any template, come from about
     `background` documents, or all if there are fewer: half are learned from, and the
-    probability that nearly all of the other half stay below, but at least one half, is
-    the threshold.
+    other half helps to set the threshold for licences of no known family.  It is at least one half,
+    at least what nearly all of those paragraphs stay below, and at least what one in ten notices
+    of left-out families stays below in a trial fit without them.
     """
-    classes = (NONE, *TEMPLATES)
     spark = docs.sparkSession
-    notices = spark.createDataFrame(
-        [(float(classes.index(k)), t) for k, texts in TEMPLATES.items() for t in texts],
-        "label double, line string").select("label", words("line").alias("words"))
     cues = F.array(*map(F.lit, ("license", "licensed", "licence", "copyright", "rights", "reserved",
                                 "permission", "redistribution", "gnu", "mozilla")))
     share = background / max(docs.count(), 1)
@@ -170,17 +180,27 @@ def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
     plain = materialize(paragraphs(some).withColumn("cued", cued).filter(~F.col("cued"))
                         .select("words"))
     half = F.pmod(F.xxhash64("words"), F.lit(2))
-    learned = notices.union(plain.filter(half == 0).select(F.lit(0.0), "words"))
-    counted = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    weight = F.when(F.col("label") > 0, F.lit(20.0)).otherwise(F.lit(1.0))
-    rows = counted.transform(materialize(learned.withColumn("_grams", _grams("words"))
-                                         .withColumn("weight", weight)))
-    fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40,
-                                weightCol="weight").fit(rows)
-    model = LicenceModel(PipelineModel([counted, fitted]), classes, 0.5)
-    reached = model.score(plain.filter(half == 1).select("words")).agg(
-        F.percentile_approx("licence", ORDINARY, 100_000)).first()[0]
-    return LicenceModel(model.classifier, classes, max(0.5, reached or 0.0))
+    learned = plain.filter(half == 0).count()
+
+    def learned_from(families: list[str]) -> LicenceModel:
+        classes = (NONE, *families)
+        told = [(float(classes.index(k)), _words(t), 4.0) for k, t in notices() if k in families]
+        # no word makes a notice on its own
+        alone = sorted({w for _, words, _ in told for w in words})
+        told += [(0.0, words, 1.0) for words in [*map(_words, ORDINARY), *([w] for w in alone)]]
+        # paragraphs weigh as much as the notices, however many there are
+        each = float(len(told)) / max(learned, 1)
+        return _fit(spark.createDataFrame(told, "label double, words array<string>, weight double")
+                    .union(plain.filter(half == 0).select(F.lit(0.0), "words", F.lit(each))), classes)
+
+    left_out = list(FAMILIES)[::LEFT_OUT]
+    trial = learned_from([k for k in FAMILIES if k not in left_out])
+    unseen = spark.createDataFrame([(_words(t),) for k, t in notices() if k in left_out],
+                                   "words array<string>")
+    model = learned_from(list(FAMILIES))
+    limits = [scored.agg(F.percentile_approx("licence", at, 100_000)).first()[0] for scored, at in (
+        (model.score(plain.filter(half == 1).select("words")), QUIET), (trial.score(unseen), MISSED))]
+    return LicenceModel(model.classifier, model.classes, max(0.5, *[x or 0.0 for x in limits]))
 
 
 def licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -190,41 +210,43 @@ def licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     probability that the words are a licence at all.  A notice that runs across lines has
     one row, at the first line of its block.  Null and empty texts have no rows.
     """
-    shares = F.create_map(*[x for k, texts in TEMPLATES.items() for x in (
-        F.lit(k), F.greatest(*[_share(t) for t in texts], F.lit(0.0)))])
-    named, wrapped = F.col("family") != UNKNOWN, F.col("wrapped")
+    known = F.create_map(*[x for k, each in templates().items() for x in (F.lit(k), _array(each))])
+    checked = F.transform("likely", lambda name: F.struct(name.alias("family"), F.array_max(
+        F.transform(F.filter(known[name], _confirms), lambda t: F.size(t))).alias("held")))
+    named, wrapped = F.col("held") > 0, F.col("wrapped")
     found = (model.score(paragraphs(docs)).filter(F.col("licence") > 0.5)
-             .withColumn("family", F.when(shares[F.col("likely")] >= CONFIRMED, F.col("likely"))
-                         .otherwise(UNKNOWN))
+             .withColumn("best", F.get(F.filter(checked, lambda c: c["held"].isNotNull()), F.lit(0)))
+             .withColumn("family", F.coalesce("best.family", F.lit(UNKNOWN)))
+             .withColumn("held", F.coalesce("best.held", F.lit(0)))
              .filter(named | (F.col("licence") > model.threshold)))
-    # a line's own notice stands before the same one in its block, a named block before
-    # its unnamed lines, and those before an unnamed block
-    block = Window.partitionBy("row", "block")
+    # lines hold a notice together if they confirm a longer template than any of them does; it then
+    # stands for theirs and for unnamed lines around it
+    block, family = (Window.partitionBy("row", "block", *more) for more in ((), ("family",)))
     same = Window.partitionBy("row", "block", "family", "wrapped").orderBy(F.desc("licence"))
-    told = (found.withColumn("own", F.collect_set(F.when(~wrapped, F.col("family"))).over(block))
-            .withColumn("across", F.collect_set(F.when(wrapped & named, F.col("family"))).over(block))
+    longest = lambda rows: F.coalesce(F.max(F.when(rows, F.col("held"))).over(family), F.lit(0))
+    told = (found.withColumn("across", longest(wrapped) > longest(~wrapped))
+            .withColumn("any_across", F.max("across").over(block))
+            .withColumn("alone", ~F.max(named | ~wrapped).over(block))
             .withColumn("nth", F.row_number().over(same)))
-    new = F.size(F.array_except("across", "own")) > 0
-    first = (F.col("nth") == 1) & ~F.array_contains("own", F.col("family"))
-    alone = (F.size("own") == 0) & (F.size("across") == 0)
-    return told.filter(F.when(wrapped, first & (named | alone)).otherwise(named | ~new)).select(
+    return told.filter(F.when(wrapped, (F.col("nth") == 1) & (F.col("across") | F.col("alone")))
+                       .when(named, ~F.col("across")).otherwise(~F.col("any_across"))).select(
         "doc_id", "place", "family", "licence")
 
 
-def _share(template: str) -> Column:
-    """Greatest share of a template's different words that stand close together in a line."""
-    known = re.findall(WORD, template.lower())
-    held = F.transform(_stretches(F.col("words"), 2 * len(known)), lambda part: F.size(
-        F.array_intersect(F.array(*map(F.lit, known)), part)))
-    return F.array_max(held) / len(set(known))
+def _confirms(template: Column) -> Column:
+    """Whether most of a template's different words stand close together in a line."""
+    alike = F.transform("words", lambda w: F.when(w.isin(*SPELLINGS), "license").otherwise(w))
+    return F.exists(_stretches(alike, 2 * F.size(template)), lambda part: F.size(
+        F.array_intersect(template, part)) >= CONFIRMED * F.size(template))
 
 
 def _resembles() -> Column:
     """Whether a line holds most of a template, or is itself mostly a piece of one."""
-    def alike(template: Column) -> Column:
-        common = F.size(F.array_intersect(template, F.col("words")))
-        whole = F.size(F.array_distinct(template))
-        return ((common >= CONFIRMED * F.least(whole, F.size(F.array_distinct("words"))))
+    every = _array([t for each in templates().values() for t in each])
+
+    def alike(template: Column, said: Column) -> Column:
+        common, whole = F.size(F.array_intersect(template, said)), F.size(template)
+        return ((common >= CONFIRMED * F.least(whole, F.size(said)))
                 & (common >= F.least(whole, F.lit(5)) * CONFIRMED))
 
-    return reduce(or_, [alike(words(F.lit(t))) for texts in TEMPLATES.values() for t in texts])
+    return _bound(F.array_distinct("words"), lambda said: F.exists(every, lambda t: alike(t, said)))
