@@ -6,15 +6,16 @@ cannot infer one) and goes through three steps:
 1. **lateness rule** - a print received more than `lateness` after its
    exchange time is dropped by an explicit row filter on ``recv_ts``, so
    what counts never depends on how rows happen to fall into batches;
-2. **de-duplication** - copies share ``trade_id`` and ``ts``; keying the
-   streaming ``dropDuplicates`` on both lets the watermark evict its state;
-3. **windowed aggregation** - fixed event-time windows per asset, emitted
-   in append mode once the watermark passes their end, so each bar is
-   written exactly once to an append-only Parquet table.
+2. **de-duplication** - copies share ``trade_id`` and ``ts``, and so fall into
+   one window;
+3. **windowed aggregation** - fixed event-time windows per asset, written
+   once the watermark passes their end, so each bar is written exactly once
+   to an append-only Parquet table.
 
-The checkpoint folder records source offsets, state and committed sink
-files, so a stopped job resumes where it left off without losing or
-double-counting prints.
+Each batch computes the windows it closes in full and keeps only the prints of
+windows still open (see :mod:`factorfold.streaming.settled`).  The checkpoint
+folder records source offsets and these prints, so a stopped job resumes where
+it left off without losing or double-counting prints.
 
 Watermark delay.  The feed arrives in receipt order and a print is never
 received before its exchange time.  Every print already seen was received
@@ -24,9 +25,9 @@ millisecond the watermark therefore stays strictly below the ``ts`` of any
 print that passes the lateness rule: the watermark only decides when a
 window is final, never which prints count.
 
-Files picked up out of receipt order can break that: prints behind the
-watermark would then be missing from the bars.  Spark counts them, and
-:func:`finish` raises :class:`PrintsDropped` if there were any.
+Files picked up out of receipt order can break that: their prints would be
+missing from windows already written.  The stream then stops, and
+:func:`finish` raises :class:`PrintsDropped`.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,7 +45,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from factorfold.operators.bars import bar_aggregates
 from factorfold.session import checkpoint_root, materialize
 from factorfold.sources.tables import SCHEMAS
-
+from factorfold.streaming.settled import PrintsDropped, Settling, lay_out
 
 #: How many of a query's latest batches keep their counts.
 KEPT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
@@ -132,21 +133,30 @@ def start_bar_stream(spark: SparkSession, source: str | DataFrame, job: BarJob,
     (run it on a schedule); otherwise it runs continuously, triggering
     every `processing_time` if given.
 
-    `state_partitions` fixes how many partitions hold the de-duplication
-    and window state.  Spark takes it from ``spark.sql.shuffle.partitions``
+    `state_partitions` fixes how many partitions de-duplicate and
+    aggregate a batch.  Spark takes it from ``spark.sql.shuffle.partitions``
     when the query first starts and keeps it in the checkpoint for the
     query's life; None leaves the session's setting in force.
+
+    Each batch's bars lie in a folder of their own below `job.output`.
     """
     if isinstance(source, DataFrame):
         stream = source
     else:
         stream = read_trade_stream(spark, source, max_files_per_trigger,
                                    max_bytes_per_trigger)
-    bars = windowed_bars(on_time_prints(stream, lateness), duration, lateness)
-    writer = (bars.writeStream.format("parquet")
-              .option("path", job.output)
-              .option("checkpointLocation", job.checkpoint)
-              .outputMode("append"))
+    prints, held = on_time_prints(stream, lateness).drop("recv_ts"), f"{job.checkpoint}/held"
+    watermark = F.max("ts") - F.expr(f"INTERVAL {lateness} 1 millisecond")
+    closing = Settling(
+        due=watermark,
+        late=lambda due: F.window("ts", duration)["end"] <= due,
+        held=lambda due: F.window("ts", duration)["end"] > due,
+        results=lambda rows, due: windowed_bars(
+            rows.where(F.window("ts", duration)["end"] <= due), duration, lateness))
+    lay_out(spark, job.output, BAR_SCHEMA)
+    lay_out(spark, held, prints.schema)
+    writer = (prints.writeStream.foreachBatch(closing.into(job.output, held))
+              .option("checkpointLocation", job.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -170,10 +180,6 @@ def start_with_counts(spark: SparkSession, writer: DataStreamWriter,
             spark.conf.set(key, value)
 
 
-class PrintsDropped(RuntimeError):
-    """On-time prints came behind the watermark and are missing from the written bars."""
-
-
 def follow(query: StreamingQuery, note: Callable[[list[tuple[int, int]]], None],
            seconds: int = 5) -> None:
     """Wait until `query` ends; hand (batch, prints dropped) of its batches to `note` as they finish."""
@@ -201,15 +207,22 @@ def finish(query: StreamingQuery, note: Callable[[list[tuple[int, int]]], None]
         if note:
             note(batches)
 
-    follow(query, count)
+    out_of_order = "prints came behind the watermark: the feed's files were not picked up in receipt order"
+    try:
+        follow(query, count)
+    except StreamingQueryException as error:
+        if PrintsDropped.__name__ in str(error):
+            raise PrintsDropped(out_of_order) from error
+        raise
     if sum(dropped):
-        raise PrintsDropped(f"{sum(dropped)} prints came behind the watermark: the feed's files were "
-                            "not picked up in receipt order")
+        raise PrintsDropped(f"{sum(dropped)} {out_of_order}")
 
 
 BAR_SCHEMA = ("asset_id long, window_start timestamp, window_end timestamp, open double, "
               "high double, low double, close double, volume double, notional double, "
               "vwap double, n_trades long")
+#: Where the runs of :func:`streaming_bars_5min` lie below the checkpoint root.
+RUNS = "five_minute_bars"
 #: How many prints each batch of a job dropped; `attempt` counts the job's starts from scratch.
 DROP_SCHEMA = "attempt int, batch long, dropped long"
 
@@ -218,14 +231,14 @@ def final_bars(spark: SparkSession, source: str, job: BarJob, duration: str = "5
                lateness: str = "10 minutes") -> DataFrame:
     """All bars once the feed has ended: written bars plus the still-open windows.
 
-    Append mode holds back windows the watermark has not passed.  When
+    The stream holds back windows the watermark has not passed.  When
     the input is known to be complete those windows are final too, and
     they are computed in batch here.  The written table holds every
     window ending at or before the watermark and none after it, so the
     windows still open are exactly those ending after the latest written
     window end (all of them if nothing has been written yet).
     """
-    written = spark.read.schema(BAR_SCHEMA).parquet(job.output)
+    written = spark.read.schema(BAR_SCHEMA).parquet(job.output).drop("batch")
     last_end = written.agg(F.max("window_end")).first()[0]
     trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
     prints = on_time_prints(trades, lateness)
@@ -264,28 +277,28 @@ def streaming_bars_5min(spark: SparkSession, root: str, run_id: str | None = Non
     one ended or was stopped; without one, every run has a job folder of its own below
     the session's checkpoint root.
 
-    The job folder keeps how many prints each batch dropped because files did not lie in
-    receipt order.  If any did, the written bars miss prints for good, and all bars are computed in batch.
+    If files did not lie in receipt order, the written bars would miss prints.  The job folder keeps a
+    note of that, and all bars are computed in batch, then and in later runs.
     If a run was stopped right between a batch and its note, the stream starts again from the first file.
     """
     source, run = f"{root.rstrip('/')}/trades.parquet", run_id or uuid.uuid4().hex
-    drops = f"{checkpoint_root(spark)}/streaming_bars_5min/{run}/drops"
+    drops = f"{checkpoint_root(spark)}/{RUNS}/{run}/drops"
     _note_drops(spark, drops, 0, [(-1, 0)])
     noted = materialize(spark.read.schema(DROP_SCHEMA).parquet(drops))
     attempt, dropped = noted.agg(F.max("attempt"), F.sum("dropped")).first()
-    job = BarJob.under(spark, "streaming_bars_5min", f"{run}/{attempt}")
+    job = BarJob.under(spark, RUNS, f"{run}/{attempt}")
     known = noted.where(F.col("attempt") == attempt)
     if not _finished_batches(spark, job).join(known, "batch", "left_anti").isEmpty():
         attempt += 1
         _note_drops(spark, drops, attempt, [(-1, 0)])
-        job = BarJob.under(spark, "streaming_bars_5min", f"{run}/{attempt}")
-    try:
-        if dropped:
-            raise PrintsDropped("an earlier run dropped prints")
-        finish(start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
-                                state_partitions=state_partitions),
-               lambda batches: _note_drops(spark, drops, attempt, batches))
-    except PrintsDropped:
-        trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
-        return windowed_bars(on_time_prints(trades))
-    return final_bars(spark, source, job)
+        job = BarJob.under(spark, RUNS, f"{run}/{attempt}")
+    if not dropped:
+        try:
+            finish(start_bar_stream(spark, source, job, max_bytes_per_trigger=batch_bytes,
+                                    state_partitions=state_partitions),
+                   lambda batches: _note_drops(spark, drops, attempt, batches))
+            return final_bars(spark, source, job)
+        except PrintsDropped:
+            _note_drops(spark, drops, attempt, [(-1, 1)])
+    trades = spark.read.schema(SCHEMAS["trades"]).parquet(source)
+    return windowed_bars(on_time_prints(trades))

@@ -231,3 +231,20 @@ def test_a_run_stopped_between_two_batches_streams_on(spark, tables_root, monkey
     assert spark.read.parquet(started[0].output).count() > 0
     want = duckdb_frame(sql_text("streaming_bars_5min"), tables_root / "sf0.01")
     assert_same(result, want, KEYS["streaming_bars_5min"])
+
+
+def test_only_prints_of_open_windows_are_held_between_batches(spark):
+    # made-up prints for the test: one a minute over five hours
+    minute = F.timestamp_seconds(F.lit(1_600_000_000) + 60 * F.col("id"))
+    feed = spark.range(300).select(
+        F.col("id").alias("trade_id"), (F.col("id") % 3).alias("asset_id"), minute.alias("ts"),
+        F.col("id").alias("seq"), F.lit(10.0).alias("price"), F.lit(1.0).alias("qty"), minute.alias("recv_ts"))
+    scratch = Path(tempfile.mkdtemp(prefix="bars-held-"))
+    feed.coalesce(1).write.parquet(str(scratch / "feed"))
+    job = BarJob(output=str(scratch / "bars"), checkpoint=str(scratch / "checkpoint"))
+    query = start_bar_stream(spark, str(scratch / "feed"), job, state_partitions=2)
+    finish(query)
+    assert not any(batch["stateOperators"] for batch in query.recentProgress)
+    assert 10 <= spark.read.parquet(f"{job.checkpoint}/held").count() <= 15
+    bars_of_minutes = final_bars(spark, str(scratch / "feed"), job)
+    assert bars_of_minutes.agg(F.sum("n_trades")).first()[0] == 300
