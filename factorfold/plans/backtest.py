@@ -134,9 +134,13 @@ def portfolio_backtest(spark: SparkSession, root: str, cost_rate: float = 0.002)
 def past_moves(spark: SparkSession, root: str, window: int) -> tuple[DataFrame, DataFrame]:
     """Target holdings, and their returns on the `window` trading days up to the end of the book's month.
 
-    Both have ``portfolio_id, book, asset_id, weight``; the second adds ``t, ret`` for every such day that
-    brought the asset a new price.  Books with fewer days behind them are left out; one dated in
+    Both have ``portfolio_id, book, asset_id, weight``; the second adds ``period, t, ret`` for every such day
+    that brought the asset a new price.  Books with fewer days behind them are left out; one dated in
     a month without a trading day looks back from the last day before it.
+
+    An asset's returns travel to the books as one row per month, and become one row per day only where all
+    of a book's returns of that month have met: what is grouped by ``portfolio_id, book, period`` and more is
+    not moved again.
     """
     days = trading_days(spark, root)
     targets = materialize(target_holdings(spark, root))
@@ -149,14 +153,17 @@ def past_moves(spark: SparkSession, root: str, window: int) -> tuple[DataFrame,
         _months(F.col("period"), F.col("until")).alias("period"), F.col("t").alias("last_t"), "first")
     holdings = materialize(targets.join(F.broadcast(spans), "period")
                            .withColumnRenamed("period", "book"))  # one span per month
+    ret = simple_return(F.col("close"), F.col("prev_close")).alias("ret")
     returns = (trading_day_closes(spark, root, days).where("prev_close is not null")
-               .select("asset_id", "period", "t",
-                       simple_return(F.col("close"), F.col("prev_close")).alias("ret")))
+               .groupBy("asset_id", "period").agg(F.collect_list(F.struct("t", ret)).alias("days"))
+               .select("asset_id", "period", F.col("days.t").alias("ts"), F.col("days.ret").alias("rets")))
     held = [*BOOK, "asset_id", "weight"]
     moves = (holdings.withColumn("period", _months(F.col("first"), F.col("book")))
              .join(returns, ["asset_id", "period"])
+             .select(*held, "period", "last_t", "ts", "rets").repartition(*BOOK, "period")
+             .select(*held, "period", "last_t", F.inline(F.arrays_zip("ts", "rets")).alias("t", "ret"))
              .where((F.col("t") > F.col("last_t") - window) & (F.col("t") <= F.col("last_t")))
-             .select(*held, "t", "ret"))
+             .drop("last_t"))
     return holdings.select(*held), moves
 
 
@@ -169,7 +176,7 @@ def portfolio_value_at_risk(spark: SparkSession, root: str, window: int = 260,
     the mean loss of the days up to it.  Books with fewer days behind them have no row.
     """
     holdings, moves = past_moves(spark, root, window)
-    replayed = (moves.groupBy(*BOOK, "t").agg(F.sum(F.col("weight") * F.col("ret")).alias("ret"))
+    replayed = (moves.groupBy(*BOOK, "period", "t").agg(F.sum(F.col("weight") * F.col("ret")).alias("ret"))
                 .groupBy(*BOOK).agg(F.collect_list("ret").alias("moved")))  # `window` at most
     moved = F.coalesce("moved", F.array().cast("array<double>"))
     still = F.array_repeat(F.lit(0.0), F.lit(window) - F.size(moved))

@@ -86,3 +86,11 @@ def test_print_scans_read_only_needed_columns_with_pushed_filters(spark, tables_
 
 def test_the_feed_report_stores_nothing(spark, tables_root):
     assert len(plans_of(plans.print_quality, spark, str(tables_root / "sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("name", ["portfolio_value_at_risk"])
+def test_returns_reach_the_books_by_month_not_by_day(spark, tables_root, name):
+    plan = _plan(getattr(plans, name)(spark, str(tables_root / "sf0.001")))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("portfolio_id#" in k and "period#" in k for k in keys)
+    assert not any("portfolio_id#" in k and re.search(r"\bt#", k) for k in keys)
