@@ -198,7 +198,7 @@ def portfolio_risk_contributions(spark: SparkSession, root: str, window: int = 2
     """
     holdings, moves = past_moves(spark, root, window)
     weighted = F.col("weight") * F.col("ret")
-    that_day = Window.partitionBy(*BOOK, "t")  # one book's holdings
+    that_day = Window.partitionBy(*BOOK, "period", "t")  # one book's holdings
     holding = [*BOOK, "asset_id"]
     sums = (moves.withColumn("book_ret", F.sum(weighted).over(that_day)).groupBy(*holding)
             .agg(F.sum("ret").alias("r"), F.sum(F.col("ret") * F.col("ret")).alias("rr"),

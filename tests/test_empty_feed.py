@@ -19,7 +19,7 @@ TRADE_FREE = {"value_quintiles", "composite_factor_scores", "sector_neutral_scor
               "crowded_books"}
 # Books without any price are held as cash, and announcements count without a reaction.
 ROWS_WITHOUT_PRICES = {"portfolio_backtest", "portfolio_value_at_risk", "earnings_surprise_drift",
-                       "live_book_values", "signal_decay"}
+                       "live_book_values", "signal_decay", "portfolio_risk_contributions"}
 
 
 @pytest.fixture(scope="module")

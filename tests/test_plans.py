@@ -88,7 +88,7 @@ def test_the_feed_report_stores_nothing(spark, tables_root):
     assert len(plans_of(plans.print_quality, spark, str(tables_root / "sf0.001"))) == 1
 
 
-@pytest.mark.parametrize("name", ["portfolio_value_at_risk"])
+@pytest.mark.parametrize("name", ["portfolio_value_at_risk", "portfolio_risk_contributions"])
 def test_returns_reach_the_books_by_month_not_by_day(spark, tables_root, name):
     plan = _plan(getattr(plans, name)(spark, str(tables_root / "sf0.001")))
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
