@@ -87,20 +87,21 @@ def group_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str
         *([F.col("rows._part").alias(part_name)] if part_name else []))
 
 
-def rank_correlation(df: DataFrame, group: Sequence[str], x: str, y: str, key: str) -> DataFrame:
+def rank_correlation(df: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """`group` and ``ic``: the correlation of the ranks of `x` and `y` within each group.
 
     Equal values share their mean rank.  ``ic`` is null for fewer than two rows, or if all values of
-    either column are equal.  `key` tells the rows of a group apart.
+    either column are equal.  The rows move once, to where their group is sorted by each column in turn; this
+    suits many groups, such as the cross-sections of many months.
     """
-    ranked = df
-    for column in (x, y):
-        ranked = group_rank(ranked, group, [column, key], rank="_rank", size="_size").withColumn(
-            f"_mean_{column}", F.avg("_rank").over(Window.partitionBy(*group, column))).drop("_rank", "_size")
-    a, b = f"_mean_{x}", f"_mean_{y}"
-    spread = F.stddev_pop(a) * F.stddev_pop(b)
-    return ranked.groupBy(*group).agg(
-        F.when(spread > 0, F.covar_pop(a, b) / spread).alias("ic"))
+    def mean_rank(column: str) -> Column:
+        ahead = F.rank().over(Window.partitionBy(*group).orderBy(column))
+        return ahead + (F.count(F.lit(1)).over(Window.partitionBy(*group, column)) - 1) / 2
+
+    ranked = (df.select(*group, x, y).repartition(*group).withColumn("_x", mean_rank(x))
+              .withColumn("_y", mean_rank(y)))
+    spread = F.stddev_pop("_x") * F.stddev_pop("_y")
+    return ranked.groupBy(*group).agg(F.when(spread > 0, F.covar_pop("_x", "_y") / spread).alias("ic"))
 
 
 def ntile_bucket(rank: Column | str, size: Column | str, n: int) -> Column:

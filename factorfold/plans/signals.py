@@ -66,7 +66,7 @@ def signal_decay(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
         "asset_id", F.col("period").alias("realized"), F.round("ret", 9).alias("y"))
     pairs = signals.withColumn("realized", F.col("period") + F.col("horizon")).join(
         returns, ["asset_id", "realized"])
-    monthly = rank_correlation(pairs, ["signal", "horizon", "period"], "x", "y", "asset_id").withColumn(
+    monthly = rank_correlation(pairs, ["signal", "horizon", "period"], "x", "y").withColumn(
         "ic", F.round("ic", 12))
     spread = F.when(F.count("ic") >= 2, F.stddev_samp("ic"))
     found = monthly.groupBy("signal", "horizon").agg(

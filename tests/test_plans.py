@@ -94,3 +94,7 @@ def test_returns_reach_the_books_by_month_not_by_day(spark, tables_root, name):
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert any("portfolio_id#" in k and "period#" in k for k in keys)
     assert not any("portfolio_id#" in k and re.search(r"\bt#", k) for k in keys)
+
+
+def test_signal_ranks_are_not_stored(spark, tables_root):
+    assert len(plans_of(plans.signal_decay, spark, str(tables_root / "sf0.001"))) == 1
