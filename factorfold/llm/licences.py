@@ -2,33 +2,35 @@
 
 The words that a paragraph shares with licence notices, and pairs of them in a row, feed
 a sparse multinomial logistic regression.  It learns the families from their names and customary
-notices, and "no licence" from paragraphs of the corpus.  A likely licence is given a family
+notices, and "no licence" from all paragraphs of the corpus that hold none.  A likely licence is given a family
 if it holds most words of one of that family's templates.  Without such a template it counts,
 as "unknown", only when its probability is above what nearly all paragraphs without a licence reach,
-and what most notices of families reach that a trial fit has not seen.
+and what most notices of families reach that trial fits have not seen.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorfold.llm.common import drawn
 from factorfold.llm.licence_families import FAMILIES, ORDINARY, notices
 from factorfold.session import materialize
 
 WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 12
-BACKGROUND = 1000
+#: Words that keep a paragraph from being learned as one without a licence.
+CUES = ("license", "licensed", "licence", "copyright", "rights", "reserved", "permission", "redistribution",
+        "gnu", "mozilla")
 CONFIRMED = 0.8
 #: How many of the likeliest families are compared with their templates.
 CANDIDATES = 3
@@ -36,7 +38,7 @@ CANDIDATES = 3
 QUIET = 0.999
 #: Share of the notices of unseen families that may lie below the threshold.
 MISSED = 0.1
-#: The trial fit leaves out one family in this many.
+#: Each trial fit leaves out one family in this many.
 LEFT_OUT = 3
 #: Words in a row that a notice across lines may have and still be scored whole.
 STRETCH = 40
@@ -103,14 +105,8 @@ def _stretches(tokens: Column, step: int | Column) -> Column:
         lambda start: F.slice(t, start, 2 * step)))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """Words of every line of `docs` (doc_id, text), and of lines that a sentence may run across.
-
-    A block is a run of lines without a blank one, or one of comment marks only, that
-    ends where a line ends a sentence.  Returns row (a number of the input row), doc_id,
-    block (its first line), place, wrapped and words: one row for each line, and for a
-    block of several lines also one for each stretch of its words, placed at its first line.
-    """
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of lines of `docs`, as :func:`paragraphs` cuts them: row, doc_id, block and its paragraphs."""
     def begins(before: Column, line: Column) -> Column:
         over = before.rlike(SENTENCE_END) & ~line.rlike(CONTINUED)
         return F.coalesce(~before.rlike(LETTER) | over, F.lit(True))
@@ -129,9 +125,20 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     alone = F.transform("lines", lambda said, i: piece(F.col("block") + i, False, said))
     joined = F.when(F.size("lines") > 1, F.transform(
         _stretches(F.flatten("lines"), STRETCH), lambda said: piece(F.col("block"), True, said)))
-    return (rows.select("row", "doc_id", "block", F.explode(
-        F.concat(alone, F.coalesce(joined, F.array()))).alias("p"))
-        .select("row", "doc_id", "block", "p.*").filter(F.size("words") > 0))
+    return rows.select("row", "doc_id", "block",
+                       F.concat(alone, F.coalesce(joined, F.array())).alias("paragraphs"))
+
+
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """Words of every line of `docs` (doc_id, text), and of lines that a sentence may run across.
+
+    A block is a run of lines without a blank one, or one of comment marks only, that
+    ends where a line ends a sentence.  Returns row (a number of the input row), doc_id,
+    block (its first line), place, wrapped and words: one row for each line, and for a
+    block of several lines also one for each stretch of its words, placed at its first line.
+    """
+    return (_blocks(docs).select("row", "doc_id", "block", F.explode("paragraphs").alias("p"))
+            .select("row", "doc_id", "block", "p.*").filter(F.size("words") > 0))
 
 
 @dataclass(frozen=True)
@@ -152,55 +159,78 @@ class LicenceModel:
                             F.slice(F.sort_array(families, asc=False), 1, CANDIDATES)["name"].alias("likely"))
 
 
-def _fit(rows: DataFrame, classes: tuple[str, ...]) -> LicenceModel:
-    """Classifier of `rows` (label, words, weight), with a threshold of one half."""
-    counted = HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    ready = materialize(counted.transform(rows.withColumn("_grams", _grams("words"))))
-    fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30,
-                                weightCol="weight").fit(ready)
-    return LicenceModel(PipelineModel([counted, fitted]), classes, 0.5)
+def _hashed() -> HashingTF:
+    return HashingTF(inputCol="_grams", outputCol="features", numFeatures=FEATURES, binary=True)
 
 
-def train(docs: DataFrame, background: int = BACKGROUND) -> LicenceModel:
-    """Fit the classifier to the notices of all families and to paragraphs of some of `docs`.
+def _background(docs: DataFrame) -> DataFrame:
+    """What the classifier sees of all paragraphs of `docs` without a licence: features, n and half.
 
-    Paragraphs without a word of licensing, and unlike any template, come from about
-    `background` documents, or all if there are fewer: half are learned from, and the
-    other half helps to set the threshold for licences of no known family.  It is at least one half,
-    at least what nearly all of those paragraphs stay below, and at least what one in ten notices
-    of left-out families stays below in a trial fit without them.
+    These are the paragraphs of blocks without a word of licensing and unlike any template.
+    Those with the same features are one row, and n is their number.  half, 0 or 1, parts the rows in two.
+    """
+    cued = F.exists("paragraphs", lambda p: F.arrays_overlap(p["words"], _array(list(CUES)))
+                    | _resembles(p["words"]))
+    grams = F.sort_array(F.array_distinct(_grams("words")))
+    sets = (_blocks(docs).filter(~cued).select(F.explode("paragraphs.words").alias("words"))
+            .filter(F.size("words") > 0).groupBy(grams.alias("_grams")).agg(F.count("*").alias("n")))
+    half = F.pmod(F.xxhash64("_grams"), F.lit(2)).alias("half")
+    return materialize(_hashed().transform(sets).select("features", "n", half))
+
+
+def _fit(families: list[str], background: DataFrame) -> LogisticRegressionModel:
+    """Classifier of no licence, learned from `background`, and of `families`, from their notices."""
+    classes = (NONE, *families)
+    told = [(float(classes.index(k)), _words(t), 4.0) for k, t in notices() if k in families]
+    # no word makes a notice on its own
+    alone = sorted({w for _, words, _ in told for w in words})
+    told += [(0.0, words, 1.0) for words in [*map(_words, ORDINARY), *([w] for w in alone)]]
+    # paragraphs weigh as much as the notices, however many there are
+    each = len(told) / (background.agg(F.sum("n")).first()[0] or 1)
+    rows = background.sparkSession.createDataFrame(told, "label double, words array<string>, weight double")
+    learned = _hashed().transform(rows.withColumn("_grams", _grams("words"))).select(
+        "label", "features", "weight").union(
+        background.select(F.lit(0.0), "features", F.col("n") * F.lit(each)))
+    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, weightCol="weight").fit(learned)
+
+
+def _reached(scored: DataFrame, share: float) -> float:
+    """Least licence probability that a `share` of the paragraphs in `scored` (licence, n) do not exceed.
+
+    Paragraphs are counted by steps of a ten-thousandth.
+    """
+    steps = (scored.groupBy(F.floor(F.col("licence") * 10_000).alias("step"))
+             .agg(F.sum("n").alias("n"), F.max("licence").alias("most")).orderBy("step").collect())
+    wanted, below = share * sum(step.n for step in steps), 0
+    for step in steps:
+        below += step.n
+        if below >= wanted:
+            return step.most
+    return 0.0
+
+
+def train(docs: DataFrame) -> LicenceModel:
+    """Fit the classifier to the notices of all families and to all paragraphs of `docs` without a licence.
+
+    Two trial fits set the threshold for licences of no known family.  Each learns from one half of
+    those paragraphs and without some of the families.  The threshold is at least one half, at least what
+    nearly all paragraphs stay below in the trial that has not seen them, and at least what one in
+    ten notices of left-out families stays below.
     """
-    spark = docs.sparkSession
-    cues = F.array(*map(F.lit, ("license", "licensed", "licence", "copyright", "rights", "reserved",
-                                "permission", "redistribution", "gnu", "mozilla")))
-    share = background / max(docs.count(), 1)
-    some = docs.select("doc_id", "text").filter(drawn(share, "doc_id", "text")).distinct()
-    cued = F.max(F.arrays_overlap("words", cues) | _resembles()).over(
-        Window.partitionBy("row", "block"))
-    plain = materialize(paragraphs(some).withColumn("cued", cued).filter(~F.col("cued"))
-                        .select("words"))
-    half = F.pmod(F.xxhash64("words"), F.lit(2))
-    learned = plain.filter(half == 0).count()
-
-    def learned_from(families: list[str]) -> LicenceModel:
-        classes = (NONE, *families)
-        told = [(float(classes.index(k)), _words(t), 4.0) for k, t in notices() if k in families]
-        # no word makes a notice on its own
-        alone = sorted({w for _, words, _ in told for w in words})
-        told += [(0.0, words, 1.0) for words in [*map(_words, ORDINARY), *([w] for w in alone)]]
-        # paragraphs weigh as much as the notices, however many there are
-        each = float(len(told)) / max(learned, 1)
-        return _fit(spark.createDataFrame(told, "label double, words array<string>, weight double")
-                    .union(plain.filter(half == 0).select(F.lit(0.0), "words", F.lit(each))), classes)
-
-    left_out = list(FAMILIES)[::LEFT_OUT]
-    trial = learned_from([k for k in FAMILIES if k not in left_out])
-    unseen = spark.createDataFrame([(_words(t),) for k, t in notices() if k in left_out],
-                                   "words array<string>")
-    model = learned_from(list(FAMILIES))
-    limits = [scored.agg(F.percentile_approx("licence", at, 100_000)).first()[0] for scored, at in (
-        (model.score(plain.filter(half == 1).select("words")), QUIET), (trial.score(unseen), MISSED))]
-    return LicenceModel(model.classifier, model.classes, max(0.5, *[x or 0.0 for x in limits]))
+    background = _background(docs)
+    licence = (1 - F.get(vector_to_array("probability"), F.lit(0))).alias("licence")
+    quiet, unseen = [], []
+    for half in range(2):
+        left_out = list(FAMILIES)[half::LEFT_OUT]
+        trial = _fit([k for k in FAMILIES if k not in left_out], background.filter(F.col("half") == half))
+        asked = docs.sparkSession.createDataFrame(
+            [(_words(t), 1) for k, t in notices() if k in left_out], "words array<string>, n long")
+        unseen.append(trial.transform(_hashed().transform(asked.withColumn("_grams", _grams("words"))))
+                      .select(licence, "n"))
+        quiet.append(trial.transform(background.filter(F.col("half") != half)).select(licence, "n"))
+    threshold = max(0.5, _reached(quiet[0].union(quiet[1]), QUIET), _reached(unseen[0].union(unseen[1]), MISSED))
+    return LicenceModel(PipelineModel([_hashed(), _fit(list(FAMILIES), background)]),
+                        (NONE, *FAMILIES), threshold)
 
 
 def licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -240,13 +270,22 @@ def _confirms(template: Column) -> Column:
         F.array_intersect(template, part)) >= CONFIRMED * F.size(template))
 
 
-def _resembles() -> Column:
-    """Whether a line holds most of a template, or is itself mostly a piece of one."""
-    every = _array([t for each in templates().values() for t in each])
+def _resembles(said: Column) -> Column:
+    """Whether a line without any of CUES holds most of a template, or is itself mostly a piece of one."""
+    # all but this many of a template's words can be missing from a line that is like it
+    least = lambda template: math.ceil(min(len(template), 5) * CONFIRMED)
+    every = [t for each in templates().values() for t in each
+             if len(t) - len(set(t) & set(CUES)) >= least(t)]
+    # a line with most of a template has one of its longest words, as there are more of them than may be missing
+    telling = sorted({w for t in every for w in sorted(t, key=len)[math.ceil(len(t) * CONFIRMED) - 1:]})
+    known = sorted({w for t in every for w in t})
 
     def alike(template: Column, said: Column) -> Column:
         common, whole = F.size(F.array_intersect(template, said)), F.size(template)
         return ((common >= CONFIRMED * F.least(whole, F.size(said)))
                 & (common >= F.least(whole, F.lit(5)) * CONFIRMED))
 
-    return _bound(F.array_distinct("words"), lambda said: F.exists(every, lambda t: alike(t, said)))
+    return _bound(F.array_distinct(said), lambda said: (
+        F.exists(said, lambda w: w.isin(telling))
+        | (F.size(F.filter(said, lambda w: w.isin(known))) >= CONFIRMED * F.size(said)))
+        & F.exists(_array(every), lambda t: alike(t, said)))

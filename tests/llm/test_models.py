@@ -97,6 +97,14 @@ def test_licence_notices_are_found_and_named(licence_rows):
     assert notices.licences(licence_rows.filter("doc_id < 0"), model).isEmpty()
 
 
+def test_all_paragraphs_without_a_licence_are_learned_from(spark):
+    texts = [f"the harbour of town {i}" for i in range(3000)] + [
+        "use this software\n\nand the other", "the software is free\n\nReleased under the MIT License", None, ""]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    known = notices._background(rows).agg(F.sum("n"), F.count("*"), F.count_distinct("half")).first()
+    assert known[0] == 3003 and known[1] < 100 and known[2] == 2
+
+
 def test_notices_without_a_word_of_licensing_are_no_background(spark, licence_rows):
     notice = "Unauthorized copying of this file is strictly prohibited"
     wrapped = "This program is free software: you can redistribute it and/or modify"
