@@ -93,8 +93,7 @@ def document_alignment(spark: SparkSession, tables: str) -> DataFrame:
 def document_tokens_by_sql(spark: SparkSession, tables: str) -> DataFrame:
     """Token count and checksums of ids and decoded bytes of each document, multilingual vocabulary."""
     found = recursive_bpe.decode(recursive_bpe.encode(read_table(spark, tables, "documents")))
-    # the text of an array is "[1, 2]"
-    ids = F.replace(F.btrim(F.col("token_ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(","))
+    ids = F.btrim(F.to_json("token_ids"), F.lit("[]"))
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 

@@ -1,15 +1,16 @@
 """Byte-level BPE as recursive SQL, run by an embedded DuckDB in every task.
 
-A word is a row per position and token.  Each step of the recursion joins neighbouring
+A word is a row with its list of tokens.  Each step of the recursion joins neighbouring
 tokens with the table of merges and contracts the leftmost pair of lowest rank in every word,
-until no word has such a pair.  Decoding joins ids with their bytes and puts them together in
-order.  Each worker process encodes a word once and looks it up afterwards.
+until no word has such a pair.  Decoding selects the bytes of a text's ids and puts them together
+in order.  Each worker process encodes a word once and looks it up afterwards.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -30,35 +31,33 @@ KNOWN_WORDS = 500_000
 SLICE = 1_000_000
 #: Bytes that the words of one recursive query have together.
 QUERY = 200_000
+#: WORDS for texts in ASCII only, which `re` cuts faster.
+ASCII_WORDS = re.compile(r""" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 #: The recursion takes a step for every merge and passes over the whole word each time, so the
 #: tokenizer library merges words of more bytes.
 LONG_WORD = 1000
 
-#: Places run through all words, so the lowest place of a word's best pair is its leftmost.
+#: A word's best pair is the leftmost of those with the lowest rank.
 CONTRACT = """
-WITH RECURSIVE steps(word, step, place, token) AS (
-    SELECT word, 0, place, token FROM symbols
+WITH RECURSIVE steps(word, step, tokens) AS (
+    SELECT word, 0, tokens FROM words
     UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT s.*, m.merged, m.merged * 4294967296 + place AS here
-            FROM (SELECT *, lead(word) OVER following AS next_word, lead(place) OVER following AS next_place,
-                         lead(token) OVER following AS next_token
-                  FROM steps WINDOW following AS (ORDER BY place)) s
-            LEFT JOIN merges m ON m.first = s.token AND m.second = next_token AND next_word = word),
+        WITH pairs AS (
+            SELECT word, unnest(range(1, len(tokens) + 1)) AS place, unnest(tokens) AS first,
+                   unnest(tokens[2:]) AS second
+            FROM steps),
         best AS (
-            SELECT word, min(here) AS here, arg_min(next_place, here) AS joined
-            FROM pairs WHERE merged IS NOT NULL GROUP BY word)
-        SELECT word, step + 1, place, if(pairs.here = best.here, merged, token)
-        FROM pairs JOIN best USING (word) WHERE place <> joined))
-SELECT word, token
-FROM steps JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) USING (word, step)
-ORDER BY place
+            SELECT word, min(merged * 4294967296 + place) AS here
+            FROM pairs JOIN merges USING (first, second) GROUP BY word)
+        SELECT word, step + 1, tokens[:place - 1] || [merged] || tokens[place + 2:]
+        FROM steps JOIN (SELECT word, here >> 32 AS merged, here & 4294967295 AS place FROM best) USING (word)))
+SELECT arg_max(tokens, step) AS tokens FROM steps GROUP BY word ORDER BY word
 """
 
+#: The vocabulary is one row, a list with each token's bytes at the place of its id.
 DECODE = """
-SELECT from_hex(coalesce(string_agg(hex, '' ORDER BY place), '')) AS bytes
-FROM rows LEFT JOIN ids USING (row) LEFT JOIN vocabulary USING (token)
-GROUP BY row ORDER BY row
+SELECT from_hex(array_to_string(list_select((SELECT hex FROM vocabulary), places), '')) AS bytes
+FROM ids ORDER BY row
 """
 
 
@@ -69,6 +68,11 @@ def rank_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def lists(values: np.ndarray, sizes: list[int]) -> pa.ListArray:
+    """`values` cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(values))
+
+
 class Tables:
     """The vocabulary and its merges as tables of a database in memory, with the words met so far.
 
@@ -84,7 +88,8 @@ class Tables:
                   for k in range(1, len(token)) if token[:k] in self.ranks and token[k:] in self.ranks]
         self.db = duckdb.connect(config={"threads": 1})
         self._load("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int64).T)))
-        self._load("vocabulary", {"token": [*self.ranks.values()], "hex": [t.hex() for t in self.ranks]})
+        spelled = {rank: token.hex() for token, rank in self.ranks.items()}
+        self._load("vocabulary", {"hex": [[*map(spelled.get, range(max(spelled) + 1))]]})
         self.forget()
 
     def _load(self, name: str, columns: dict) -> None:
@@ -99,12 +104,10 @@ class Tables:
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of `words`, one after another, and how many each word has."""
-        sizes = np.array([*map(len, words)])
         symbols = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
-        self._load("symbols", {"word": np.repeat(np.arange(len(words)), sizes),
-                               "place": np.arange(len(symbols)), "token": symbols})
-        found = self.db.execute(CONTRACT).fetchnumpy()
-        return found["token"], np.bincount(found["word"], minlength=len(words))
+        self._load("words", {"word": np.arange(len(words)), "tokens": lists(symbols, [*map(len, words)])})
+        found = self.db.sql(CONTRACT).to_arrow_table().column("tokens").combine_chunks()
+        return found.flatten().to_numpy(), found.value_lengths().to_numpy()
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
@@ -128,7 +131,7 @@ class Tables:
         """Token ids of each text."""
         if len(self.index) > KNOWN_WORDS:
             self.forget()
-        cut = [self.words.findall(t) for t in texts]
+        cut = [(ASCII_WORDS if t.isascii() else self.words).findall(t) for t in texts]
         words = [*chain.from_iterable(cut)]
         new = [w for w in dict.fromkeys(words) if w not in self.index]
         if new:
@@ -141,10 +144,8 @@ class Tables:
 
     def decode(self, ids: list[np.ndarray]) -> pa.Array:
         """Bytes that each list of ids stands for."""
-        sizes = [*map(len, ids)]
-        self._load("rows", {"row": np.arange(len(ids))})
-        self._load("ids", {"row": np.repeat(np.arange(len(ids)), sizes), "place": np.arange(sum(sizes)),
-                           "token": np.concatenate(ids).astype(np.int64)})
+        places = np.concatenate(ids).astype(np.int64) + 1
+        self._load("ids", {"row": np.arange(len(ids)), "places": lists(places, [*map(len, ids)])})
         return self.db.sql(DECODE).to_arrow_table().column("bytes").combine_chunks().cast(pa.binary())
 
 
@@ -168,10 +169,8 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                 part = [t or "" for t in texts[i:j].to_pylist()]
                 found = tables(content).encode(part) if j - i > 1 else [np.concatenate(
                     [tables(content).encode([block])[0] for block in blocks(part[0], SLICE)])]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[i:j],
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))],
+                    [batch.column("doc_id")[i:j], lists(np.concatenate(found).astype(np.int32), [*map(len, found)])],
                     ["doc_id", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(tokens, "doc_id long, token_ids array<int>")

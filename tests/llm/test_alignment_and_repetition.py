@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 
@@ -181,6 +182,22 @@ def test_random_words_merge_as_the_library_merges_them(library, monkeypatch):
     assert [ids.tolist() for ids in known.encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_the_recursion_keeps_one_row_for_a_word_and_each_of_its_merges():
+    known = recursive_bpe.tables(recursive_bpe.rank_file())
+    words = [b"internationalisation", b" understandable", b"zqxj"]
+    _, sizes = known.merge(words)
+    steps = recursive_bpe.CONTRACT[:recursive_bpe.CONTRACT.rindex("SELECT")] + "SELECT count(*) FROM steps"
+    assert known.db.execute(steps).fetchone()[0] == len(words) + sum(map(len, words)) - sum(sizes)
+
+
+def test_ascii_texts_are_cut_into_the_same_words():
+    draw = random.Random(3)
+    letters = [*map(chr, range(128)), *"'' \n\t  strvemld"]
+    for _ in range(5000):
+        text = "".join(draw.choices(letters, k=12))
+        assert recursive_bpe.ASCII_WORDS.findall(text) == regex.findall(WORDS, text)
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert aligned(no_docs).isEmpty() and alignment_strength(no_docs).isEmpty()
     assert periodic_runs(no_docs).isEmpty() and repetition_report(no_docs).isEmpty()
