@@ -15,9 +15,9 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,12 +89,12 @@ def _array(items: list) -> Column:
 def _grams(tokens: str) -> Column:
     """Words that occur in some notice, and each two of them that stand side by side."""
     vocabulary = sorted({w for _, notice in notices() for w in _words(notice)})
-    follower = F.slice(tokens, 2, F.size(tokens))
-    known = lambda word: word.isin(vocabulary)
-    return F.concat(F.filter(tokens, known), F.filter(
-        F.zip_with(tokens, follower, lambda word, following: F.when(
-            known(word) & known(following), F.concat_ws(" ", word, following))),
-        lambda pair: pair.isNotNull()))
+    # other words are null, and so are pairs with them
+    known = F.transform(tokens, lambda word: F.when(word.isin(vocabulary), word))
+    pair = lambda word, following: F.when(
+        word.isNotNull() & following.isNotNull(), F.concat(word, F.lit(" "), following))
+    return _bound(known, lambda known: F.array_compact(F.concat(
+        known, F.zip_with(known, F.slice(known, 2, F.size(known)), pair))))
 
 
 def _stretches(tokens: Column, step: int | Column) -> Column:
@@ -137,7 +137,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     block (its first line), place, wrapped and words: one row for each line, and for a
     block of several lines also one for each stretch of its words, placed at its first line.
     """
-    return (_blocks(docs).select("row", "doc_id", "block", F.explode("paragraphs").alias("p"))
+    return (_blocks(docs).select("row", "doc_id", "block", F.explode_outer("paragraphs").alias("p"))
             .select("row", "doc_id", "block", "p.*").filter(F.size("words") > 0))
 
 
@@ -172,14 +172,17 @@ def _background(docs: DataFrame) -> DataFrame:
     cued = F.exists("paragraphs", lambda p: F.arrays_overlap(p["words"], _array(list(CUES)))
                     | _resembles(p["words"]))
     grams = F.sort_array(F.array_distinct(_grams("words")))
-    sets = (_blocks(docs).filter(~cued).select(F.explode("paragraphs.words").alias("words"))
+    sets = (_blocks(docs).filter(~cued).select(F.explode_outer("paragraphs.words").alias("words"))
             .filter(F.size("words") > 0).groupBy(grams.alias("_grams")).agg(F.count("*").alias("n")))
     half = F.pmod(F.xxhash64("_grams"), F.lit(2)).alias("half")
     return materialize(_hashed().transform(sets).select("features", "n", half))
 
 
-def _fit(families: list[str], background: DataFrame) -> LogisticRegressionModel:
-    """Classifier of no licence, learned from `background`, and of `families`, from their notices."""
+def _fit(families: list[str], background: DataFrame) -> PipelineModel:
+    """Classifier of no licence, learned from `background`, and of `families`, from their notices.
+
+    Features that none of them has are left out; its table of weights is then small and without gaps.
+    """
     classes = (NONE, *families)
     told = [(float(classes.index(k)), _words(t), 4.0) for k, t in notices() if k in families]
     # no word makes a notice on its own
@@ -191,7 +194,10 @@ def _fit(families: list[str], background: DataFrame) -> LogisticRegressionModel:
     learned = _hashed().transform(rows.withColumn("_grams", _grams("words"))).select(
         "label", "features", "weight").union(
         background.select(F.lit(0.0), "features", F.col("n") * F.lit(each)))
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, weightCol="weight").fit(learned)
+    return Pipeline(stages=[
+        VarianceThresholdSelector(featuresCol="features", outputCol="present"),
+        LogisticRegression(featuresCol="present", family="multinomial", regParam=1e-3, maxIter=30,
+                           weightCol="weight")]).fit(learned)
 
 
 def _reached(scored: DataFrame, share: float) -> float:
@@ -280,12 +286,11 @@ def _resembles(said: Column) -> Column:
     telling = sorted({w for t in every for w in sorted(t, key=len)[math.ceil(len(t) * CONFIRMED) - 1:]})
     known = sorted({w for t in every for w in t})
 
-    def alike(template: Column, said: Column) -> Column:
-        common, whole = F.size(F.array_intersect(template, said)), F.size(template)
+    def alike(template: Column, said: Column, held: Column) -> Column:
+        common, whole = F.size(F.array_intersect(template, held)), F.size(template)
         return ((common >= CONFIRMED * F.least(whole, F.size(said)))
                 & (common >= F.least(whole, F.lit(5)) * CONFIRMED))
 
-    return _bound(F.array_distinct(said), lambda said: (
-        F.exists(said, lambda w: w.isin(telling))
-        | (F.size(F.filter(said, lambda w: w.isin(known))) >= CONFIRMED * F.size(said)))
-        & F.exists(_array(every), lambda t: alike(t, said)))
+    return _bound(F.array_distinct(said), lambda said: _bound(F.filter(said, lambda w: w.isin(known)), lambda held: (
+        F.exists(held, lambda w: w.isin(telling)) | (F.size(held) >= CONFIRMED * F.size(said)))
+        & F.exists(_array(every), lambda t: alike(t, said, held))))

@@ -7,6 +7,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from factorfold.llm import licences as notices
@@ -105,6 +106,13 @@ def test_all_paragraphs_without_a_licence_are_learned_from(spark):
     assert known[0] == 3003 and known[1] < 100 and known[2] == 2
 
 
+def test_licence_weights_have_no_gaps(spark, licence_rows):
+    """A table with gaps is kept as a sparse matrix, which each paragraph would search from end to end."""
+    model = notices._fit(["MIT", "GPL"], notices._background(licence_rows)).stages[-1]
+    assert isinstance(model.coefficientMatrix, DenseMatrix)
+    assert 0 < model.numFeatures < notices.FEATURES
+
+
 def test_notices_without_a_word_of_licensing_are_no_background(spark, licence_rows):
     notice = "Unauthorized copying of this file is strictly prohibited"
     wrapped = "This program is free software: you can redistribute it and/or modify"
