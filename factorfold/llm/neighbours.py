op4_nearest_vectors: compare a tree's leaves with all queries at once

Symptom: Finding the nearest vectors took far more CPU per GB of vectors than comparing them needs, almost all of it in Python.
Evidence: Every query gathered the vectors of one leaf after another, and each step sorted its hits anew, though the pilot's floor leaves about five hits in a tree. Over 0.02 GB: 2171 CPU seconds of tasks a GB, 1839 of them in Python.
Fix: The tree still decides which leaves a query has to look into and when its search ends. The leaves now meet all their queries in one matrix product each, only vectors that may reach the floor get an exact score, and only queries with k or more of those go on step by step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 260 -> 199 s, shuffle 0.20 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 8977 -> 1467 s, shuffle 14.46 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 214 -> 178 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -46,7 +46,6 @@ class Tree:
     """kd-tree over the projections of some vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
         squares = (vectors**2).sum(axis=1)
         self.longest = squares.max()
         self.matrix = np.random.default_rng(7).normal(size=(vectors.shape[1] + 1, DIMENSIONS))
@@ -62,31 +61,66 @@ class Tree:
             leaves = halves
         self.low = np.array([points[leaf].min(axis=0) for leaf in leaves])
         self.high = np.array([points[leaf].max(axis=0) for leaf in leaves])
-        self.leaves = np.full((len(leaves), len(leaves[0])), -1)
-        for row, leaf in zip(self.leaves, leaves):
-            row[:len(leaf)] = leaf
+        # rows are kept leaf after leaf, so that a leaf is one piece of the matrix
+        order, sizes = np.concatenate(leaves), np.array([len(leaf) for leaf in leaves])
+        self.ids, self.vectors = ids[order], vectors[order]
+        place = np.arange(sizes.max())
+        self.leaves = np.where(place < sizes[:, None], (np.cumsum(sizes) - sizes)[:, None] + place, -1)
+
+    def _products(self, queries: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Inner products of queries with the leaves `near` them, and NaN elsewhere and in a last column."""
+        found = np.full((len(queries), len(self.ids) + 1), np.nan)
+        for asked, leaf in zip(near.T, self.leaves):
+            rows = slice(leaf[0], leaf.max() + 1)
+            found[asked, rows] = queries[asked] @ self.vectors[rows].T
+        return found
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray]:
-        """k nearest vectors of each query with a score of `floor` or more; -1 where there are fewer."""
-        points = queries @ self.matrix[:-1]
+        """k nearest vectors of each query with a score of `floor` or more; -1 where there are fewer.
+
+        A matrix product rounds by the place of a row, so it only tells which vectors may count.
+        Their scores are summed up one by one: equal vectors get equal scores.
+        """
+        points, squares = queries @ self.matrix[:-1], (queries**2).sum(axis=1)
         gap = np.maximum(np.maximum(self.low - points[:, None], points[:, None] - self.high), 0)
         gap = (gap**2).sum(axis=2)
-        order = gap.argsort(axis=1, kind="stable")
-        gap, squares = np.take_along_axis(gap, order, 1), (queries**2).sum(axis=1)
+
+        def unsettled(gap: np.ndarray, squares: np.ndarray, least: np.ndarray) -> np.ndarray:
+            """Whether leaves at a projected distance may well hold a score of `least`."""
+            ratio = gap / np.maximum(squares + self.longest - 2 * least, 1e-12)
+            return chi_square(np.minimum(ratio, 1e3)) < CERTAINTY
+
+        def exact(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+            score = (self.vectors[row] * queries[query]).sum(axis=1)
+            score[(self.ids[row] == query_ids[query]) | (score < floor[query])] = -np.inf
+            return score
+
+        rough = self._products(queries, unsettled(gap, squares[:, None], floor[:, None]))
+        rounding = queries.shape[1] * np.finfo(float).eps * np.sqrt(squares * self.longest)
         ids = np.full((len(queries), k), -1)
         scores = np.full((len(queries), k), -np.inf)
-        live = np.arange(len(queries))
+
+        # with fewer than k hits nothing rises above the floor, so all of them count
+        may = rough >= (floor - rounding)[:, None]
+        many = may.sum(axis=1) >= k
+        query, row = np.nonzero(may & ~many[:, None])
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        ids[query, place], scores[query, place] = self.ids[row], exact(query, row)
+
+        order = gap.argsort(axis=1, kind="stable")
+        gap = np.take_along_axis(gap, order, 1)
+        live = np.flatnonzero(many)
         for step in range(len(self.leaves)):
-            reach = squares[live] + self.longest - 2 * np.maximum(scores[live, -1], floor[live])
-            ratio = gap[live, step] / np.maximum(reach, 1e-12)
-            live = live[chi_square(np.minimum(ratio, 1e3)) < CERTAINTY]
+            least = np.maximum(scores[live, -1], floor[live])
+            going = unsettled(gap[live, step], squares[live], least)
+            live, least = live[going], least[going]
             if not len(live):
                 break
             leaf = self.leaves[order[live, step]]
-            found = (self.vectors[leaf] * queries[live, None]).sum(axis=2)
-            own = self.ids[leaf] == query_ids[live, None]
-            found[(leaf < 0) | own | (found < floor[live, None])] = -np.inf
+            at, place = np.nonzero(rough[live[:, None], leaf] >= (least - rounding[live])[:, None])
+            found = np.full(leaf.shape, -np.inf)
+            found[at, place] = exact(live[at], leaf[at, place])
             ids[live], scores[live] = best(np.hstack([ids[live], self.ids[leaf]]),
                                            np.hstack([scores[live], found]), k)
         ids[np.isinf(scores)] = -1

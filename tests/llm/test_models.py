@@ -14,7 +14,7 @@ from factorfold.llm import licences as notices
 from factorfold.llm.jobs import document_languages, document_quality
 from factorfold.llm.language import BUCKETS, LanguageModel, language, trigrams
 from factorfold.llm.language import train as train_languages
-from factorfold.llm.neighbours import nearest
+from factorfold.llm.neighbours import Tree, nearest
 from factorfold.llm.quality import forward_backward, quality_score
 from factorfold.llm.quality import train as train_quality
 from tests.llm import plain
@@ -196,6 +196,28 @@ def test_nearest_vectors_match_comparing_all(spark):
     assert found[found["query_id"] == 0]["vec_id"].tolist() == [i for i, _ in want[0]]
 
 
+@pytest.mark.parametrize("floor", [-np.inf, 6.0, 14.0])
+def test_a_tree_compares_each_leaf_once_and_ranks_equal_vectors_by_id(monkeypatch, floor):
+    draw = np.random.default_rng(8)
+    table = draw.normal(size=(700, 12))
+    table[draw.permutation(700)[:90]] = table[5]  # equal vectors have equal scores wherever they lie
+    ids = np.arange(700) // 2  # every id comes twice
+    tree, compared, products = Tree(ids, table), [], Tree._products
+
+    def counted(self, queries, near):
+        compared.append(near.sum())
+        return products(self, queries, near)
+
+    monkeypatch.setattr(Tree, "_products", counted)
+    monkeypatch.setattr("factorfold.llm.neighbours.CERTAINTY", 1.0)  # leave out no leaf that may hold a hit
+    found, scores = tree.search(ids[:60], table[:60], np.full(60, floor), 10)
+    assert len(compared) == 1 and compared[0] <= 60 * len(tree.leaves)
+    for own, query, near, score in zip(ids[:60], table[:60], found, scores):
+        every = sorted((-(vector * query).sum(), i) for i, vector in zip(ids.tolist(), table) if i != own)
+        want = [(i, -s) for s, i in every if -s >= floor][:10]
+        assert sorted(zip(near[near >= 0].tolist(), score[near >= 0].tolist())) == sorted(want)
+
+
 def test_nearest_with_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
