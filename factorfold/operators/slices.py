@@ -27,14 +27,16 @@ def running_total(rows: DataFrame, by: str, order: Sequence[str], value: str, na
 
     `order` starts with the time column ``ts`` and tells any two rows apart.
     """
-    within = Window.partitionBy(by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = materialize(rows.withColumn("_slice", time_slice(minutes)).withColumn(
-        "_within", F.coalesce(F.sum(value).over(within), F.lit(0.0))))
-    so_far = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = materialize(rows.where(F.col(by).isNotNull() & F.col("ts").isNotNull())).withColumn(
+        "_slice", time_slice(minutes))
+    preceding = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
     earlier = sliced.groupBy(by, "_slice").agg(F.sum(value).alias("_total")).select(
-        by, "_slice", F.coalesce(F.sum("_total").over(so_far), F.lit(0.0)).alias("_earlier"))
-    return sliced.join(earlier, [by, "_slice"]).select(
-        *rows.columns, (F.col("_earlier") + F.col("_within")).alias(name))
+        by, "_slice", F.coalesce(F.sum("_total").over(preceding(Window.partitionBy(by).orderBy("_slice"))),
+                                 F.lit(0.0)).alias(value))
+    # what came before a slice goes to its rows as one more row: without a time, it sorts first
+    return sliced.unionByName(earlier, allowMissingColumns=True).withColumn(
+        name, F.sum(value).over(preceding(Window.partitionBy(by, "_slice").orderBy(*order)))
+    ).where("ts is not null").drop("_slice")
 
 
 def volume_bars(prints: DataFrame, size: float) -> DataFrame:
@@ -42,11 +44,13 @@ def volume_bars(prints: DataFrame, size: float) -> DataFrame:
 
     A print belongs to the bar numbered by how often `size` fits into all that the asset traded
     before it, over its whole history.  Prints are never split, so a bar can hold more and a number be skipped.
+    Sums of fractions differ in their last bits by the order they are added up in; rounding them keeps
+    a print at the edge of a bar where it belongs.
     """
     order = ["ts", "seq", "trade_id"]
     numbered = running_total(prints, "asset_id", order, "qty", "_before")
     first, last = (f(F.struct(*order, "price")) for f in (F.min, F.max))
-    return (numbered.groupBy("asset_id", F.floor(F.col("_before") / size).cast("long").alias("bar"))
+    return (numbered.groupBy("asset_id", F.floor(F.round("_before", 9) / size).cast("long").alias("bar"))
             .agg(first.alias("first"), last.alias("last"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.sum("qty").alias("volume"),
                  (F.sum(F.col("price") * F.col("qty")) / F.sum("qty")).alias("vwap"),

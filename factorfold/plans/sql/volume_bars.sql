@@ -3,8 +3,8 @@ WITH prints AS (
            max(price) AS price, max(qty) AS qty
     FROM trades WHERE price > 0 AND qty > 0 GROUP BY trade_id),
 placed AS (
-    SELECT *, CAST(floor((sum(qty) OVER (PARTITION BY asset_id ORDER BY ts, seq, trade_id) - qty) / 10000)
-                   AS BIGINT) AS bar
+    SELECT *, CAST(floor(round(sum(qty) OVER (PARTITION BY asset_id ORDER BY ts, seq, trade_id) - qty, 9)
+                         / 10000) AS BIGINT) AS bar
     FROM prints)
 SELECT asset_id, bar,
        CAST(min(ts) AS TIMESTAMPTZ) AS start_ts, CAST(max(ts) AS TIMESTAMPTZ) AS end_ts,

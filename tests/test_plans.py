@@ -98,3 +98,8 @@ def test_returns_reach_the_books_by_month_not_by_day(spark, tables_root, name):
 
 def test_signal_ranks_are_not_stored(spark, tables_root):
     assert len(plans_of(plans.signal_decay, spark, str(tables_root / "sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("name", ["volume_bars"])
+def test_slices_take_over_what_came_before_without_a_join(spark, tables_root, name):
+    assert not any("Join" in plan for plan in plans_of(getattr(plans, name), spark, str(tables_root / "sf0.001")))

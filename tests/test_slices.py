@@ -66,6 +66,20 @@ def test_volume_bars_equal_a_plain_loop(feed, prints):
     assert sum(r.volume for r in found) == sum(p[5] for p in prints)
 
 
+def test_fractions_of_shares_fill_bars_exactly(spark):
+    """A tenth of a share has no exact binary form, so ten of them may add up to a little less than one."""
+    feed = spark.createDataFrame([(i, 1, at(i * 900), 0, 5.0, 0.1) for i in range(300)], SCHEMA).repartition(5)
+    assert {(r.bar, r.n_trades) for r in volume_bars(feed, 1).collect()} == {(bar, 10) for bar in range(30)}
+
+
+def test_rows_without_asset_or_time_are_left_out(feed, prints, spark):
+    odd = spark.createDataFrame([(900, None, at(50), 0, 10.0, 5.0), (901, 1, None, 0, 10.0, 5.0)], SCHEMA)
+    total = running_total(feed.union(odd), "asset_id", ["ts", "seq", "trade_id"], "qty", "before")
+    assert sorted(r.trade_id for r in total.collect()) == [r[0] for r in prints]
+    around = with_reference(feed.union(odd), FUND)
+    assert sorted(r.trade_id for r in around.collect()) == [r[0] for r in prints if r[1] != FUND]
+
+
 @pytest.mark.parametrize("minutes", [1, 7, 100_000])
 def test_reference_prices_equal_a_search(feed, prints, minutes):
     fund = [(r[2], r[3], r[4]) for r in prints if r[1] == FUND]
