op4_nearest_vectors: move single-precision vectors without widening them

Symptom: Finding the nearest vectors shuffled more than its input needs, and the JVM spent time copying and sorting it.
Evidence: Vectors of floats were turned into doubles before they went to every block of queries. Over 0.02 GB: 83 MB shuffled, 247 CPU seconds a GB in the JVM and 15 in garbage collection.
Fix: Floats now move as they are and are widened where they are compared, which gives the same numbers. Other vectors still become doubles first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 260 -> 199 s, shuffle 0.20 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 8977 -> 1467 s, shuffle 14.46 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 214 -> 178 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -200,8 +200,10 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tree_rows: int = TREE
     that its search has to beat.  Returns query_id, rank (from 1), vec_id and score, in
     double precision; ties go to the smaller vec_id, and repeated ids count once.
     """
+    # single-precision vectors move as they are, in half the room, and are widened where they are compared
+    single = vectors.schema["vector"].dataType.simpleString() == "array<float>"
     rows = vectors.filter(usable("vector")).select(
-        "vec_id", F.col("vector").cast("array<double>").alias("vector"),
+        "vec_id", F.col("vector").cast("array<float>" if single else "array<double>").alias("vector"),
         F.size("vector").alias("length"), F.coalesce(asks, F.lit(False)).alias("asks"))
     found = []
     for length, total, asking in rows.groupBy("length").agg(

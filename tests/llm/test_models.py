@@ -218,6 +218,17 @@ def test_a_tree_compares_each_leaf_once_and_ranks_equal_vectors_by_id(monkeypatc
         assert sorted(zip(near[near >= 0].tolist(), score[near >= 0].tolist())) == sorted(want)
 
 
+def test_single_precision_vectors_move_as_they_are_and_score_in_double(spark):
+    table = np.random.default_rng(3).normal(size=(300, 8)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, vector array<float>")
+    ask = F.col("vec_id") % 50 == 0
+    found = nearest(rows, ask, k=5, tree_rows=100, pilot_rows=100)
+    assert "array<double>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    wide = nearest(rows.withColumn("vector", F.col("vector").cast("array<double>")), ask, k=5, tree_rows=100,
+                   pilot_rows=100)
+    assert sorted(found.collect()) == sorted(wide.collect())
+
+
 def test_nearest_with_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
